@@ -92,3 +92,38 @@ def ingest_feed_b(spark: SparkSession, data_dir: str, store: TableStore | None =
     run_ingest(store, feeds.conform_feed_b(feeds.read_feed_b(spark, data_dir)),
                P.T_FEED_B_STAGING)
     return staging_rows(store, P.T_FEED_B_STAGING)
+
+
+# Reference SQL (DuckDB) for the conformed feeds, before quarantine.
+CONFORMED_FEED_A_SQL = """
+SELECT CustomerID,
+       CASE WHEN regexp_full_match(trim(Age, ' '), '[+-]?[0-9]+(\\.0+)?')
+            THEN TRY_CAST(regexp_extract(trim(Age, ' '), '^[+-]?[0-9]+') AS INTEGER) END AS Age,
+       Gender,
+       CASE WHEN regexp_full_match(trim(TenureInMonths, ' '), '[+-]?[0-9]+(\\.0+)?')
+            THEN TRY_CAST(regexp_extract(trim(TenureInMonths, ' '), '^[+-]?[0-9]+') AS INTEGER) END AS Tenure,
+       CASE WHEN regexp_full_match(trim(MonthlyCharge, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+            THEN TRY_CAST(trim(MonthlyCharge, ' ') AS DOUBLE) END AS MonthlyCharges,
+       CASE WHEN regexp_full_match(trim(TotalCharges, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+            THEN TRY_CAST(trim(TotalCharges, ' ') AS DOUBLE) END AS TotalCharges,
+       Contract AS ContractType, PaymentMethod,
+       extracted_at::TIMESTAMP AS extracted_at, updated_at::TIMESTAMP AS updated_at
+FROM feed_a_extract
+"""
+
+CONFORMED_FEED_B_SQL = """
+SELECT CustomerID, Age, Gender, TenureInMonths AS Tenure,
+       CASE WHEN isnan(MonthlyCharge) THEN NULL ELSE MonthlyCharge END AS MonthlyCharges,
+       CASE WHEN isnan(TotalCharges) THEN NULL ELSE TotalCharges END AS TotalCharges,
+       Contract AS ContractType, PaymentMethod,
+       loaded_at::TIMESTAMP AS extracted_at, updated_at::TIMESTAMP AS updated_at
+FROM feed_b_query_rows
+"""
+
+INGEST_FEED_A_SQL = f"""
+SELECT * FROM ({CONFORMED_FEED_A_SQL}) WHERE CustomerID IS NOT NULL AND length(CustomerID) <= 10
+"""
+
+INGEST_FEED_B_SQL = f"""
+SELECT * FROM ({CONFORMED_FEED_B_SQL}) WHERE CustomerID IS NOT NULL AND length(CustomerID) <= 10
+"""

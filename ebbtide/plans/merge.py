@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from ebbtide import presets as P
 from ebbtide.operators.dedupe import dedupe_by_priority, tag_source, union_sources
-from ebbtide.plans.ingest import ingest_feed_a, ingest_feed_b, staging_rows
+from ebbtide.plans.ingest import (
+    INGEST_FEED_A_SQL,
+    INGEST_FEED_B_SQL,
+    ingest_feed_a,
+    ingest_feed_b,
+    staging_rows,
+)
 from ebbtide.session import fresh_work_dir
 from ebbtide.sources.tables import TableStore
 
@@ -110,3 +116,15 @@ def restart_merge_after_stop(spark: SparkSession, data_dir: str,
     run_merge(store, batch_id)          # restarted and finished
     run_merge(store, batch_id)          # the whole job once more
     return master_rows(store).select(*BATCH_COLUMNS)
+
+
+MERGE_CUSTOMER_BATCH_SQL = f"""
+WITH u AS (
+  SELECT *, 'feed_a' AS source, 1 AS prio FROM ({INGEST_FEED_A_SQL})
+  UNION ALL SELECT *, 'feed_b', 0 FROM ({INGEST_FEED_B_SQL}))
+SELECT CustomerID, Age, Gender, Tenure, MonthlyCharges, TotalCharges, ContractType, PaymentMethod, source
+FROM u QUALIFY row_number() OVER (PARTITION BY CustomerID
+  ORDER BY prio DESC, updated_at DESC NULLS LAST, extracted_at DESC) = 1
+"""
+
+RESTART_MERGE_AFTER_STOP_SQL = MERGE_CUSTOMER_BATCH_SQL
