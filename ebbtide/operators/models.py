@@ -167,7 +167,7 @@ def fit_random_forest(prepared: DataFrame, cols: Sequence[str], order_key: str,
     placed = prepared.repartition(partitions, order_key).sortWithinPartitions(order_key)
     rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL_COL, numTrees=n_trees,
                                 seed=seed, maxDepth=max_depth, featureSubsetStrategy="sqrt",
-                                maxBins=64)
+                                maxBins=64, maxMemoryInMB=1024, cacheNodeIds=True)
     return rf.fit(assembler(cols).transform(placed))
 
 

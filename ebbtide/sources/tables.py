@@ -45,6 +45,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_writes = log_writes
+        self._next_version: dict[str, int] | None = None
 
     def path(self, name: str) -> str:
         layer, table = name.split(".", 1)
@@ -88,8 +89,11 @@ class TableStore:
             return 0
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
-        """Replace all rows of a table; returns the number of rows stored."""
-        op = "WRITE" if self.exists(name) else "CREATE OR REPLACE TABLE AS SELECT"
+        """Replace all rows of a table; returns the number of rows stored.
+
+        The first write of a table is logged as a create, later ones as writes.
+        """
+        op = "WRITE" if self._versions().get(name, 0) > 0 else "CREATE OR REPLACE TABLE AS SELECT"
         return self._write(df, name, "overwrite", op, partition_by)
 
     def overwrite_partition(self, df: DataFrame, name: str, column: str, value: str) -> int:
@@ -107,14 +111,26 @@ class TableStore:
 
     # -- write log ---------------------------------------------------------
 
+    def _versions(self) -> dict[str, int]:
+        """Next version per table, read from the log once per store (one writer)."""
+        if self._next_version is None:
+            self._next_version = {}
+            if self.log_writes:
+                try:
+                    for r in (self.read(self.LOG).groupBy("table_name")
+                              .agg(F.max("version").alias("v")).collect()):
+                        self._next_version[r["table_name"]] = int(r["v"]) + 1
+                except AnalysisException:
+                    pass
+        return self._next_version
+
     def _log(self, name: str, operation: str, n_rows: int | None) -> None:
         if not self.log_writes or name == self.LOG:
             return
-        version = 0
-        if self.exists(self.LOG):
-            version = (self.read(self.LOG).where(F.col("table_name") == name)
-                       .agg(F.coalesce(F.max("version") + 1, F.lit(0))).first()[0])
-        row = (name, int(version), operation, n_rows,
+        versions = self._versions()
+        version = versions.get(name, 0)
+        versions[name] = version + 1
+        row = (name, version, operation, n_rows,
                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
         (self.spark.createDataFrame([row], WRITE_LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.path(self.LOG)))
