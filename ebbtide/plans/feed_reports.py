@@ -11,6 +11,7 @@ from ebbtide import presets as P
 from ebbtide.operators import profile
 from ebbtide.operators.dedupe import drop_duplicate_rows as distinct_rows
 from ebbtide.operators.dedupe import pick_per_key
+from ebbtide.plans.ingest import RECORD_TIEBREAK_SQL
 from ebbtide.plans.merge import current_record_order
 from ebbtide.sources import feeds
 
@@ -101,20 +102,20 @@ def current_rows(df: DataFrame) -> DataFrame:
     return pick_per_key(df, [P.KEY], current_record_order())
 
 
-FEED_DISAGREEMENTS_SQL = """
+FEED_DISAGREEMENTS_SQL = f"""
 WITH a AS (SELECT CustomerID, TRY_CAST(CASE WHEN regexp_full_match(trim(Age, ' '), '[+-]?[0-9]+(\\.0+)?') THEN regexp_extract(trim(Age, ' '), '^[+-]?[0-9]+') END AS INTEGER) AS Age,
                   Gender, TRY_CAST(CASE WHEN regexp_full_match(trim(TenureInMonths, ' '), '[+-]?[0-9]+(\\.0+)?') THEN regexp_extract(trim(TenureInMonths, ' '), '^[+-]?[0-9]+') END AS INTEGER) AS Tenure,
                   TRY_CAST(CASE WHEN regexp_full_match(trim(MonthlyCharge, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN trim(MonthlyCharge, ' ') END AS DOUBLE) AS MonthlyCharges,
                   TRY_CAST(CASE WHEN regexp_full_match(trim(TotalCharges, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN trim(TotalCharges, ' ') END AS DOUBLE) AS TotalCharges,
                   Contract AS ContractType, PaymentMethod, extracted_at, updated_at
            FROM feed_a_extract WHERE CustomerID IS NOT NULL AND length(CustomerID) <= 10
-           QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY updated_at DESC NULLS LAST, extracted_at DESC) = 1),
+           QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY updated_at DESC NULLS LAST, extracted_at DESC, {RECORD_TIEBREAK_SQL}) = 1),
 b AS (SELECT CustomerID, Age, Gender, TenureInMonths AS Tenure,
              CASE WHEN isnan(MonthlyCharge) THEN NULL ELSE MonthlyCharge END AS MonthlyCharges,
              CASE WHEN isnan(TotalCharges) THEN NULL ELSE TotalCharges END AS TotalCharges,
              Contract AS ContractType, PaymentMethod
       FROM feed_b_query_rows WHERE CustomerID IS NOT NULL AND length(CustomerID) <= 10
-      QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY updated_at DESC NULLS LAST, loaded_at DESC) = 1),
+      QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY updated_at DESC NULLS LAST, loaded_at DESC, {RECORD_TIEBREAK_SQL}) = 1),
 j AS (SELECT * FROM a JOIN b USING (CustomerID))
 SELECT 'Age' AS "column", count(*)::BIGINT AS n_both, (count(*) FILTER (WHERE a.Age IS DISTINCT FROM b.Age))::BIGINT AS n_differ FROM a JOIN b USING (CustomerID)
 UNION ALL SELECT 'Gender', count(*), count(*) FILTER (WHERE a.Gender IS DISTINCT FROM b.Gender) FROM a JOIN b USING (CustomerID)

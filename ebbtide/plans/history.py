@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ebbtide import presets as P
 from ebbtide.operators.dedupe import pick_per_key, tag_source, union_sources
-from ebbtide.plans.ingest import INGEST_FEED_A_SQL, INGEST_FEED_B_SQL
+from ebbtide.plans.ingest import INGEST_FEED_A_SQL, INGEST_FEED_B_SQL, RECORD_TIEBREAK_SQL
 from ebbtide.plans.merge import BATCH_COLUMNS, current_record_order
 from ebbtide.session import fresh_work_dir
 from ebbtide.sources import feeds
@@ -111,7 +111,7 @@ WITH u AS (
 SELECT CustomerID, Age, Gender, Tenure, MonthlyCharges, TotalCharges, ContractType, PaymentMethod, source,
        date_trunc('week', extracted_at)::DATE AS batch_week
 FROM u QUALIFY row_number() OVER (PARTITION BY date_trunc('week', extracted_at), CustomerID
-  ORDER BY prio DESC, updated_at DESC NULLS LAST, extracted_at DESC) = 1
+  ORDER BY prio DESC, updated_at DESC NULLS LAST, extracted_at DESC, {RECORD_TIEBREAK_SQL}) = 1
 """
 
 UPSERT_CUSTOMER_MASTER_SQL = f"""

@@ -120,6 +120,11 @@ SELECT CustomerID, Age, Gender, TenureInMonths AS Tenure,
 FROM feed_b_query_rows
 """
 
+# Among rows tied on the ordering columns, the pick keeps the row whose record
+# values are largest, compared in column order with NULL lowest.
+RECORD_TIEBREAK_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "Age", "Gender", "Tenure", "MonthlyCharges", "TotalCharges", "ContractType", "PaymentMethod"))
+
 INGEST_FEED_A_SQL = f"""
 SELECT * FROM ({CONFORMED_FEED_A_SQL}) WHERE CustomerID IS NOT NULL AND length(CustomerID) <= 10
 """

@@ -22,6 +22,7 @@ from ebbtide.operators.dedupe import dedupe_by_priority, tag_source, union_sourc
 from ebbtide.plans.ingest import (
     INGEST_FEED_A_SQL,
     INGEST_FEED_B_SQL,
+    RECORD_TIEBREAK_SQL,
     ingest_feed_a,
     ingest_feed_b,
     staging_rows,
@@ -124,7 +125,7 @@ WITH u AS (
   UNION ALL SELECT *, 'feed_b', 0 FROM ({INGEST_FEED_B_SQL}))
 SELECT CustomerID, Age, Gender, Tenure, MonthlyCharges, TotalCharges, ContractType, PaymentMethod, source
 FROM u QUALIFY row_number() OVER (PARTITION BY CustomerID
-  ORDER BY prio DESC, updated_at DESC NULLS LAST, extracted_at DESC) = 1
+  ORDER BY prio DESC, updated_at DESC NULLS LAST, extracted_at DESC, {RECORD_TIEBREAK_SQL}) = 1
 """
 
 RESTART_MERGE_AFTER_STOP_SQL = MERGE_CUSTOMER_BATCH_SQL
