@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ebbtide import presets as P
 from ebbtide.operators import features as fe
 from ebbtide.plans.merge import MERGE_CUSTOMER_BATCH_SQL, merge_customer_batch
-from ebbtide.session import fresh_work_dir
+from ebbtide.session import cut_lineage, fresh_work_dir
 from ebbtide.sources.feeds import read_training
 from ebbtide.sources.tables import TableStore
 
@@ -40,7 +40,9 @@ def feature_table(batch: DataFrame) -> DataFrame:
     indicators. The key is never changed.
     """
     rows = batch.drop("source").dropDuplicates()
-    rows = clean_categories(rows)
+    # The fill values and each outlier pass read these rows again: keep them
+    # instead of repeating the dedupe shuffle for every statistic.
+    rows = cut_lineage(clean_categories(rows))
     rows = fe.impute(rows, P.NUMERIC_COLUMNS, P.CATEGORY_COLUMNS, exact=True)
     rows = fe.trim_outliers(rows, P.OUTLIER_COLUMNS, P.OUTLIER_Z)
     rows = fe.add_flags(rows, P.FLAG_RULES)

@@ -60,3 +60,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/ebbtide/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and read it from there.
+
+    Later jobs over the result start from the checkpoint files instead of
+    recomputing the plan (a shuffle, for example) each time, and a lost
+    executor recomputes nothing before it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -137,14 +137,19 @@ def conform_feed_b(raw: DataFrame) -> DataFrame:
     )
 
 
+def storable_key(key: Column, max_length: int = P.KEY_MAX_LENGTH) -> Column:
+    """The key is present and fits the declared length (the scan gets IsNotNull)."""
+    return key.isNotNull() & (F.length(key) <= max_length)
+
+
 def kept_rows(conformed: DataFrame) -> DataFrame:
     """Rows with a storable key, in the conformed column order."""
-    return conformed.where(F.col(REASON).isNull()).select(*CONFORMED_COLUMNS)
+    return conformed.where(storable_key(F.col(P.KEY))).select(*CONFORMED_COLUMNS)
 
 
 def quarantined_rows(conformed: DataFrame) -> DataFrame:
     """Rows with a NULL or over-long key, with the reason."""
-    return conformed.where(F.col(REASON).isNotNull())
+    return conformed.where(~storable_key(F.col(P.KEY)))
 
 
 def conformed_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,11 +104,14 @@ class WeeklyMasterUpsert:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         rows = batch.withColumn(WEEK, week_of(F.col("extracted_at"))).withColumn(
-            "epoch", F.lit(epoch_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(WEEK, "epoch").parquet(self.staged_path))
-        # The weeks of one micro-batch: a handful of dates.
-        weeks = [r[0] for r in rows.select(WEEK).distinct().collect()]
+            "epoch", F.lit(epoch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(WEEK, "epoch").parquet(self.staged_path))
+            # The weeks of one micro-batch: a handful of dates.
+            weeks = [r[0] for r in rows.select(WEEK).distinct().collect()]
+        finally:
+            rows.unpersist()
         if not weeks:
             return
         staged = batch.sparkSession.read.parquet(self.staged_path).where(F.col(WEEK).isin(weeks))
