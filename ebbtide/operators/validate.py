@@ -105,52 +105,112 @@ def _samples(df: DataFrame, rules: list[tuple[str, str, Column, Column, Column]]
         .alias("sample"))
 
 
+ALL_CHECKS = ("columns", "nulls", "duplicate_rows", "numeric_type", "range", "allowed_values")
+
+
 def validation_report(df: DataFrame, expected: Sequence[str], numeric: Sequence[str],
-                      ranges: Mapping[str, tuple], allowed: Mapping[str, Sequence[str]]) -> DataFrame:
+                      ranges: Mapping[str, tuple], allowed: Mapping[str, Sequence[str]],
+                      checks: Sequence[str] = ALL_CHECKS) -> DataFrame:
     """Findings of the column, null, duplicate, type, range and allowed-value checks.
 
-    A rule whose column is absent is reported by the ``columns`` check and
-    skipped elsewhere (the type check reports it as not numeric).
+    The null, range and allowed-value counts come from one aggregation. A rule
+    whose column is absent is reported by the ``columns`` check and skipped
+    elsewhere (the type check reports it as not numeric).
     """
     spark: SparkSession = df.sparkSession
     cols = set(df.columns)
-    fixed = [("columns", c, 0 if c in cols else 1) for c in expected]
-    fixed += [("numeric_type", c, 0 if c in cols and is_numeric_type(df.schema[c].dataType) else 1)
-              for c in numeric]
+    fixed = []
+    if "columns" in checks:
+        fixed += [("columns", c, 0 if c in cols else 1) for c in expected]
+    if "numeric_type" in checks:
+        fixed += [("numeric_type", c,
+                   0 if c in cols and is_numeric_type(df.schema[c].dataType) else 1)
+                  for c in numeric]
 
     counted: list[tuple[str, str]] = []
     exprs = []
-    for c in df.columns:
-        exprs.append(F.count_if(is_missing(c, df)).alias(f"_n{len(counted)}"))
-        counted.append(("nulls", c))
+    if "nulls" in checks:
+        for c in df.columns:
+            exprs.append(F.count_if(is_missing(c, df)).alias(f"_n{len(counted)}"))
+            counted.append(("nulls", c))
     rules = []
-    for c, (lo, hi) in ranges.items():
-        if c not in cols:
-            continue
-        bad = out_of_range(F.col(c), lo, hi)
-        exprs.append(F.count_if(bad).alias(f"_n{len(counted)}"))
-        counted.append(("range", c))
-        rules.append(("range", c, bad, F.col(c).cast("double"), F.col(c).cast("string")))
-    for c, values in allowed.items():
-        if c not in cols:
-            continue
-        bad = unexpected(F.col(c), values)
-        exprs.append(F.count_if(bad).alias(f"_n{len(counted)}"))
-        counted.append(("allowed_values", c))
-        rules.append(("allowed_values", c, bad, F.lit(None).cast("double"), F.col(c)))
-
-    agg = df.agg(*exprs)
-    counts = agg.select(F.inline(F.array(*[
-        F.struct(F.lit(ch).alias("check"), F.lit(co).alias("column"),
-                 F.col(f"_n{i}").cast("bigint").alias("n_bad"))
-        for i, (ch, co) in enumerate(counted)])))
-    dup = duplicate_surplus(df).select(F.lit("duplicate_rows").alias("check"),
-                                       F.lit("*").alias("column"),
-                                       F.col("surplus").alias("n_bad"))
-    fixed_df = spark.createDataFrame(fixed, "check string, column string, n_bad bigint")
-    allc = fixed_df.unionByName(counts).unionByName(dup)
-    samples = _samples(df, rules)
-    out = allc.join(samples, ["check", "column"], "left")
+    if "range" in checks:
+        for c, (lo, hi) in ranges.items():
+            if c not in cols:
+                continue
+            bad = out_of_range(F.col(c), lo, hi)
+            exprs.append(F.count_if(bad).alias(f"_n{len(counted)}"))
+            counted.append(("range", c))
+            rules.append(("range", c, bad, F.col(c).cast("double"), F.col(c).cast("string")))
+    if "allowed_values" in checks:
+        for c, values in allowed.items():
+            if c not in cols:
+                continue
+            bad = unexpected(F.col(c), values)
+            exprs.append(F.count_if(bad).alias(f"_n{len(counted)}"))
+            counted.append(("allowed_values", c))
+            rules.append(("allowed_values", c, bad, F.lit(None).cast("double"), F.col(c)))
+
+    allc = spark.createDataFrame(fixed, "check string, column string, n_bad bigint")
+    if exprs:
+        counts = df.agg(*exprs).select(F.inline(F.array(*[
+            F.struct(F.lit(ch).alias("check"), F.lit(co).alias("column"),
+                     F.col(f"_n{i}").cast("bigint").alias("n_bad"))
+            for i, (ch, co) in enumerate(counted)])))
+        allc = allc.unionByName(counts)
+    if "duplicate_rows" in checks:
+        dup = duplicate_surplus(df).select(F.lit("duplicate_rows").alias("check"),
+                                           F.lit("*").alias("column"),
+                                           F.col("surplus").alias("n_bad"))
+        allc = allc.unionByName(dup)
+    out = allc.join(_samples(df, rules), ["check", "column"], "left")
     return out.select(
         "check", "column", (F.col("n_bad") == 0).alias("passed"), F.col("n_bad").cast("bigint"),
         F.coalesce(F.col("sample"), F.array().cast("array<string>")).alias("sample"))
+
+
+def check_columns(df: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Expected columns that are absent (exact names; extra columns allowed; no scan)."""
+    return validation_report(df, expected, [], {}, {}, checks=("columns",))
+
+
+def check_nulls(df: DataFrame) -> DataFrame:
+    """NULL (and NaN) count of every column."""
+    return validation_report(df, [], [], {}, {}, checks=("nulls",))
+
+
+def check_duplicate_rows(df: DataFrame) -> DataFrame:
+    """Surplus copies of whole rows (three equal rows count 2)."""
+    return validation_report(df, [], [], {}, {}, checks=("duplicate_rows",))
+
+
+def check_numeric_types(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Columns whose stored type is not numeric (booleans count as numeric; no scan)."""
+    return validation_report(df, [], cols, {}, {}, checks=("numeric_type",))
+
+
+def check_ranges(df: DataFrame, ranges: Mapping[str, tuple]) -> DataFrame:
+    """Values outside inclusive bounds; NULL and NaN pass."""
+    return validation_report(df, [], [], ranges, {}, checks=("range",))
+
+
+def check_allowed_values(df: DataFrame, allowed: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Values outside exact allowed lists; NULL counts as unexpected."""
+    return validation_report(df, [], [], {}, allowed, checks=("allowed_values",))
+
+
+def check_duplicate_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys that occur more than once, with the five smallest as a sample.
+
+    The count and the sample (a distributed top-5) are unioned into at most
+    six rows and combined by one small aggregation.
+    """
+    repeated = (df.where(F.col(key).isNotNull()).groupBy(key)
+                .agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1))
+    n = repeated.agg(F.count(F.lit(1)).alias("n"), F.lit(None).cast("string").alias("s"))
+    smallest = repeated.orderBy(F.col(key)).limit(SAMPLE_SIZE).select(
+        F.lit(0).cast("bigint").alias("n"), F.col(key).cast("string").alias("s"))
+    both = n.unionByName(smallest).agg(F.sum("n").cast("bigint").alias("n_bad"),
+                                       F.array_sort(F.collect_list("s")).alias("sample"))
+    return both.select(F.lit("duplicate_keys").alias("check"), F.lit(key).alias("column"),
+                       (F.col("n_bad") == 0).alias("passed"), "n_bad", "sample")

@@ -206,11 +206,16 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
-    """Replace a catalog table's rows, keeping a declared table's types."""
+    """Replace a catalog table's rows, keeping a declared table's types.
+
+    Columns are matched by name and cast to the declared types; insertion
+    then goes by position in the table's order.
+    """
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
-        cols = [f.name for f in spark.table(name).schema.fields]
-        df.select(*cols).write.insertInto(name, overwrite=True)
+        fields = spark.table(name).schema.fields
+        df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in fields]) \
+            .write.insertInto(name, overwrite=True)
     else:
         df.write.mode("overwrite").saveAsTable(name)
 

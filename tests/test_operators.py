@@ -109,12 +109,12 @@ def test_flags_and_nan(spark):
 
 def test_category_cleaning_keeps_tabs_and_unknown_values(spark):
     # Made-up spellings, including a tab and a no-break space.
-    df = spark.createDataFrame([(" M ",), ("FEMALE",), ("x",), (None,), ("male\t",), ("f ",)],
+    df = spark.createDataFrame([(" M ",), ("FEMALE",), ("x",), (None,), ("male\t",), ("f\xa0",)],
                                "Gender string")
     df = df.withColumns({"ContractType": F.lit(None).cast("string"),
                          "PaymentMethod": F.lit(None).cast("string")})
     got = [r["Gender"] for r in clean_categories(df).collect()]
-    assert got == ["male", "female", "x", None, "male\t", "f "]
+    assert got == ["male", "female", "x", None, "male\t", "f\xa0"]
     again = [r["Gender"] for r in clean_categories(clean_categories(df)).collect()]
     assert again == got
 
@@ -288,3 +288,36 @@ def test_publish_keeps_unmatched_and_repeats_keys(spark):
     out = attach_predictions(batch, preds).collect()
     assert len(out) == 4
     assert [r["Churn"] for r in out if r["CustomerID"] == "AB-3"] == [None]
+
+
+def test_single_checks_and_duplicate_keys(spark):
+    df = spark.createDataFrame([("AB-1", 5), ("AB-1", 6), ("AB-2", 200), ("AB-3", None)],
+                               "CustomerID string, Age int")
+    assert V.check_columns(df, ["CustomerID", "Gender"]).where("n_bad = 1").first()["column"] == "Gender"
+    nulls = {r["column"]: r["n_bad"] for r in V.check_nulls(df).collect()}
+    assert nulls == {"CustomerID": 0, "Age": 1}
+    assert V.check_duplicate_rows(df).first()["n_bad"] == 0
+    assert V.check_numeric_types(df, ["Age", "CustomerID"]).where("n_bad = 1").count() == 1
+    r = V.check_ranges(df, {"Age": (0, 120)}).first()
+    assert (r["n_bad"], r["sample"]) == (1, ["200"])
+    keys = V.check_duplicate_keys(df, "CustomerID").first()
+    assert (keys["n_bad"], keys["sample"], keys["passed"]) == (1, ["AB-1"], False)
+
+
+def test_column_operators(spark):
+    from ebbtide.operators import columns as C
+
+    df = spark.createDataFrame([("1", 2.5, "x")], "`Customer ID` string, `Monthly Charge` double, g string")
+    assert C.sanitize_names(df).columns == ["Customer_ID", "Monthly_Charge", "g"]
+    with pytest.raises(ValueError):
+        C.sanitize_names(df.withColumn("Customer_ID", F.lit(1)))
+    assert C.columns_of_kind(df, "numeric") == ["Monthly Charge"]
+    assert C.columns_of_kind(df, "string", exclude=["g"]) == ["Customer ID"]
+    cast = C.cast_columns(df, {"Customer ID": "int", "g": "int"}, lenient=True).first()
+    assert (cast["Customer ID"], cast["g"]) == (1, None)
+    assert C.rename_columns(df, {"g": "h"}).columns[-1] == "h"
+    assert C.row_count(df).first()["row_count"] == 1
+    m = C.column_moments(spark.createDataFrame([(1.0,), (3.0,)], "x double"), ["x"]).first()
+    assert (m["mean"], m["std"]) == (2.0, pytest.approx(2 ** 0.5))
+    ordered = C.head(spark.range(100).withColumnRenamed("id", "v"), 3, [F.col("v").desc()])
+    assert [r["v"] for r in ordered.collect()] == [99, 98, 97]
