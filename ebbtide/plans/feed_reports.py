@@ -176,3 +176,26 @@ DROP_DUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM feed_b_query_rows"
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed B without exact duplicate rows (NULL equals NULL, NaN equals NaN)."""
     return distinct_rows(feeds.read_feed_b(spark, data_dir))
+
+
+_FEED_A_COLUMNS = [f.name for f in feeds.FEED_A_SCHEMA.fields]
+
+DISTINCT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(DISTINCT \"{c}\")::BIGINT AS n_distinct FROM feed_a_extract"
+    for c in _FEED_A_COLUMNS)
+
+# DuckDB type names as Spark SQL names, for the columns the extract holds.
+_SPARK_TYPE_SQL = """CASE data_type WHEN 'VARCHAR' THEN 'string'
+  WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+  WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+  WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END"""
+
+COLUMN_PROFILE_SQL = f"""
+WITH c AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS name, count(\"{c}\") AS non_null FROM feed_a_extract" for c in _FEED_A_COLUMNS)}),
+i AS (SELECT ordinal_position AS position, column_name AS name, {_SPARK_TYPE_SQL} AS type
+      FROM information_schema.columns WHERE table_name = 'feed_a_extract')
+SELECT i.position::INTEGER AS position, i.name, i.type, c.non_null::BIGINT AS non_null,
+       (SELECT count(*) FROM feed_a_extract)::BIGINT AS n_rows
+FROM i JOIN c USING (name)
+"""

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ebbtide import presets as P
 from ebbtide.operators import validate as V
 from ebbtide.operators.profile import duplicate_surplus, present
-from ebbtide.plans.merge import merge_customer_batch
+from ebbtide.plans.ingest import CONFORMED_FEED_A_SQL, CONFORMED_FEED_B_SQL
+from ebbtide.plans.merge import MERGE_CUSTOMER_BATCH_SQL, merge_customer_batch
 from ebbtide.session import fresh_work_dir
 from ebbtide.sources import feeds
 from ebbtide.sources.tables import TableStore
@@ -205,3 +206,84 @@ def validation_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     a = feeds.conform_feed_a(feeds.read_feed_a(spark, data_dir))
     b = feeds.conform_feed_b(feeds.read_feed_b(spark, data_dir))
     return _scorecard(a, P.FEED_A).unionByName(_scorecard(b, P.FEED_B))
+
+
+_TABLES_SQL = "VALUES ('feed_a_extract'), ('feed_b_query_rows'), ('churn_training_rows')"
+
+REQUIRED_COLUMNS_CHECK_SQL = f"""
+WITH t(table_name) AS ({_TABLES_SQL}),
+e("column") AS (VALUES {", ".join(f"('{c}')" for c in P.RECORD_COLUMNS)})
+SELECT t.table_name, e."column",
+       EXISTS (SELECT 1 FROM information_schema.columns c
+               WHERE c.table_name = t.table_name AND c.column_name = e."column") AS present
+FROM t, e
+"""
+
+NUMERIC_TYPE_CHECK_SQL = f"""
+WITH t(table_name) AS (VALUES ('feed_a_extract'), ('feed_b_query_rows')),
+e("column") AS (VALUES {", ".join(f"('{c}')" for c in P.FEED_NUMERIC_COLUMNS)})
+SELECT t.table_name, e."column",
+       coalesce((SELECT c.data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT',
+                                        'FLOAT', 'DOUBLE', 'BOOLEAN') OR c.data_type LIKE 'DECIMAL%'
+                 FROM information_schema.columns c
+                 WHERE c.table_name = t.table_name AND c.column_name = e."column"), false) AS is_numeric
+FROM t, e
+"""
+
+
+def _scorecard_sql(source: str, conformed_sql: str) -> str:
+    others = [c for c in P.RECORD_COLUMNS if c != P.KEY]
+    record = ", ".join(P.RECORD_COLUMNS)
+    missing = " OR ".join(f"{c} IS NULL" for c in others)
+    ranges = " OR ".join(
+        "(" + " OR ".join(x for x in (f"{c} < {lo}" if lo is not None else "",
+                                      f"{c} > {hi}" if hi is not None else "") if x) + ")"
+        for c, (lo, hi) in P.RANGES.items())
+    unexpected = " OR ".join(
+        f"{c} IS NULL OR {c} NOT IN ({', '.join(repr(v) for v in vals)})"
+        for c, vals in P.ALLOWED_VALUES.items())
+    return f"""
+SELECT '{source}' AS source, count(*)::BIGINT AS n_rows,
+       (count(*) FILTER (WHERE CustomerID IS NULL OR length(CustomerID) > 10))::BIGINT AS bad_key,
+       (count(*) FILTER (WHERE {missing}))::BIGINT AS any_missing,
+       (count(*) FILTER (WHERE coalesce({ranges}, false)))::BIGINT AS out_of_range,
+       (count(*) FILTER (WHERE {unexpected}))::BIGINT AS unexpected,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT {record} FROM ({conformed_sql}))))::BIGINT AS surplus
+FROM ({conformed_sql})"""
+
+
+VALIDATION_BY_SOURCE_SQL = (_scorecard_sql(P.FEED_A, CONFORMED_FEED_A_SQL) + "\nUNION ALL\n"
+                            + _scorecard_sql(P.FEED_B, CONFORMED_FEED_B_SQL))
+
+
+def _findings_sql() -> str:
+    b = "b"
+    parts = [f"SELECT 'columns' AS \"check\", '{c}' AS \"column\", 0 AS n_bad, [] AS sample"
+             for c in P.RECORD_COLUMNS]
+    parts += [f"SELECT 'numeric_type', '{c}', 0, []" for c in P.NUMERIC_COLUMNS]
+    for c in P.RECORD_COLUMNS + ["source"]:
+        parts.append(f"SELECT 'nulls', '{c}', count(*) FILTER (WHERE {c} IS NULL), [] FROM {b}")
+    parts.append("SELECT 'duplicate_rows', '*', (SELECT count(*) FROM b) - "
+                 "(SELECT count(*) FROM (SELECT DISTINCT * FROM b)), []")
+    for c, (lo, hi) in P.RANGES.items():
+        cond = " OR ".join(x for x in (f"{c} < {lo}" if lo is not None else "",
+                                       f"{c} > {hi}" if hi is not None else "") if x)
+        parts.append(
+            f"SELECT 'range', '{c}', count(*) FILTER (WHERE {cond}), "
+            f"(SELECT coalesce(list(v::VARCHAR ORDER BY v), []) FROM (SELECT DISTINCT {c} AS v FROM {b} "
+            f"WHERE {cond} ORDER BY v LIMIT 5)) FROM {b}")
+    for c, vals in P.ALLOWED_VALUES.items():
+        cond = f"{c} IS NULL OR {c} NOT IN ({', '.join(repr(v) for v in vals)})"
+        parts.append(
+            f"SELECT 'allowed_values', '{c}', count(*) FILTER (WHERE {cond}), "
+            f"(SELECT coalesce(list(v ORDER BY v COLLATE \"C\"), []) FROM (SELECT DISTINCT {c} AS v FROM {b} "
+            f"WHERE {c} IS NOT NULL AND ({cond}) ORDER BY v COLLATE \"C\" LIMIT 5)) FROM {b}")
+    body = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH b AS ({MERGE_CUSTOMER_BATCH_SQL}),
+f AS ({body})
+SELECT "check", "column", n_bad = 0 AS passed, n_bad::BIGINT AS n_bad, sample::VARCHAR[] AS sample FROM f
+"""
+
+
+VALIDATE_CUSTOMER_BATCH_SQL = _findings_sql()

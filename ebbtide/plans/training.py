@@ -113,7 +113,8 @@ def train_and_select(rows: DataFrame, store: TableStore, run_id: str | None = No
     for name, model in candidates.items():
         s = M.score(model, test, [F.lit(name).alias("model_name"), F.col(P.LABEL).alias("actual")])
         scored = s if scored is None else scored.unionByName(s)
-    scored = scored.select("model_name", "actual", F.col("Churn_Confidence").alias("score"))
+    scored = scored.select("model_name", "actual", F.col("Churn_Confidence").alias("score")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     metrics = ev.classification_metrics(scored, ["model_name"], "actual", "score")
     auc = ev.roc_auc(scored, ["model_name"], "actual", "score")
     metrics = metrics.join(auc, "model_name", "left").persist(StorageLevel.MEMORY_AND_DISK)
@@ -124,9 +125,8 @@ def train_and_select(rows: DataFrame, store: TableStore, run_id: str | None = No
     out = metrics.select("model_name", "accuracy", "precision", "recall", "f1",
                          (F.col("model_name") == best).alias("selected"))
     rows_out = out.collect()
-    prepared.unpersist()
-    split.unpersist()
-    metrics.unpersist()
+    for df in (prepared, split, metrics, scored):
+        df.unpersist()
     return rows_out, candidates[best]
 
 

@@ -33,6 +33,9 @@ JOBS_WITH_SQL = [
     ("feed_reports", "distinct_values"), ("feed_reports", "drop_duplicate_rows"),
     ("quality", "duplicate_row_surplus"), ("quality", "range_violations"),
     ("quality", "unexpected_category_values"), ("quality", "table_contract_violations"),
+    ("quality", "required_columns_check"), ("quality", "numeric_type_check"),
+    ("quality", "validation_by_source"), ("quality", "validate_customer_batch"),
+    ("feed_reports", "distinct_counts"), ("feed_reports", "column_profile"),
     ("features", "prepare_feature_table"), ("features", "normalize_categories"),
     ("features", "impute_missing_values"), ("features", "trim_outliers"),
     ("features", "threshold_flags"), ("features", "standard_scale"),
