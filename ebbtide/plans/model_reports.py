@@ -8,7 +8,6 @@ is predicted positive when its score exceeds 0.5.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbtide import presets as P
 from ebbtide.operators import evaluate as ev

@@ -47,17 +47,13 @@ def validate_customer_batch(spark: SparkSession, data_dir: str,
     return store.read(P.T_FINDINGS)
 
 
-def _schema_rows(spark: SparkSession, rows, schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which expected record columns each raw input has (exact names; no scan)."""
     rows = []
     for name in ("feed_a_extract", "feed_b_query_rows", "churn_training_rows"):
         cols = set(feeds.load_table(spark, data_dir, name).columns)
         rows += [(name, c, c in cols) for c in P.RECORD_COLUMNS]
-    return _schema_rows(spark, rows, "table_name string, column string, present boolean")
+    return spark.createDataFrame(rows, "table_name string, column string, present boolean")
 
 
 def numeric_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +64,7 @@ def numeric_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
         names = set(schema.names)
         rows += [(name, c, c in names and V.is_numeric_type(schema[c].dataType))
                  for c in P.FEED_NUMERIC_COLUMNS]
-    return _schema_rows(spark, rows, "table_name string, column string, is_numeric boolean")
+    return spark.createDataFrame(rows, "table_name string, column string, is_numeric boolean")
 
 
 DUPLICATE_ROW_SURPLUS_SQL = """
