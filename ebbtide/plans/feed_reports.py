@@ -85,9 +85,11 @@ FROM c, t QUALIFY rank <= 10
 def top_keys_by_rows(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k keys of feed A with the most rows, and their share of all rows."""
     raw = feeds.read_feed_a(spark, data_dir).select("CustomerID")
-    counts = raw.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = counts.agg(F.sum("n_rows")).first()[0] or 0
-    top = (counts.where(F.col("CustomerID").isNotNull())
+    # All rows, NULL keys included; a row count reads only Parquet footers.
+    total = raw.count()
+    counts = raw.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    top = (counts
            .orderBy(F.col("n_rows").desc(), F.col("CustomerID")).limit(k))
     # ``top`` has at most k rows, so this window is over k rows.
     rank = F.row_number().over(Window.orderBy(F.col("n_rows").desc(), F.col("CustomerID")))

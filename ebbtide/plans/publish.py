@@ -4,7 +4,8 @@ Publishing is a left join of stored predictions to the merged batch on the
 exact-text key: every batch row stays, unmatched rows get NULL predictions
 and a key with several predictions appears once per prediction. Both sides
 grow with the data, so the join is left to the planner (sort-merge, with
-adaptive skew handling) rather than forced to a broadcast.
+adaptive skew handling) rather than forced to a broadcast, and it is written
+so that a key with many predictions can be split across tasks.
 """
 
 from __future__ import annotations
@@ -33,11 +34,27 @@ def read_prediction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "CustomerID", "Churn_Prediction", "Churn_Confidence")
 
 
+def predicted_keys(predictions: DataFrame) -> DataFrame:
+    """Distinct keys with at least one prediction row (combined map-side)."""
+    return predictions.select(P.KEY).distinct()
+
+
 def attach_predictions(batch: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Left join predictions to batch rows; prediction columns are renamed for output."""
+    """Left join of predictions to batch rows, written as matched plus unmatched.
+
+    One key may hold many prediction rows. Adaptive execution can split a
+    skewed partition on either side of an inner join but only on the left of
+    a left outer join, so matched rows come from an inner join and batch rows
+    without any prediction from an anti join against the distinct predicted
+    keys. The result equals the left join.
+    """
     preds = predictions.select(P.KEY, F.col("Churn_Prediction").alias("Churn"),
                                F.col("Churn_Confidence").alias("Churn_Probability"))
-    return batch.join(preds, P.KEY, "left").select(*OUTPUT_COLUMNS)
+    matched = batch.join(preds, P.KEY, "inner")
+    unmatched = batch.join(predicted_keys(predictions), P.KEY, "left_anti").select(
+        *batch.columns, F.lit(None).cast("string").alias("Churn"),
+        F.lit(None).cast("double").alias("Churn_Probability"))
+    return matched.select(*OUTPUT_COLUMNS).unionByName(unmatched.select(*OUTPUT_COLUMNS))
 
 
 def publish(store: TableStore, batch: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -85,7 +102,7 @@ def unscored_customers(spark: SparkSession, data_dir: str,
     store = store or TableStore(spark, fresh_work_dir(spark, "unscored"))
     batch = merge_customer_batch(spark, data_dir, store)
     preds = read_prediction_rows(spark, data_dir)
-    return batch.join(preds, P.KEY, "left_anti").select(P.KEY, "source")
+    return batch.join(predicted_keys(preds), P.KEY, "left_anti").select(P.KEY, "source")
 
 
 ORPHAN_PREDICTIONS_SQL = f"""
