@@ -94,7 +94,7 @@ def ingest_feed_b(spark: SparkSession, data_dir: str, store: TableStore | None =
     return staging_rows(store, P.T_FEED_B_STAGING)
 
 
-# Reference SQL (DuckDB) for the conformed feeds, before quarantine.
+# The conformed feeds, before quarantine, stated in DuckDB SQL.
 CONFORMED_FEED_A_SQL = """
 SELECT CustomerID,
        CASE WHEN regexp_full_match(trim(Age, ' '), '[+-]?[0-9]+(\\.0+)?')

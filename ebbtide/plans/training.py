@@ -9,6 +9,7 @@ scoring a batch applies exactly the state learned in training.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -104,11 +105,15 @@ def train_and_select(rows: DataFrame, store: TableStore, run_id: str | None = No
     prep = M.fit_preparation(train)
     cols = prep.features()
     prepared = prep.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
-    candidates = {
-        "logistic_regression": M.scoring_pipeline(prep, M.fit_logistic(prepared, cols)),
-        "random_forest": M.scoring_pipeline(
-            prep, M.fit_random_forest(prepared, cols, "source_line")),
-    }
+    # The two fits are independent Spark jobs; submitting them from two
+    # threads lets the forest use the cores the logistic iterations leave idle.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lr = pool.submit(M.fit_logistic, prepared, cols)
+        rf = pool.submit(M.fit_random_forest, prepared, cols, "source_line")
+        candidates = {
+            "logistic_regression": M.scoring_pipeline(prep, lr.result()),
+            "random_forest": M.scoring_pipeline(prep, rf.result()),
+        }
     scored = None
     for name, model in candidates.items():
         s = M.score(model, test, [F.lit(name).alias("model_name"), F.col(P.LABEL).alias("actual")])

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB on that SQL.
+"""Every job with a DuckDB statement of its result returns the same rows as DuckDB.
 
 Runs on the smallest scale and on the odd tables (NULLs, repeated rows and
 repeated keys, rows tied on every ordering column).
