@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide import presets as P
+from ebbtide.functions.dates import utc_monday
 from ebbtide.operators import profile
 from ebbtide.operators.dedupe import drop_duplicate_rows as distinct_rows
 from ebbtide.operators.dedupe import pick_per_key
@@ -18,7 +19,7 @@ from ebbtide.sources import feeds
 
 def monday_of(ts: Column) -> Column:
     """The Monday (UTC date) of the week holding ``ts``."""
-    return F.to_date(F.date_trunc("week", ts))
+    return utc_monday(ts)
 
 
 WEEKLY_FEED_VOLUME_SQL = """

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide import presets as P
+from ebbtide.functions.dates import utc_monday
 from ebbtide.operators.dedupe import pick_per_key, tag_source, union_sources
 from ebbtide.plans.ingest import INGEST_FEED_A_SQL, INGEST_FEED_B_SQL, RECORD_TIEBREAK_SQL
 from ebbtide.plans.merge import BATCH_COLUMNS, current_record_order
@@ -32,7 +33,8 @@ T_HISTORY = "raw.customer_master_history"
 
 
 def week_of(ts: Column) -> Column:
-    return F.to_date(F.date_trunc("week", ts))
+    """The Monday (UTC) of the extraction week."""
+    return utc_monday(ts)
 
 
 def weekly_batches(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:

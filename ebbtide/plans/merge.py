@@ -12,12 +12,11 @@ the two writes, or simply twice) leaves the master holding the batch once.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide import presets as P
+from ebbtide.functions.dates import utc_monday
 from ebbtide.operators.dedupe import dedupe_by_priority, tag_source, union_sources
 from ebbtide.plans.ingest import (
     INGEST_FEED_A_SQL,
@@ -50,11 +49,8 @@ def merge_feeds(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
 def batch_id_of(feed_a: DataFrame, feed_b: DataFrame) -> str:
     """The batch's name: the Monday of the latest extraction in either feed."""
     latest = (feed_a.select("extracted_at").unionByName(feed_b.select("extracted_at"))
-              .agg(F.max("extracted_at")).first()[0])
-    if latest is None:
-        return "empty"
-    monday = latest.date().toordinal() - latest.weekday()
-    return dt.date.fromordinal(monday).isoformat()
+              .agg(utc_monday(F.max("extracted_at"))).first()[0])
+    return "empty" if latest is None else latest.isoformat()
 
 
 def write_batch(store: TableStore, feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:

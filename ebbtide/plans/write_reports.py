@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.functions.dates import utc_monday
 from ebbtide.operators.dedupe import pick_per_key
 from ebbtide.sources.feeds import load_table
 
@@ -53,7 +54,7 @@ def weekly_audit(log: DataFrame, first_week: dt.date = AUDIT_FIRST_WEEK,
                  last_week: dt.date = AUDIT_LAST_WEEK) -> DataFrame:
     """Writes and rows written per table and week of the span, empty weeks included."""
     writes = log.dropDuplicates().where(F.col("operation") != CREATE)
-    week = F.to_date(F.date_trunc("week", F.col("written_at")))
+    week = utc_monday(F.col("written_at"))
     per_week = writes.groupBy("table_name", week.alias("week_start")).agg(
         F.count(F.lit(1)).alias("n_writes"), F.sum("n_rows").alias("rows_written"))
     weeks = F.sequence(F.lit(first_week), F.lit(last_week), F.expr("INTERVAL 7 DAYS"))

@@ -75,3 +75,17 @@ def test_matches_sql_odd(spark, data_root, module, name):
     if not os.path.exists(f"{odd}/feed_a_extract.parquet"):
         pytest.skip("no odd tables")
     _check(spark, odd, module, name)
+
+
+WEEK_JOBS = [("feed_reports", "weekly_feed_volume"), ("write_reports", "weekly_write_audit"),
+             ("history", "upsert_customer_master")]
+
+
+@pytest.mark.parametrize("module,name", WEEK_JOBS, ids=[n for _, n in WEEK_JOBS])
+def test_weeks_do_not_depend_on_the_session_time_zone(spark, small_dir, module, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        _check(spark, small_dir, module, name)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
