@@ -7,7 +7,8 @@ is predicted positive when its score exceeds 0.5.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ebbtide import presets as P
 from ebbtide.operators import evaluate as ev
@@ -203,3 +204,24 @@ GROUP BY h.run_id, h.model_name, t.positives, t.n
 def top_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more churn the top tenth of scores captures than average."""
     return ev.top_share_lift(read_scores(spark, data_dir), GROUPS, "actual", "score", 0.1)
+
+
+def metric_trend_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's metrics run by run, with the change from its previous run.
+
+    Runs are ordered by their id. The window is per model and metric over the
+    metrics table, which holds one row per run, so each partition is small.
+    """
+    long = ev.metrics_long(all_metrics(read_scores(spark, data_dir)), GROUPS, METRIC_NAMES)
+    prev = F.lag("value").over(Window.partitionBy("model_name", "metric").orderBy("run_id"))
+    return long.select("model_name", "metric", "run_id", "value",
+                       prev.alias("previous_value"), (F.col("value") - prev).alias("change"))
+
+
+METRIC_TREND_BY_RUN_SQL = f"""
+WITH m AS ({MODEL_METRICS_TABLE_SQL})
+SELECT model_name, metric, run_id, value,
+       lag(value) OVER (PARTITION BY model_name, metric ORDER BY run_id) AS previous_value,
+       value - lag(value) OVER (PARTITION BY model_name, metric ORDER BY run_id) AS change
+FROM m
+"""

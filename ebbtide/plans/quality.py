@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide import presets as P
+from ebbtide.functions.dates import utc_monday
 from ebbtide.operators import validate as V
 from ebbtide.operators.profile import duplicate_surplus, present
 from ebbtide.plans.ingest import CONFORMED_FEED_A_SQL, CONFORMED_FEED_B_SQL
@@ -283,3 +284,32 @@ SELECT "check", "column", n_bad = 0 AS passed, n_bad::BIGINT AS n_bad, sample::V
 
 
 VALIDATE_CUSTOMER_BATCH_SQL = _findings_sql()
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each feed's ingest sets aside, by reason and extraction week.
+
+    One row per source, reason (``null_key`` or ``key_too_long``) and week:
+    the number of rows and of distinct non-NULL keys.
+    """
+    a = feeds.quarantined_rows(feeds.conform_feed_a(feeds.read_feed_a(spark, data_dir)))
+    b = feeds.quarantined_rows(feeds.conform_feed_b(feeds.read_feed_b(spark, data_dir)))
+    both = (a.select(F.lit(P.FEED_A).alias("source"), feeds.REASON, P.KEY, "extracted_at")
+            .unionByName(b.select(F.lit(P.FEED_B).alias("source"), feeds.REASON, P.KEY,
+                                  "extracted_at")))
+    return both.groupBy("source", F.col(feeds.REASON).alias("reason"),
+                        utc_monday(F.col("extracted_at")).alias("week_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.count_distinct(P.KEY).cast("bigint").alias("n_keys"))
+
+
+QUARANTINE_SUMMARY_SQL = """
+SELECT 'feed_a' AS source, CASE WHEN CustomerID IS NULL THEN 'null_key' ELSE 'key_too_long' END AS reason,
+       date_trunc('week', extracted_at)::DATE AS week_start, count(*)::BIGINT AS n_rows,
+       count(DISTINCT CustomerID)::BIGINT AS n_keys
+FROM feed_a_extract WHERE CustomerID IS NULL OR length(CustomerID) > 10 GROUP BY ALL
+UNION ALL
+SELECT 'feed_b', CASE WHEN CustomerID IS NULL THEN 'null_key' ELSE 'key_too_long' END,
+       date_trunc('week', loaded_at)::DATE, count(*), count(DISTINCT CustomerID)
+FROM feed_b_query_rows WHERE CustomerID IS NULL OR length(CustomerID) > 10 GROUP BY ALL
+"""

@@ -36,6 +36,7 @@ JOBS_WITH_SQL = [
     ("quality", "required_columns_check"), ("quality", "numeric_type_check"),
     ("quality", "validation_by_source"), ("quality", "validate_customer_batch"),
     ("feed_reports", "distinct_counts"), ("feed_reports", "column_profile"),
+    ("quality", "quarantine_summary"), ("model_reports", "metric_trend_by_run"),
     ("features", "prepare_feature_table"), ("features", "normalize_categories"),
     ("features", "impute_missing_values"), ("features", "trim_outliers"),
     ("features", "threshold_flags"), ("features", "standard_scale"),
