@@ -187,7 +187,11 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     only on the seed and the rows, not on partitioning, and is computed
     without putting a whole class into one task.
     """
-    sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
+    rows = counts.limit(MAX_LEVELS + 1).collect()
+    if len(rows) > MAX_LEVELS:
+        raise ValueError(f"{label} has more than {MAX_LEVELS} classes; not a label")
+    sizes = {r[label]: r["n"] for r in rows}
     quotas = split_quotas(sizes, test_share, first)
     ranked = running_totals(
         df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)).cast("double"))
