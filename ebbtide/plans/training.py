@@ -169,8 +169,11 @@ def score_customer_batch(spark: SparkSession, data_dir: str,
                          store: TableStore | None = None) -> DataFrame:
     """Score every customer of the merged batch and replace the predictions table."""
     store = store or TableStore(spark, fresh_work_dir(spark, "score"))
-    ensure_model(spark, data_dir, store)
-    batch = merge_customer_batch(spark, data_dir, store)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        # Training and the merge read different tables: run them side by side.
+        model = pool.submit(ensure_model, spark, data_dir, store)
+        batch = merge_customer_batch(spark, data_dir, store)
+        model.result()
     store.overwrite(score_batch(store, batch), P.T_PREDICTIONS)
     return store.read(P.T_PREDICTIONS)
 

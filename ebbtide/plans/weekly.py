@@ -10,6 +10,7 @@ Validation findings are written but never stop the job.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,19 +33,24 @@ def run_weekly(spark: SparkSession, data_dir: str, store: TableStore,
     it first when the store has none); ``"stored"`` publishes the prediction
     rows of an earlier scoring run instead.
     """
-    ingest.run_ingest(store, feeds.conform_feed_a(feeds.read_feed_a(spark, data_dir)),
-                      P.T_FEED_A_STAGING)
-    ingest.run_ingest(store, feeds.conform_feed_b(feeds.read_feed_b(spark, data_dir)),
-                      P.T_FEED_B_STAGING)
-    batch = merge.run_merge(store)
-    store.overwrite(quality.validate_batch(batch), P.T_FINDINGS)
-    store.overwrite(feature_jobs.feature_table(batch), P.T_FEATURES)
-    if predictions == "score":
-        training.ensure_model(spark, data_dir, store)
-        store.overwrite(training.score_batch(store, batch), P.T_PREDICTIONS)
-        preds = store.read(P.T_PREDICTIONS)
-    else:
-        preds = publish.store_prediction_rows(spark, data_dir, store)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        # Training reads only the training extract, so it runs alongside the
+        # batch stages and is waited for just before scoring.
+        model = (pool.submit(training.ensure_model, spark, data_dir, store)
+                 if predictions == "score" else None)
+        ingest.run_ingest(store, feeds.conform_feed_a(feeds.read_feed_a(spark, data_dir)),
+                          P.T_FEED_A_STAGING)
+        ingest.run_ingest(store, feeds.conform_feed_b(feeds.read_feed_b(spark, data_dir)),
+                          P.T_FEED_B_STAGING)
+        batch = merge.run_merge(store)
+        store.overwrite(quality.validate_batch(batch), P.T_FINDINGS)
+        store.overwrite(feature_jobs.feature_table(batch), P.T_FEATURES)
+        if model is not None:
+            model.result()
+            store.overwrite(training.score_batch(store, batch), P.T_PREDICTIONS)
+            preds = store.read(P.T_PREDICTIONS)
+        else:
+            preds = publish.store_prediction_rows(spark, data_dir, store)
     output = publish.publish(store, batch, preds)
     publish.export_csv(output, store.path("exports.prediction_output_csv"))
     if jdbc_url:
