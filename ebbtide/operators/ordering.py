@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 # Largest lookup table (rows) that is broadcast; larger ones are joined by shuffle.
 BROADCAST_ROW_LIMIT = 20_000
 MIN_RANGES = 64
+# Relative rank accuracy of the range bounds (1 / SKETCH_ACCURACY).
+SKETCH_ACCURACY = 1_000
 # Groups up to this many rows are ordered in one task.
 ROWS_PER_RANGE = 2_000_000
 
@@ -49,6 +51,24 @@ def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | Column,
     return big.join(small, on, how)
 
 
+def count_below(bounds: Column, key: Column, max_len: int) -> Column:
+    """How many of the ascending ``bounds`` lie below ``key``: a binary search.
+
+    Each step compares one array element, so the search is about
+    log2(max_len) compiled comparisons per row; positions past the end of a
+    shorter array read as NULL and never count.
+    """
+    idx = F.lit(0)
+    step = 1
+    while step * 2 <= max_len:
+        step *= 2
+    while step >= 1:
+        probe = idx + step
+        idx = F.when(F.try_element_at(bounds, probe) < key, probe).otherwise(idx)
+        step //= 2
+    return idx.cast("int")
+
+
 def running_totals(df: DataFrame, groups: Sequence[str], order: str, sums: Sequence[str],
                    descending: bool = False, tiebreak: Sequence[str] = (),
                    ranges: int | None = None, prefix: str = "cum_",
@@ -73,9 +93,10 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: str, sums: Seque
         key = -key
     work = df.withColumn("_key", key)
     probs = [i / ranges for i in range(1, ranges)]
+    # The bounds only balance the ranges, so a coarse sketch is enough.
     stats = work.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_key", probs, 10_000).alias(_BOUNDS))
+        F.percentile_approx("_key", probs, SKETCH_ACCURACY).alias(_BOUNDS))
     # Keep bounds only for groups too large for one task.
     stats = stats.select(*groups, F.when(F.col("_n") > rows_per_range, F.col(_BOUNDS))
                          .otherwise(F.array().cast("array<double>")).alias(_BOUNDS))
@@ -98,10 +119,8 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: str, sums: Seque
     else:
         work = join_small(work.withColumn("_all", F.lit(1)),
                           stats.withColumn("_all", F.lit(1)), ["_all"], "left").drop("_all")
-    work = work.withColumn(
-        _BUCKET,
-        F.coalesce(F.size(F.filter(F.col(_BOUNDS), lambda b: b < F.col("_key"))), F.lit(0)),
-    ).drop(_BOUNDS)
+    work = work.withColumn(_BUCKET, count_below(F.col(_BOUNDS), F.col("_key"), ranges - 1)).drop(
+        _BOUNDS)
 
     # Totals per range, and the sum of all earlier ranges of the group; this
     # table has at most ``ranges`` rows per group.

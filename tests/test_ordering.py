@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ebbtide.operators.ordering import running_totals, values_at_ranks
+from ebbtide.operators.ordering import count_below, running_totals, values_at_ranks
 
 
 def _rows(n, seed=7):
@@ -65,3 +65,17 @@ def test_values_at_ranks_is_exact(spark):
                                   "column string, target string, r bigint")
     got = {r["r"]: r["value"] for r in values_at_ranks(df, ["column"], "value", ranks).collect()}
     assert got == dict(enumerate(sorted(vals), start=1))
+
+
+def test_count_below_is_a_binary_search(spark):
+    import bisect
+
+    rnd = random.Random(3)
+    rows = []
+    for _ in range(500):
+        size = rnd.choice([0, 1, 2, 5, 63, 64, 100])
+        bounds = sorted(rnd.choice([0.1, 0.2, 0.5, rnd.random()]) for _ in range(size))
+        rows.append((bounds, rnd.choice([0.1, 0.2, 0.5, rnd.random(), -1.0, 2.0])))
+    df = spark.createDataFrame(rows, "b array<double>, k double")
+    got = [r[0] for r in df.select(count_below(F.col("b"), F.col("k"), 127)).collect()]
+    assert got == [bisect.bisect_left(b, k) for b, k in rows]
