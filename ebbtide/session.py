@@ -53,8 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write")
     root = tempfile.mkdtemp(prefix="ebbtide-checkpoints-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_CONF, root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:

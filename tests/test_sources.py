@@ -76,3 +76,25 @@ def test_store_logs_versions_and_partition_writes_are_idempotent(spark):
     again = TableStore(spark, store.root)
     again.overwrite(df, "raw.t")
     assert again.write_log().where("table_name = 'raw.t'").agg(F.max("version")).first()[0] == 2
+
+
+def test_checkpoint_folder_is_created_only_when_none_is_configured(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from pyspark.sql import SparkSession\n"
+        "from ebbtide.session import checkpoint_root, cut_lineage\n"
+        "s = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "assert s.sparkContext.getCheckpointDir() is None\n"
+        "root = checkpoint_root(s)\n"
+        "assert root == checkpoint_root(s) and 'ebbtide-checkpoints-' in root\n"
+        "print(cut_lineage(s.range(3)).count())\n" % repo)
+    env = dict(os.environ, SPARK_CONF_DIR=str(tmp_path))
+    out = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True,
+                         timeout=300)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert out.stdout.strip().endswith("3")
