@@ -78,10 +78,11 @@ def test_store_logs_versions_and_partition_writes_are_idempotent(spark):
     assert again.write_log().where("table_name = 'raw.t'").agg(F.max("version")).first()[0] == 2
 
 
-def test_checkpoint_folder_is_created_only_when_none_is_configured(tmp_path):
+def test_checkpoint_folder_is_created_only_when_none_is_configured():
     import os
     import subprocess
     import sys
+    import tempfile
 
     repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     script = (
@@ -93,7 +94,8 @@ def test_checkpoint_folder_is_created_only_when_none_is_configured(tmp_path):
         "root = checkpoint_root(s)\n"
         "assert root == checkpoint_root(s) and 'ebbtide-checkpoints-' in root\n"
         "print(cut_lineage(s.range(3)).count())\n" % repo)
-    env = dict(os.environ, SPARK_CONF_DIR=str(tmp_path))
+    empty_conf = tempfile.mkdtemp(prefix="ebbtide-noconf-")
+    env = dict(os.environ, SPARK_CONF_DIR=empty_conf)
     out = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True,
                          timeout=300)
     assert out.returncode == 0, out.stderr[-2000:]
