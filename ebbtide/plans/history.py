@@ -58,6 +58,19 @@ def latest_per_customer(weekly: DataFrame) -> DataFrame:
     return pick_per_key(weekly, [P.KEY], [F.col(WEEK)]).select(*BATCH_COLUMNS, WEEK)
 
 
+def fold_into_current(current: DataFrame | None, week_rows: DataFrame) -> DataFrame:
+    """The current master after applying some weeks' merged rows.
+
+    Each key keeps its row from the latest week; a row of a re-applied week
+    replaces the stored row of that same week. Only the current master and the
+    applied weeks are read.
+    """
+    new = week_rows.select(*BATCH_COLUMNS, WEEK).withColumn("_fresh", F.lit(1))
+    if current is not None:
+        new = current.select(*BATCH_COLUMNS, WEEK).withColumn("_fresh", F.lit(0)).unionByName(new)
+    return pick_per_key(new, [P.KEY], [F.col(WEEK), F.col("_fresh")]).drop("_fresh")
+
+
 def _same(a: str) -> Column:
     return F.col(a).eqNullSafe(F.lag(a).over(_by_key()))
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,16 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbtide import presets as P
 from ebbtide.operators import models as M
 from ebbtide.operators.dedupe import pick_per_key
-from ebbtide.plans.history import BATCH_COLUMNS, WEEK, latest_per_customer, week_of
+from ebbtide.plans.history import (
+    BATCH_COLUMNS,
+    WEEK,
+    fold_into_current,
+    latest_per_customer,
+    week_of,
+)
 from ebbtide.plans.ingest import KEPT, STATUS, with_status
 from ebbtide.plans.merge import current_record_order
+from ebbtide.session import cut_lineage
 from ebbtide.sources import feeds
 
 # Windows of the weekly counts start on Mondays: 1970-01-05 is a Monday,
@@ -98,9 +106,10 @@ class WeeklyMasterUpsert:
     partitions of the weekly table replaced.
     """
 
-    def __init__(self, staged_path: str, weekly_path: str):
+    def __init__(self, staged_path: str, weekly_path: str, current_path: str | None = None):
         self.staged_path = staged_path
         self.weekly_path = weekly_path
+        self.current_path = current_path
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         rows = batch.withColumn(WEEK, week_of(F.col("extracted_at"))).withColumn(
@@ -117,24 +126,42 @@ class WeeklyMasterUpsert:
         staged = batch.sparkSession.read.parquet(self.staged_path).where(F.col(WEEK).isin(weeks))
         rank = F.when(F.col("source") == P.FEED_A, F.lit(2)).otherwise(F.lit(1))
         merged = pick_per_key(staged.drop("epoch"), [WEEK, P.KEY], [rank, *current_record_order()])
-        (merged.select(*BATCH_COLUMNS, WEEK).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(WEEK).parquet(self.weekly_path))
+        merged = cut_lineage(merged.select(*BATCH_COLUMNS, WEEK))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(WEEK).parquet(self.weekly_path))
+        if self.current_path:
+            spark = batch.sparkSession
+            try:
+                current = spark.read.parquet(self.current_path)
+            except AnalysisException:
+                current = None
+            # The new master reads the old one: cut the lineage before replacing it.
+            folded = cut_lineage(fold_into_current(current, merged))
+            folded.write.mode("overwrite").parquet(self.current_path)
 
 
 def start_master_upsert(spark: SparkSession, landing_a: str, landing_b: str, staged_path: str,
                         weekly_path: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        current_path: str | None = None) -> StreamingQuery:
+    """Keep the weekly batches, and with ``current_path`` the current master, up to date."""
     rows = conformed_stream(spark, landing_a, landing_b, max_files_per_trigger)
-    return (rows.writeStream.foreachBatch(WeeklyMasterUpsert(staged_path, weekly_path))
+    handler = WeeklyMasterUpsert(staged_path, weekly_path, current_path)
+    return (rows.writeStream.foreachBatch(handler)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def current_master(spark: SparkSession, weekly_path: str) -> DataFrame:
-    """Latest record per customer from the weekly batches."""
+    """Latest record per customer, rebuilt from all weekly batches."""
     weekly = spark.read.parquet(weekly_path).select(*BATCH_COLUMNS, WEEK)
     return latest_per_customer(weekly)
 
 
+def read_current_master(spark: SparkSession, current_path: str) -> DataFrame:
+    """The master kept current by the upsert stream (one row per customer)."""
+    return spark.read.parquet(current_path).select(*BATCH_COLUMNS, WEEK)
+
+
 # -- weekly counts ----------------------------------------------------------------
 
 

@@ -55,17 +55,21 @@ def test_master_upsert_stream_equals_batch(spark, small_dir, landed):
     land(0)
     land(1)
     query = jobs.start_master_upsert(spark, f"{work}/landing/a", f"{work}/landing/b",
-                                     f"{work}/staged", f"{work}/weekly", f"{work}/chk-master", 1)
+                                     f"{work}/staged", f"{work}/weekly", f"{work}/chk-master", 1,
+                                     current_path=f"{work}/current")
     jobs.run_until_caught_up(query)
-    got = jobs.current_master(spark, f"{work}/weekly")
+    got = jobs.read_current_master(spark, f"{work}/current")
+    rebuilt = jobs.current_master(spark, f"{work}/weekly")
+    oracle.assert_same_rows(oracle.rows_of_spark(rebuilt, got.columns),
+                            oracle.rows_of_spark(got, got.columns))
     con = oracle.duck(small_dir)
     oracle.assert_same_rows(oracle.rows_of_spark(got, got.columns),
                             oracle.rows_of_sql(con, history.UPSERT_CUSTOMER_MASTER_SQL, got.columns))
     # A second run over the same arrivals changes nothing.
     jobs.run_until_caught_up(jobs.start_master_upsert(
         spark, f"{work}/landing/a", f"{work}/landing/b", f"{work}/staged", f"{work}/weekly",
-        f"{work}/chk-master", 1))
-    assert jobs.current_master(spark, f"{work}/weekly").count() == got.count()
+        f"{work}/chk-master", 1, current_path=f"{work}/current"))
+    assert jobs.read_current_master(spark, f"{work}/current").count() == got.count()
 
 
 def test_streamed_scores_equal_batch_scores(spark, small_dir, landed):
