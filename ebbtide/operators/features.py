@@ -132,20 +132,24 @@ def fit_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS)
     return levels
 
 
-def feature_name(column: str, level: str) -> str:
-    return f"{column}_{level}".replace(" ", "_")
+def feature_name(column: str, level: str, spaces_to_underscores: bool = True) -> str:
+    """``<column>_<level>``; by default spaces become ``_`` so it is a column name."""
+    name = f"{column}_{level}"
+    return name.replace(" ", "_") if spaces_to_underscores else name
 
 
-def indicator_columns(levels: Mapping[str, Sequence[str]]) -> dict[str, Column]:
+def indicator_columns(levels: Mapping[str, Sequence[str]],
+                      spaces_to_underscores: bool = True) -> dict[str, Column]:
     """One 0/1 column per (column, level); NULL and unseen values give 0."""
-    return {feature_name(c, v): F.col(c).eqNullSafe(F.lit(v)).cast("int")
+    return {feature_name(c, v, spaces_to_underscores): F.col(c).eqNullSafe(F.lit(v)).cast("int")
             for c, vals in levels.items() for v in vals}
 
 
-def encode_long(df: DataFrame, keys: Sequence[str], levels: Mapping[str, Sequence[str]]) -> DataFrame:
+def encode_long(df: DataFrame, keys: Sequence[str], levels: Mapping[str, Sequence[str]],
+                spaces_to_underscores: bool = True) -> DataFrame:
     """``(keys, feature, value)``: one row per input row and level."""
     pairs = F.array(*[F.struct(F.lit(name).alias("feature"), expr.alias("value"))
-                      for name, expr in indicator_columns(levels).items()])
+                      for name, expr in indicator_columns(levels, spaces_to_underscores).items()])
     return df.select(*keys, F.inline(pairs))
 
 

@@ -184,12 +184,13 @@ def fitted_one_hot_encode(spark: SparkSession, data_dir: str,
                           store: TableStore | None = None) -> DataFrame:
     """All-level one-hot vocabulary fitted on training rows, applied to the batch.
 
-    Unseen levels and NULL give zeros in every column of that category.
+    Unseen levels and NULL give zeros in every column of that category. A
+    feature is named ``<column>_<level>`` with the level's text as it is.
     """
     store = store or TableStore(spark, fresh_work_dir(spark, "one-hot"))
     levels = fe.fit_levels(clean_categories(read_training(spark, data_dir)), P.CATEGORY_COLUMNS)
     batch = clean_categories(merge_customer_batch(spark, data_dir, store))
-    return fe.encode_long(batch, [P.KEY], levels)
+    return fe.encode_long(batch, [P.KEY], levels, spaces_to_underscores=False)
 
 
 FITTED_ONE_HOT_ENCODE_SQL = f"""
@@ -205,7 +206,7 @@ bn AS (SELECT CustomerID, CASE WHEN g IN ('m', 'male') THEN 'male' WHEN g IN ('f
 t AS (SELECT CustomerID, 'Gender' AS "column", Gender AS v FROM bn
       UNION ALL SELECT CustomerID, 'ContractType', ContractType FROM bn
       UNION ALL SELECT CustomerID, 'PaymentMethod', PaymentMethod FROM bn)
-SELECT t.CustomerID, replace(lv."column" || '_' || lv.value, ' ', '_') AS feature,
+SELECT t.CustomerID, lv."column" || '_' || lv.value AS feature,
        CASE WHEN t.v = lv.value THEN 1 ELSE 0 END AS value
 FROM t JOIN lv ON t."column" = lv."column"
 """
