@@ -19,6 +19,7 @@ from ebbtide import plans
 
 
 def find_job(name: str):
+    """The job function of that name in ``ebbtide.plans``, or None."""
     for info in pkgutil.iter_modules(plans.__path__):
         module = importlib.import_module(f"ebbtide.plans.{info.name}")
         fn = getattr(module, name, None)
@@ -28,6 +29,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="python -m ebbtide", description=__doc__.split("\n")[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")

@@ -64,6 +64,7 @@ def columns_of_kind(df: DataFrame, kind: str, exclude: Sequence[str] = ()) -> li
 
 
 def select_by_type(df: DataFrame, kind: str, exclude: Sequence[str] = ()) -> DataFrame:
+    """Keep only the columns of one kind (see ``columns_of_kind``)."""
     return select_columns(df, columns_of_kind(df, kind, exclude))
 
 

@@ -68,6 +68,7 @@ def apply_fill_values(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
 
 def impute(df: DataFrame, numeric: Sequence[str], categories: Sequence[str],
            exact: bool = True) -> DataFrame:
+    """Fit fill values on ``df`` and apply them to it."""
     return apply_fill_values(df, fit_fill_values(df, numeric, categories, exact))
 
 
@@ -115,6 +116,7 @@ def apply_scaler(df: DataFrame, stats: Mapping[str, tuple]) -> DataFrame:
 
 
 def standard_scale(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Fit the scaler on ``df`` and apply it to it."""
     return apply_scaler(df, fit_scaler(df, cols))
 
 
@@ -154,6 +156,7 @@ def encode_long(df: DataFrame, keys: Sequence[str], levels: Mapping[str, Sequenc
 
 
 def drop_first(levels: Mapping[str, Sequence[str]]) -> dict:
+    """Levels without the first (smallest) one of each column."""
     return {c: list(v[1:]) for c, v in levels.items()}
 
 

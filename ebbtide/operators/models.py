@@ -45,6 +45,7 @@ def default_spec() -> dict:
 
 
 def feature_columns(spec: dict) -> list[str]:
+    """Names of the feature columns the preparation produces, in order."""
     flags = list(spec["flags"]) if spec.get("use_flags", True) else []
     return (list(spec["numeric"]) + flags
             + [fe.feature_name(c, v) for c, v in spec["indicators"]])
@@ -104,10 +105,12 @@ class ChurnPreparationModel(Model, _StateParams, DefaultParamsReadable, DefaultP
 
 
 def with_label(df: DataFrame, label: str = P.LABEL, positive: str = P.POSITIVE) -> DataFrame:
+    """Add the numeric ``label`` column: 1.0 for the positive class, else 0.0."""
     return df.withColumn(LABEL_COL, (F.col(label) == positive).cast("double"))
 
 
 def assembler(cols: Sequence[str]) -> VectorAssembler:
+    """Assemble the given columns into the ``features`` vector (NULLs kept as NaN)."""
     return VectorAssembler(inputCols=list(cols), outputCol=FEATURES, handleInvalid="keep")
 
 
@@ -183,6 +186,7 @@ def scoring_pipeline(prep: ChurnPreparationModel, classifier, with_bias: bool =
 
 
 def fit_preparation(train: DataFrame, spec: dict | None = None) -> ChurnPreparationModel:
+    """Fit the preparation (fill values, scaling) on training rows."""
     return ChurnPreparation(state=json.dumps(spec or default_spec())).fit(train)
 
 
@@ -206,14 +210,17 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str | Column],
 
 
 def save_model(model: PipelineModel, path: str) -> None:
+    """Save a pipeline model, replacing what is at ``path``."""
     model.write().overwrite().save(path)
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a pipeline model saved with ``save_model``."""
     return PipelineModel.load(path)
 
 
 def weights_table(spark: SparkSession, names: Sequence[str], coefficients,
                   intercept: float) -> DataFrame:
+    """``(feature, weight)`` rows plus one ``intercept`` row."""
     rows = [(n, float(w)) for n, w in zip(names, coefficients)] + [("intercept", float(intercept))]
     return spark.createDataFrame(rows, "feature string, weight double")

@@ -18,10 +18,6 @@ from pyspark.sql import types as T
 
 from ebbtide.operators.ordering import join_small, values_at_ranks
 
-NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
-                 T.DoubleType, T.DecimalType)
-
-
 def present(c: str, df: DataFrame) -> Column:
     """The column with NaN turned into NULL (other types unchanged)."""
     dtype = df.schema[c].dataType
@@ -32,6 +28,7 @@ def present(c: str, df: DataFrame) -> Column:
 
 
 def is_missing(c: str, df: DataFrame) -> Column:
+    """NULL, or NaN in a floating column."""
     dtype = df.schema[c].dataType
     x = F.col(f"`{c}`")
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -276,6 +273,7 @@ def kernel_density(df: DataFrame, cols: Sequence[str], grid: int = 200) -> DataF
 
 
 def truncate_toward_zero(c: Column) -> Column:
+    """Drop the fraction of a number, rounding toward zero."""
     return F.signum(c) * F.floor(F.abs(c))
 
 

@@ -24,6 +24,7 @@ def clean_categories(df: DataFrame) -> DataFrame:
 
 
 def indicator_levels() -> dict:
+    """The cleaned levels that get an indicator column, by column."""
     levels: dict = {}
     for c, v in P.FEATURE_INDICATORS:
         levels.setdefault(c, []).append(v)

@@ -30,12 +30,14 @@ QUARANTINED = "quarantined"
 
 @dataclass
 class IngestCounts:
+    """Rows read, kept and quarantined by one ingest."""
     read: int
     kept: int
     quarantined: int
 
 
 def with_status(conformed: DataFrame) -> DataFrame:
+    """Add ``row_status``: kept, or quarantined when the key cannot be stored."""
     return conformed.withColumn(
         STATUS, F.when(F.col(feeds.REASON).isNull(), F.lit(KEPT)).otherwise(F.lit(QUARANTINED)))
 
@@ -59,6 +61,7 @@ def staging_rows(store: TableStore, name: str) -> DataFrame:
 
 
 def quarantine_rows(store: TableStore, name: str) -> DataFrame:
+    """Rows set aside by the ingest, with the reason."""
     try:
         return store.read(name, partition={STATUS: QUARANTINED})
     except AnalysisException:
@@ -68,6 +71,7 @@ def quarantine_rows(store: TableStore, name: str) -> DataFrame:
 
 
 def run_ingest(store: TableStore, conformed: DataFrame, name: str) -> IngestCounts:
+    """Replace a staging table from conformed rows and log the row counts."""
     counts = write_staging(store, conformed, name)
     log.info("%s: read %d, kept %d, quarantined %d rows",
              name, counts.read, counts.kept, counts.quarantined)

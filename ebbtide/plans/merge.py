@@ -65,6 +65,7 @@ def append_batch_to_master(store: TableStore, batch: DataFrame, batch_id: str) -
 
 
 def master_rows(store: TableStore, batch_id: str | None = None) -> DataFrame:
+    """The master table's rows, or one batch's rows of it."""
     df = store.read(P.T_MASTER)
     if batch_id is not None:
         df = df.where(F.col(BATCH_ID) == batch_id)
@@ -83,6 +84,7 @@ def run_merge(store: TableStore, batch_id: str | None = None) -> DataFrame:
 
 def ingest_and_merge(spark: SparkSession, data_dir: str, store: TableStore,
                      batch_id: str | None = None) -> DataFrame:
+    """Ingest both feeds into the store, then merge them."""
     ingest_feed_a(spark, data_dir, store)
     ingest_feed_b(spark, data_dir, store)
     return run_merge(store, batch_id)

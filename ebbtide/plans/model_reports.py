@@ -21,6 +21,7 @@ METRIC_NAMES = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out scores: run, model, key, actual label and score."""
     return load_table(spark, data_dir, "holdout_scores").select(
         "run_id", "model_name", "CustomerID", "actual", "score")
 

@@ -30,6 +30,7 @@ OUTPUT_COLUMNS = P.RECORD_COLUMNS + ["source", "Churn", "Churn_Probability"]
 
 
 def read_prediction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored predictions of an earlier scoring run."""
     return load_table(spark, data_dir, "prediction_rows").select(
         "CustomerID", "Churn_Prediction", "Churn_Confidence")
 
@@ -72,6 +73,7 @@ def store_prediction_rows(spark: SparkSession, data_dir: str, store: TableStore)
 
 
 def published_output(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
+    """Merge, store the prediction rows and publish; returns the output table."""
     batch = merge_customer_batch(spark, data_dir, store)
     preds = store_prediction_rows(spark, data_dir, store)
     return publish(store, batch, preds)

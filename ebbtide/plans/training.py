@@ -40,6 +40,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rows(rows: DataFrame) -> DataFrame:
+    """Training rows with ``is_test`` from the stratified split."""
     return fe.stratified_split(rows, P.LABEL, "source_line", P.TEST_SHARE, P.SPLIT_SEED,
                                P.NEGATIVE)
 

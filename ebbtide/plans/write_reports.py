@@ -26,6 +26,7 @@ AUDIT_LAST_WEEK = dt.date(2026, 6, 29)
 
 
 def read_write_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The write log table from ``data_dir``."""
     return load_table(spark, data_dir, "table_writes").select(
         "table_name", "version", "operation", "n_rows", "written_at")
 

@@ -63,6 +63,7 @@ REASON = "quarantine_reason"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one input table in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -84,6 +85,7 @@ def read_feed_b(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled training extract with its declared schema."""
     return load_table(spark, data_dir, "churn_training_rows", TRAINING_SCHEMA)
 
 

@@ -155,6 +155,7 @@ def table_row_counts(frames: Iterable[tuple[str, DataFrame]]) -> DataFrame:
 
 @dataclass(frozen=True)
 class ColumnSpec:
+    """One declared column: name, SQL type, nullability, length and comment."""
     name: str
     sql_type: str
     nullable: bool = True
@@ -202,6 +203,7 @@ def declare_table(spark: SparkSession, name: str, contract: TableContract,
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """Scan a catalog table."""
     return spark.table(name)
 
 
