@@ -12,6 +12,7 @@ the fitted state.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark import keyword_only
@@ -155,6 +156,11 @@ def fit_logistic_penalized_intercept(prepared: DataFrame, cols: Sequence[str], k
     return lr.fit(assembler([*cols, BIAS]).transform(flipped))
 
 
+# Rows per partition of the forest's input; fewer, fuller partitions mean
+# fewer tasks in each of the forest's passes over the data.
+FOREST_ROWS_PER_PARTITION = 5_000
+
+
 def fit_random_forest(prepared: DataFrame, cols: Sequence[str], order_key: str,
                       n_trees: int = 100, seed: int = 42, max_depth: int = 10,
                       partitions: int | None = None):
@@ -162,11 +168,14 @@ def fit_random_forest(prepared: DataFrame, cols: Sequence[str], order_key: str,
 
     Bootstrap samples depend on each row's partition and position, so the
     rows are first placed by a hash of ``order_key`` and sorted within each
-    partition; refitting the same rows then gives the same forest.
-    ``partitions`` defaults to the session's shuffle partitions.
+    partition; refitting the same rows then gives the same forest. By default
+    the partition count follows the row count (about 5,000 rows each), up
+    to the session's shuffle partitions.
     """
-    partitions = partitions or int(prepared.sparkSession.conf.get(
-        "spark.sql.shuffle.partitions", "200"))
+    if partitions is None:
+        most = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        n = prepared.count()
+        partitions = max(1, min(most, math.ceil(n / FOREST_ROWS_PER_PARTITION)))
     placed = prepared.repartition(partitions, order_key).sortWithinPartitions(order_key)
     rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL_COL, numTrees=n_trees,
                                 seed=seed, maxDepth=max_depth, featureSubsetStrategy="sqrt",
