@@ -321,3 +321,26 @@ def test_column_operators(spark):
     assert (m["mean"], m["std"]) == (2.0, pytest.approx(2 ** 0.5))
     ordered = C.head(spark.range(100).withColumnRenamed("id", "v"), 3, [F.col("v").desc()])
     assert [r["v"] for r in ordered.collect()] == [99, 98, 97]
+
+
+def test_publish_with_a_hot_prediction_key_equals_a_left_join(spark):
+    from collections import Counter
+
+    keys = [f"K{i:03d}" for i in range(40)]
+    batch_rows = [(k, None, None, None, None, None, None, None, "feed_a") for k in keys]
+    # Made-up predictions: one key holds most of them, a few keys have none.
+    preds_rows = [("K000", "Yes", i / 400) for i in range(300)]
+    preds_rows += [(k, "No", 0.1) for k in keys[1:30]] + [("ZZZ", "No", 0.2)]
+    batch = spark.createDataFrame(
+        batch_rows, "CustomerID string, Age int, Gender string, Tenure int, MonthlyCharges double, "
+        "TotalCharges double, ContractType string, PaymentMethod string, source string").repartition(4)
+    preds = spark.createDataFrame(
+        preds_rows, "CustomerID string, Churn_Prediction string, Churn_Confidence double").repartition(4)
+    got = Counter((r["CustomerID"], r["Churn"], r["Churn_Probability"])
+                  for r in attach_predictions(batch, preds).collect())
+    want = Counter()
+    for k in keys:
+        matches = [(p, c) for kk, p, c in preds_rows if kk == k]
+        for p, c in matches or [(None, None)]:
+            want[(k, p, c)] += 1
+    assert got == want
