@@ -44,10 +44,11 @@ def with_status(conformed: DataFrame) -> DataFrame:
 
 def write_staging(store: TableStore, conformed: DataFrame, name: str) -> IngestCounts:
     """Replace a feed's staging table from its conformed rows; returns row counts."""
-    store.overwrite(with_status(conformed), name, partition_by=[STATUS])
-    kept = store.count(name, {STATUS: KEPT})
-    quarantined = store.count(name, {STATUS: QUARANTINED})
-    return IngestCounts(kept + quarantined, kept, quarantined)
+    read = store.overwrite(with_status(conformed), name, partition_by=[STATUS])
+    # Rows per partition value: the scan needs only the folder names and footers.
+    per_status = {r[STATUS]: r["n"] for r in store.read(name).groupBy(STATUS)
+                  .agg(F.count(F.lit(1)).alias("n")).collect()}
+    return IngestCounts(read, per_status.get(KEPT, 0), per_status.get(QUARANTINED, 0))
 
 
 def staging_rows(store: TableStore, name: str) -> DataFrame:
