@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -56,7 +57,9 @@ class WordTokenizer:
     """Encodes texts word by word with a tokenizer that never joins words.
 
     The tokenizer must drop white space and cut texts there, so that the ids
-    of a text are those of its words in a row; each word is encoded once.
+    of a text are those of its words in a row; each word is encoded once. If it
+    also ignores case, words are lower-cased before they are looked up, except
+    in texts that may hold special tokens, whose case counts.
     """
 
     tokenizer: Tokenizer
@@ -64,15 +67,25 @@ class WordTokenizer:
     def __post_init__(self):
         self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.cache = WordCache(self._encode_words)
+        specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special_start = os.path.commonprefix(specials).encode()
+        alike = self.tokenizer.encode_batch(["Word", "word"], add_special_tokens=False)
+        self.ignores_case = bool(self.special_start) and alike[0].ids == alike[1].ids
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words],
                                                    add_special_tokens=False)
-        return (np.array(e.ids, self.id_type).tobytes() for e in encoded)
+        kind = "H" if self.id_type == "<u2" else "I"
+        return (array(kind, e.ids).tobytes() for e in encoded)
+
+    def _words(self, text: bytes) -> list[bytes]:
+        if self.ignores_case and self.special_start not in text:
+            text = text.lower()
+        return text.split()
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text as flat bytes of ``id_type``."""
-        split = [(t or b"").split() for t in texts]
+        split = [self._words(t or b"") for t in texts]
         self.cache.learn(w for words in split for w in words)
         return [b"".join(map(self.cache.__getitem__, words)) for words in split]
 
