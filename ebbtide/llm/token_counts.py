@@ -32,8 +32,6 @@ from ebbtide.llm.word_cache import WordCache
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
-#: Documents whose words are looked up together.
-DOCS_AT_ONCE = 256
 
 MARK = "▁"
 SPACED_WORD = re.compile(rb" +[^ ]*")
@@ -58,14 +56,9 @@ class TokenCounter:
     """Counts tokens by word; ``proven`` words are known to be one token each."""
 
     def __init__(self, model: bytes, proven: list[bytes]):
-        processor = SentencePieceProcessor(model_proto=model)
-
-        def merged(words: list[bytes]) -> Iterator[int]:
-            # The model puts a space before each text; a word's own first space stands for it.
-            texts = [w.decode() for w in words]
-            return map(len, processor.encode(texts, num_threads=1))
-
-        self.cache = WordCache(merged)
+        encode = SentencePieceProcessor(model_proto=model).encode
+        # The model puts a space before each text; a word's own first space stands for it.
+        self.cache = WordCache(lambda word: len(encode(word.decode())))
         self.cache.update(dict.fromkeys(proven, 1))
         self.cache[b""] = 1  # a single space with no word after it
 
@@ -78,10 +71,8 @@ class TokenCounter:
             return [w[1:] for w in SPACED_WORD.findall(b" " + text)]
         return text.split(b" ")
 
-    def count(self, texts: list[bytes | None]) -> list[int]:
-        split = [self.words(t or b"") for t in texts]
-        self.cache.learn(w for words in split for w in words)
-        return [sum(map(self.cache.__getitem__, words)) for words in split]
+    def count(self, text: bytes | None) -> int:
+        return sum(map(self.cache.__getitem__, self.words(text or b"")))
 
 
 @lru_cache(maxsize=1)
@@ -100,9 +91,8 @@ def token_counts(docs: DataFrame, model: bytes, id_column: str = "doc_id",
         counter = _worker_counter(*shared.value)
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
-            tokens = [n for at in range(0, len(texts), DOCS_AT_ONCE)
-                      for n in counter.count(texts.slice(at, DOCS_AT_ONCE).to_pylist())]
-            sizes = np.array([len(t.as_py() or b"") for t in texts], np.int64)
+            tokens = [counter.count(text.as_py()) for text in texts]
+            sizes = np.array([len(text.as_py() or b"") for text in texts], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), pa.array(tokens, pa.int64())],
                 ["id", "n_bytes", "n_tokens"])

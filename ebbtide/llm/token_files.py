@@ -24,10 +24,10 @@ an index without parts.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache
 from uuid import uuid4
 
@@ -38,6 +38,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ebbtide.llm.common import read_table
 from ebbtide.llm.word_cache import WordCache
@@ -46,48 +47,60 @@ from ebbtide.session import fresh_work_dir
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 NO_KEY = np.iinfo(np.int64).min
-#: Documents whose words are looked up together.
-DOCS_AT_ONCE = 256
+#: Words that the tokenizer's cleaning leaves alone and cuts only before the marks.
+PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,;:!?]*)")
 
 INDEX = "part long, name string, id_type string, n_docs long, n_ids long"
 
 
-@dataclass
 class WordTokenizer:
     """Encodes texts word by word with a tokenizer that never joins words.
 
     The tokenizer must drop white space and cut texts there, so that the ids
-    of a text are those of its words in a row; each word is encoded once. If it
-    also ignores case, words are lower-cased before they are looked up, except
-    in texts that may hold special tokens, whose case counts.
+    of a text are those of its words in a row; each word is encoded once. Words
+    of plain letters go straight to the tokenizer's merges, if a trial shows
+    that this gives the same ids. If the tokenizer ignores case, texts are
+    lower-cased first, except those that may hold special tokens, whose case
+    counts.
     """
 
-    tokenizer: Tokenizer
-
-    def __post_init__(self):
-        self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.cache = WordCache(self._encode_words)
-        specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.id_type = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.cache = WordCache(self._encode_word)
+        specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.special_start = os.path.commonprefix(specials).encode()
-        alike = self.tokenizer.encode_batch(["Word", "word"], add_special_tokens=False)
-        self.ignores_case = bool(self.special_start) and alike[0].ids == alike[1].ids
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words],
-                                                   add_special_tokens=False)
-        kind = "H" if self.id_type == "<u2" else "I"
-        return (array(kind, e.ids).tobytes() for e in encoded)
-
-    def _words(self, text: bytes) -> list[bytes]:
+        self.ignores_case = (bool(self.special_start)
+                             and self._encode_fully("Word") == self._encode_fully("word"))
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.byte_marks = {c: as_bytes(chr(c))[0][0] for c in range(ord("a"), 0x100)}
+        self.takes_plain_words = all(
+            self._encode_plain(*PLAIN_WORD.fullmatch(w).groups()) == self._encode_fully(w)
+            for w in ("word", "größe,", "été?!", "a.", "señor;:"))
+
+    def _flat(self, ids: list[int]) -> bytes:
+        return array("H" if self.id_type == "<u2" else "I", ids).tobytes()
+
+    def _encode_fully(self, word: str) -> bytes:
+        return self._flat(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _encode_plain(self, letters: str, marks: str) -> bytes:
+        """Ids of lower-case letters and the marks behind them, straight from the merges."""
+        merge = self.tokenizer.model.tokenize
+        ids = self._flat([t.id for t in merge(letters.translate(self.byte_marks))])
+        return ids + self._flat([t.id for t in merge(marks)]) if marks else ids
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        plain = PLAIN_WORD.fullmatch(text) if self.takes_plain_words else None
+        return self._encode_plain(*plain.groups()) if plain else self._encode_fully(text)
+
+    def encode(self, text: bytes | None) -> bytes:
+        """Ids of a text as flat bytes of ``id_type``."""
+        text = text or b""
         if self.ignores_case and self.special_start not in text:
             text = text.lower()
-        return text.split()
-
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Ids of each text as flat bytes of ``id_type``."""
-        split = [self._words(t or b"") for t in texts]
-        self.cache.learn(w for words in split for w in words)
-        return [b"".join(map(self.cache.__getitem__, words)) for words in split]
+        return b"".join(map(self.cache.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)
@@ -119,10 +132,10 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
             for batch in batches:
                 keys.append(batch.column(0).fill_null(NO_KEY).to_numpy())
                 texts = batch.column(1).cast(pa.binary())
-                for at in range(0, len(texts), DOCS_AT_ONCE):
-                    for ids in encoder.encode(texts.slice(at, DOCS_AT_ONCE).to_pylist()):
-                        out.write(ids + end)
-                        sizes.append(len(ids) // width + 1)
+                for text in texts:
+                    ids = encoder.encode(text.as_py()) + end
+                    out.write(ids)
+                    sizes.append(len(ids) // width)
         if not sizes:
             store.delete_file(f"{folder}/{name}.ids")
             return

@@ -2,28 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from itertools import islice
+from collections.abc import Callable
 
 #: Words a worker remembers. Frequent words come early and stay.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 
 class WordCache(dict):
-    """Results by word, computed in bulk for words not met before.
+    """Results by word; ``compute`` gives that of a word not met before."""
 
-    ``compute`` takes a list of words and returns a result for each.
-    """
-
-    def __init__(self, compute: Callable[[list[bytes]], Iterable]):
+    def __init__(self, compute: Callable[[bytes], object]):
         super().__init__()
         self.compute = compute
 
-    def learn(self, words: Iterable[bytes]) -> None:
-        """Make sure that every one of ``words`` has its result."""
-        if len(self) > REMEMBERED_WORDS:
-            kept = list(islice(self.items(), REMEMBERED_WORDS // 2))
-            self.clear()
-            self.update(kept)
-        new = list(set(words).difference(self))
-        self.update(zip(new, self.compute(new)))
+    def __missing__(self, word: bytes) -> object:
+        if len(self) >= REMEMBERED_WORDS:
+            for _ in range(REMEMBERED_WORDS // 2):
+                self.popitem()  # the newest first
+        result = self[word] = self.compute(word)
+        return result
