@@ -52,9 +52,12 @@ def propagate(nodes: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> Data
     for turn in range(rounds):
         room = [q - n for q, n in zip(quotas, counts_by_shard(nodes, F.col("n"), len(quotas)))]
         open_shards = [s for s, free in enumerate(room) if free > LEAST_ROOM * quotas[s]]
-        pull = F.struct(F.sum("n").alias("n"), F.xxhash64("group", "shard").alias("draw"), "shard")
+        is_open = F.col("shard").isin(open_shards)
+        # Of equal company, that in a shard with room counts more: only it can be joined.
+        pull = F.struct(F.sum("n").alias("n"), is_open.alias("open"),
+                        F.xxhash64("group", "shard").alias("draw"), "shard")
         support = nodes.groupBy("group", "shard").agg(pull.alias("pull"))
-        best = (support.where(F.col("shard").isin(open_shards)).groupBy("group")
+        best = (support.where(is_open).groupBy("group")
                 .agg(F.max("pull").alias("best")))
         asking = stored(
             nodes.join(support, ["group", "shard"]).join(best, "group", "left")
