@@ -6,7 +6,6 @@ from ebbtide.functions.text import (
     nan_to_null,
     normalize_text,
     null_tokens_to_null,
-    shortest_text,
     whole_number_from_text,
 )
 from ebbtide.functions.flags import threshold_flag
@@ -17,7 +16,6 @@ __all__ = [
     "nan_to_null",
     "normalize_text",
     "null_tokens_to_null",
-    "shortest_text",
     "threshold_flag",
     "whole_number_from_text",
 ]

@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole numbers, optionally followed by a fraction of zeros ("45", "-1", "45.0").
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 # Plain decimal numbers ("72.57", "4150.4439999999995", ".5", "12.").
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -61,8 +61,3 @@ def canonical_value(c: str | Column, synonyms: Mapping[str, str]) -> Column:
         variants = sorted(k for k, v in synonyms.items() if v == canonical)
         out = F.when(x.isin(variants), F.lit(canonical)).otherwise(out)
     return out
-
-
-def shortest_text(c: str | Column) -> Column:
-    """A value as text; numbers use Spark's shortest round-trip rendering."""
-    return _col(c).cast("string")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.operators.ordering import join_small, running_totals, values_at_ranks
+from ebbtide.session import cut_lineage
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -77,7 +78,7 @@ def score_counts(df: DataFrame, groups: Sequence[str], label: str, score: str,
     per_score = df.groupBy(*groups, score).agg(
         F.count_if(F.col(label) == positive).alias("pos"),
         F.count_if(F.col(label) != positive).alias("neg")).withColumn("one", F.lit(1))
-    return running_totals(per_score, groups, score, ["pos", "neg", "one"], descending=True)
+    return running_totals(cut_lineage(per_score), groups, score, ["pos", "neg", "one"], descending=True)
 
 
 def _class_totals(df: DataFrame, groups: Sequence[str], label: str, positive: str) -> DataFrame:

@@ -19,9 +19,6 @@ from ebbtide.functions.text import canonical_value, normalize_text
 from ebbtide.operators import profile
 from ebbtide.operators.ordering import join_small, running_totals
 
-# A category column with more levels than this is refused by the encoders.
-MAX_LEVELS = 1000
-
 
 def normalize_categories(df: DataFrame, cols: Sequence[str],
                          synonyms: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
@@ -120,16 +117,16 @@ def standard_scale(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return apply_scaler(df, fit_scaler(df, cols))
 
 
-def fit_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict:
-    """Sorted distinct non-NULL values of each column (code-point order)."""
-    long = profile.text_long(df, cols).distinct()
-    rows = long.limit(max_levels * len(cols) + 1).collect()
+def fit_levels(df: DataFrame, cols: Sequence[str]) -> dict:
+    """Sorted distinct non-NULL values of each column (code-point order).
+
+    The vocabulary is part of the fitted state and reaches the driver whole:
+    encoding gives a value per row and level, so it suits columns of few levels.
+    """
     levels: dict = {c: [] for c in cols}
-    for r in rows:
+    for r in profile.text_long(df, cols).distinct().collect():
         levels[r["column"]].append(r["value"])
-    for c, vals in levels.items():
-        if len(vals) > max_levels:
-            raise ValueError(f"column {c} has more than {max_levels} levels; not a category")
+    for vals in levels.values():
         vals.sort(key=lambda s: s.encode("utf-8"))
     return levels
 
@@ -149,10 +146,18 @@ def indicator_columns(levels: Mapping[str, Sequence[str]],
 
 def encode_long(df: DataFrame, keys: Sequence[str], levels: Mapping[str, Sequence[str]],
                 spaces_to_underscores: bool = True) -> DataFrame:
-    """``(keys, feature, value)``: one row per input row and level."""
-    pairs = F.array(*[F.struct(F.lit(name).alias("feature"), expr.alias("value"))
-                      for name, expr in indicator_columns(levels, spaces_to_underscores).items()])
-    return df.select(*keys, F.inline(pairs))
+    """``(keys, feature, value)``: one row per input row and level.
+
+    Levels whose feature names are equal keep a row each.
+    """
+    def pairs(column: str, vals: Sequence[str]) -> Column:
+        known = F.array(*[F.struct(F.lit(feature_name(column, v, spaces_to_underscores)).alias("feature"),
+                                   F.lit(v).alias("level")) for v in vals])
+        return F.transform(known, lambda k: F.struct(
+            k["feature"].alias("feature"), F.col(column).eqNullSafe(k["level"]).cast("int").alias("value")))
+
+    none = F.array().cast("array<struct<feature: string, value: int>>")
+    return df.select(*keys, F.inline(F.concat(none, *[pairs(c, v) for c, v in levels.items() if v])))
 
 
 def drop_first(levels: Mapping[str, Sequence[str]]) -> dict:
@@ -194,11 +199,7 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     only on the seed and the rows, not on partitioning, and is computed
     without putting a whole class into one task.
     """
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"{label} has more than {MAX_LEVELS} classes; not a label")
-    sizes = {r[label]: r["n"] for r in rows}
+    sizes = dict(df.groupBy(label).agg(F.count(F.lit(1))).collect())  # one row per class
     quotas = split_quotas(sizes, test_share, first)
     ranked = running_totals(
         df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)).cast("double"))

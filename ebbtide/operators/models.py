@@ -169,13 +169,11 @@ def fit_random_forest(prepared: DataFrame, cols: Sequence[str], order_key: str,
     Bootstrap samples depend on each row's partition and position, so the
     rows are first placed by a hash of ``order_key`` and sorted within each
     partition; refitting the same rows then gives the same forest. By default
-    the partition count follows the row count (about 5,000 rows each), up
-    to the session's shuffle partitions.
+    the partition count follows the row count alone (about 5,000 rows each),
+    never a session setting.
     """
     if partitions is None:
-        most = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        n = prepared.count()
-        partitions = max(1, min(most, math.ceil(n / FOREST_ROWS_PER_PARTITION)))
+        partitions = max(1, math.ceil(prepared.count() / FOREST_ROWS_PER_PARTITION))
     placed = prepared.repartition(partitions, order_key).sortWithinPartitions(order_key)
     rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL_COL, numTrees=n_trees,
                                 seed=seed, maxDepth=max_depth, featureSubsetStrategy="sqrt",

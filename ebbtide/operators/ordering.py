@@ -14,15 +14,21 @@ Small lookup tables are broadcast only after their row count is checked.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbtide.session import cut_lineage
+
 # Largest lookup table (rows) that is broadcast; larger ones are joined by shuffle.
 BROADCAST_ROW_LIMIT = 20_000
 MIN_RANGES = 64
 # Relative rank accuracy of the range bounds (1 / SKETCH_ACCURACY).
 SKETCH_ACCURACY = 1_000
+# Most range bounds that reach the driver, over all groups together.
+BOUNDS_LIMIT = 2_000_000
 # Groups up to this many rows are ordered in one task.
 ROWS_PER_RANGE = 2_000_000
 
@@ -43,12 +49,18 @@ def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | Column,
 
     The lookup is collected once (at most ``limit + 1`` rows reach the driver)
     and rebuilt as a local relation; beyond the limit a shuffle join is used.
+    Columns joined by name match NULL with NULL, so a NULL group has its row.
     """
     rows = small.limit(limit + 1).collect()
-    if len(rows) <= limit:
-        local = big.sparkSession.createDataFrame(rows, small.schema)
-        return big.join(F.broadcast(local), on, how)
-    return big.join(small, on, how)
+    few = len(rows) <= limit
+    if few:
+        small = big.sparkSession.createDataFrame(rows, small.schema)
+    same = on
+    if not isinstance(on, Column):
+        small = small.withColumnsRenamed({c: f"_key_{c}" for c in on})
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in on], F.lit(True))
+    joined = big.join(F.broadcast(small) if few else small, same, how)
+    return joined if isinstance(on, Column) else joined.drop(*[f"_key_{c}" for c in on])
 
 
 def count_below(bounds: Column, key: Column, max_len: int) -> Column:
@@ -100,8 +112,9 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: str, sums: Seque
     # Keep bounds only for groups too large for one task.
     stats = stats.select(*groups, F.when(F.col("_n") > rows_per_range, F.col(_BOUNDS))
                          .otherwise(F.array().cast("array<double>")).alias(_BOUNDS))
-    rows = stats.limit(BROADCAST_ROW_LIMIT + 1).collect()
-    split = len(rows) > BROADCAST_ROW_LIMIT or any(r[_BOUNDS] for r in rows)
+    most = min(BROADCAST_ROW_LIMIT, BOUNDS_LIMIT // ranges)
+    rows = stats.limit(most + 1).collect()
+    split = len(rows) > most or any(r[_BOUNDS] for r in rows)
 
     within = Window.partitionBy(*groups, *([_BUCKET] if split else []))
     if tiebreak:
@@ -115,7 +128,7 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: str, sums: Seque
                                           for s in sums])
 
     if groups:
-        work = join_small(work, stats, groups, "left")
+        work = join_small(work, stats, groups, "left", most)
     else:
         work = join_small(work.withColumn("_all", F.lit(1)),
                           stats.withColumn("_all", F.lit(1)), ["_all"], "left").drop("_all")
@@ -152,7 +165,9 @@ def values_at_ranks(df: DataFrame, groups: Sequence[str], value: str,
     ``(groups, target, r)``: ``target`` names the request and ``r`` the rank.
     Returns ``(groups, target, r, value)``. Exact.
     """
-    counted = running_totals(value_counts_long(df, groups, value), groups, value, ["w"])
+    # The counts are read for bounds, offsets and result, so they are computed once.
+    counts = cut_lineage(value_counts_long(df, groups, value))
+    counted = running_totals(counts, groups, value, ["w"])
     # Each distinct value covers ranks (cum_w - w, cum_w].
     lookup = ranks
     joined = join_small(counted, lookup, list(groups), "inner")

@@ -49,8 +49,7 @@ def weekly_batches(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
 
 def apply_weeks(store: TableStore, batches: DataFrame) -> None:
     """Upsert weekly batches: each week present replaces its own partition."""
-    batches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        WEEK).parquet(store.path(T_WEEKLY))
+    store.overwrite_partitions(batches, T_WEEKLY, [WEEK])
 
 
 def latest_per_customer(weekly: DataFrame) -> DataFrame:

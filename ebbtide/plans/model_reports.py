@@ -163,8 +163,7 @@ def write_model_metrics(store: TableStore, metrics: DataFrame) -> None:
     partition rewritten and other runs stay as they are.
     """
     long = ev.metrics_long(metrics, GROUPS, METRIC_NAMES)
-    long.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "run_id").parquet(store.path(P.T_MODEL_METRICS))
+    store.overwrite_partitions(long, P.T_MODEL_METRICS, ["run_id"])
 
 
 def model_metrics_table(spark: SparkSession, data_dir: str,

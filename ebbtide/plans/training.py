@@ -12,7 +12,6 @@ import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from ebbtide.sources.feeds import read_training
 from ebbtide.sources.tables import TableStore
 
 MODEL_PATH = "models.churn_model"
+MODEL_MARK = "models.churn_model_complete"
 LOGISTIC_PATH = "models.logistic_regression"
 PENALIZED_PATH = "models.logistic_penalized_intercept"
 FOREST_PATH = "models.random_forest"
@@ -96,9 +96,21 @@ def run_id_of(rows: DataFrame) -> str:
     return "train-" + hashlib.sha1(f"{n}:{last}".encode()).hexdigest()[:10]
 
 
+def mark_model(store: TableStore, complete: bool) -> None:
+    """Note beside the model whether it and its metrics are fully written."""
+    store.spark.range(int(complete)).coalesce(1).write.mode("overwrite").parquet(
+        store.path(MODEL_MARK))
+
+
+def model_is_complete(store: TableStore) -> bool:
+    return store.count(MODEL_MARK) > 0
+
+
 def train_and_select(rows: DataFrame, store: TableStore, run_id: str | None = None):
     """Split, fit both candidates on training rows, evaluate on test rows and
     keep the one with the best recall. Returns ``(metrics, selected model)``."""
+    # The split ranks and reads the deduplicated rows several times.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     run_id = run_id or run_id_of(rows)
     split = split_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(~F.col("is_test"))
@@ -126,12 +138,15 @@ def train_and_select(rows: DataFrame, store: TableStore, run_id: str | None = No
     metrics = metrics.join(auc, "model_name", "left").persist(StorageLevel.MEMORY_AND_DISK)
     best = ev.select_best(metrics, [], "model_name", P.SELECTION_METRIC,
                           P.CANDIDATE_MODELS).first()["model_name"]
-    M.save_model(candidates[best], store.path(MODEL_PATH))
+    # A stop at any point below leaves the model unmarked, and the next run trains again.
+    mark_model(store, complete=False)
     write_model_metrics(store, metrics.withColumn("run_id", F.lit(run_id)))
+    M.save_model(candidates[best], store.path(MODEL_PATH))
+    mark_model(store, complete=True)
     out = metrics.select("model_name", "accuracy", "precision", "recall", "f1",
                          (F.col("model_name") == best).alias("selected"))
     rows_out = out.collect()
-    for df in (prepared, split, metrics, scored):
+    for df in (prepared, split, metrics, scored, rows):
         df.unpersist()
     return rows_out, candidates[best]
 
@@ -151,13 +166,10 @@ def train_and_select_model(spark: SparkSession, data_dir: str,
 
 
 def ensure_model(spark: SparkSession, data_dir: str, store: TableStore) -> str:
-    """The saved model's path, training it first when the store has none."""
-    path = store.path(MODEL_PATH)
-    try:
-        spark.read.json(f"{path}/metadata").schema
-    except AnalysisException:
+    """The saved model's path, training it first when the store has no complete one."""
+    if not model_is_complete(store):
         train_and_select(training_rows(spark, data_dir), store)
-    return path
+    return store.path(MODEL_PATH)
 
 
 def score_batch(store: TableStore, batch: DataFrame) -> DataFrame:

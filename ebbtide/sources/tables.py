@@ -22,6 +22,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,9 +106,26 @@ class TableStore:
         return self._write(df.withColumn(column, F.lit(value)), name, "overwrite", "WRITE",
                            [column], only={column: value})
 
+    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> int:
+        """Replace the partitions present in ``df`` and leave the others; returns its rows."""
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)  # counted and written from one computation
+        try:
+            n = df.count()
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*partition_by).parquet(self.path(name)))
+        finally:
+            df.unpersist()
+        self._log(name, "WRITE", n)
+        return n
+
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
-        """Add rows; returns the table's row count after the append."""
-        return self._write(df, name, "append", "WRITE", partition_by)
+        """Add rows; returns how many were added."""
+        before = self.count(name)
+        writer = df.write.mode("append")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(self.path(name))
+        added = self.count(name) - before
+        self._log(name, "WRITE", added)
+        return added
 
     # -- write log ---------------------------------------------------------
 

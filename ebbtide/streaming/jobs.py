@@ -130,14 +130,24 @@ class WeeklyMasterUpsert:
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(WEEK).parquet(self.weekly_path))
         if self.current_path:
-            spark = batch.sparkSession
-            try:
-                current = spark.read.parquet(self.current_path)
-            except AnalysisException:
-                current = None
-            # The new master reads the old one: cut the lineage before replacing it.
-            folded = cut_lineage(fold_into_current(current, merged))
-            folded.write.mode("overwrite").parquet(self.current_path)
+            self._replace_master(batch.sparkSession, merged, epoch_id)
+
+    def _replace_master(self, spark: SparkSession, merged: DataFrame, epoch_id: int) -> None:
+        """Write this micro-batch's master beside the last one, then make it current.
+
+        The last master stays until the new one is complete, so a stop during
+        the write loses nothing. Without an earlier master the new one is built
+        from all weekly batches.
+        """
+        earlier = [e for e in complete_masters(spark, self.current_path) if e < epoch_id]
+        if earlier:
+            last = spark.read.parquet(master_path(self.current_path, max(earlier)))
+            master = fold_into_current(last, merged)
+        else:
+            master = current_master(spark, self.weekly_path)
+        master.write.mode("overwrite").parquet(master_path(self.current_path, epoch_id))
+        (spark.createDataFrame([(epoch_id,)], "epoch long").coalesce(1)
+         .write.mode("append").parquet(f"{self.current_path}/complete"))
 
 
 def start_master_upsert(spark: SparkSession, landing_a: str, landing_b: str, staged_path: str,
@@ -159,7 +169,20 @@ def current_master(spark: SparkSession, weekly_path: str) -> DataFrame:
 
 def read_current_master(spark: SparkSession, current_path: str) -> DataFrame:
     """The master kept current by the upsert stream (one row per customer)."""
-    return spark.read.parquet(current_path).select(*BATCH_COLUMNS, WEEK)
+    newest = max(complete_masters(spark, current_path))
+    return spark.read.parquet(master_path(current_path, newest)).select(*BATCH_COLUMNS, WEEK)
+
+
+def master_path(current_path: str, epoch_id: int) -> str:
+    return f"{current_path}/master-{epoch_id}"
+
+
+def complete_masters(spark: SparkSession, current_path: str) -> list[int]:
+    """Micro-batches whose master is fully written."""
+    try:
+        return [r["epoch"] for r in spark.read.parquet(f"{current_path}/complete").distinct().collect()]
+    except AnalysisException:
+        return []
 
 
 # -- weekly counts ----------------------------------------------------------------
@@ -188,13 +211,15 @@ def start_weekly_counts(spark: SparkSession, landing_a: str, landing_b: str, upd
     later than ``lateness`` behind the newest event time are dropped by the
     watermark. Each micro-batch's updates land in their own epoch partition.
     """
-    a = feed_stream(spark, landing_a, feeds.FEED_A_SCHEMA, max_files_per_trigger).select(
-        F.lit(P.FEED_A).alias("source"), "CustomerID", "updated_at")
-    b = feed_stream(spark, landing_b, feeds.FEED_B_SCHEMA, max_files_per_trigger).select(
-        F.lit(P.FEED_B).alias("source"), "CustomerID", "updated_at")
-    # A row without an event time belongs to no window.
-    events = (a.unionByName(b).where(F.col("updated_at").isNotNull())
-              .withWatermark("updated_at", lateness))
+    def events_of(source: str, landing: str, schema) -> DataFrame:
+        # A row without an event time belongs to no window. Each feed has its own
+        # watermark: the slower feed decides what is too late.
+        return (feed_stream(spark, landing, schema, max_files_per_trigger)
+                .select(F.lit(source).alias("source"), "CustomerID", "updated_at")
+                .where(F.col("updated_at").isNotNull()).withWatermark("updated_at", lateness))
+
+    events = events_of(P.FEED_A, landing_a, feeds.FEED_A_SCHEMA).unionByName(
+        events_of(P.FEED_B, landing_b, feeds.FEED_B_SCHEMA))
     counts = events.groupBy(
         "source", F.window("updated_at", "7 days", "7 days", MONDAY_OFFSET).alias("w"),
         "CustomerID").agg(F.count(F.lit(1)).alias("n"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ebbtide import presets as P
 from ebbtide.operators import evaluate as ev
 from ebbtide.operators import models as M
 from ebbtide.plans import training, weekly
@@ -90,3 +91,31 @@ def test_weekly_job_publishes_one_scored_row_per_customer(spark, small_dir):
     keys = [r["CustomerID"] for r in out]
     assert len(keys) == len(set(keys))
     assert all((r["Churn"] == "Yes") == (r["Churn_Probability"] > 0.5) for r in out)
+
+
+def test_forest_does_not_depend_on_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(M, "FOREST_ROWS_PER_PARTITION", 100)
+    rows = spark.range(600).selectExpr(
+        "id", "cast(hash(id) % 100 as double) as x", "cast(hash(id, 1) % 100 as double) as y",
+        f"cast(hash(id) % 100 > hash(id, 2) % 60 as double) as {M.LABEL_COL}")
+    trees = []
+    for partitions in ("2", "4"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        trees.append(M.fit_random_forest(rows, ["x", "y"], "id", n_trees=5).toDebugString.split("\n", 1)[1])
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert trees[0] == trees[1]
+
+
+def test_a_model_stopped_in_mid_save_is_trained_again(spark, small_dir, monkeypatch):
+    store = TableStore(spark, fresh_work_dir(spark, "test-stop"))
+
+    def stopped(model, path):
+        spark.createDataFrame([("partly written",)], "t string").write.text(f"{path}/metadata")
+        raise RuntimeError("stopped while the model was saved")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(M, "save_model", stopped)
+        with pytest.raises(RuntimeError):
+            training.ensure_model(spark, small_dir, store)
+    M.load_model(training.ensure_model(spark, small_dir, store))
+    assert training.model_is_complete(store) and store.count(P.T_MODEL_METRICS) > 0

@@ -344,3 +344,23 @@ def test_publish_with_a_hot_prediction_key_equals_a_left_join(spark):
         for p, c in matches or [(None, None)]:
             want[(k, p, c)] += 1
     assert got == want
+
+
+def test_number_text_with_a_final_newline_is_no_number(spark):
+    df = spark.createDataFrame([("45\n",), ("45",), ("4.5\n",)], "t string")
+    got = [tuple(r) for r in df.select(whole_number_from_text("t"), decimal_from_text("t")).collect()]
+    assert got == [(None, None), (45, 45.0), (None, None)]
+
+
+def test_levels_with_equal_feature_names_keep_a_row_each(spark):
+    df = spark.createDataFrame([(1, "b c"), (2, "b_c"), (3, None)], "id int, g string")
+    got = fe.encode_long(df, ["id"], fe.fit_levels(df, ["g"])).collect()
+    assert sorted((r["id"], r["feature"], r["value"]) for r in got) == [
+        (1, "g_b_c", 0), (1, "g_b_c", 1), (2, "g_b_c", 0), (2, "g_b_c", 1), (3, "g_b_c", 0), (3, "g_b_c", 0)]
+
+
+def test_many_levels_are_encoded(spark):
+    df = spark.range(1500).selectExpr("id", "concat('level ', id) as g")
+    levels = fe.fit_levels(df, ["g"])
+    got = fe.encode_long(df, ["id"], levels)
+    assert got.count() == 1500 * 1500 and got.where("value = 1").count() == 1500

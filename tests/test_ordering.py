@@ -79,3 +79,12 @@ def test_count_below_is_a_binary_search(spark):
     df = spark.createDataFrame(rows, "b array<double>, k double")
     got = [r[0] for r in df.select(count_below(F.col("b"), F.col("k"), 127)).collect()]
     assert got == [bisect.bisect_left(b, k) for b, k in rows]
+
+
+def test_null_groups_have_equal_totals_split_and_whole(spark):
+    df = spark.createDataFrame([(g, i, 1) for g in ("a", None) for i in range(40)],
+                               "g string, v int, w int")
+    whole = running_totals(df, ["g"], "v", ["w"])
+    split = running_totals(df, ["g"], "v", ["w"], ranges=4, rows_per_range=5)
+    assert sorted(map(str, whole.collect())) == sorted(map(str, split.collect()))
+    assert split.where("g is null and cum_w is null").count() == 0

@@ -100,3 +100,12 @@ def test_checkpoint_folder_is_created_only_when_none_is_configured():
                          timeout=300)
     assert out.returncode == 0, out.stderr[-2000:]
     assert out.stdout.strip().endswith("3")
+
+
+def test_every_write_is_logged_with_its_own_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(5).selectExpr("id", "id % 2 as k")
+    assert store.append(rows, "layer.t") == 5 and store.append(rows.limit(3), "layer.t") == 3
+    assert store.overwrite_partitions(rows.where("k = 1"), "layer.p", ["k"]) == 2
+    log = store.write_log().orderBy("table_name", "version").select("table_name", "version", "n_rows")
+    assert [tuple(r) for r in log.collect()] == [("layer.p", 0, 2), ("layer.t", 0, 5), ("layer.t", 1, 3)]

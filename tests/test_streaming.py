@@ -87,3 +87,48 @@ def test_streamed_scores_equal_batch_scores(spark, small_dir, landed):
     cols = streamed.columns
     oracle.assert_same_rows(oracle.rows_of_spark(streamed, cols), oracle.rows_of_spark(batch, cols),
                             digits=12)
+
+
+def test_master_survives_a_stop_during_its_write(spark, small_dir, landed, monkeypatch):
+    work, land = landed
+    land(0)
+    land(1)
+    replace, calls = jobs.WeeklyMasterUpsert._replace_master, []
+
+    def stopped(self, session, merged, epoch_id):
+        calls.append(epoch_id)
+        if len(calls) == 2:
+            merged.limit(1).write.parquet(jobs.master_path(self.current_path, epoch_id))
+            raise RuntimeError("stopped while the master was written")
+        replace(self, session, merged, epoch_id)
+
+    def run():
+        jobs.run_until_caught_up(jobs.start_master_upsert(
+            spark, f"{work}/landing/a", f"{work}/landing/b", f"{work}/staged-2", f"{work}/weekly-2",
+            f"{work}/chk-master-2", 1, current_path=f"{work}/current-2"))
+
+    monkeypatch.setattr(jobs.WeeklyMasterUpsert, "_replace_master", stopped)
+    with pytest.raises(Exception, match="stopped while"):
+        run()
+    run()
+    got = jobs.read_current_master(spark, f"{work}/current-2")
+    oracle.assert_same_rows(
+        oracle.rows_of_spark(got, got.columns),
+        oracle.rows_of_sql(oracle.duck(small_dir), history.UPSERT_CUSTOMER_MASTER_SQL, got.columns))
+
+
+def test_weekly_counts_lose_no_row_of_many_files(spark, small_dir):
+    work = fresh_work_dir(spark, "test-counts")
+    sources = {"a": (feeds.read_feed_a(spark, small_dir), "extracted_at"),
+               "b": (feeds.read_feed_b(spark, small_dir), "loaded_at")}
+    cut = F.lit("2026-04-01").cast("timestamp")
+
+    def land(part: int) -> None:
+        for name, (rows, arrival) in sources.items():
+            landing = rows.where(F.col(arrival) < cut if part == 0 else F.col(arrival) >= cut)
+            landing.repartition(12).write.mode("append").parquet(f"{work}/{name}")
+
+    jobs.run_in_two_parts(land, lambda: jobs.start_weekly_counts(
+        spark, f"{work}/a", f"{work}/b", f"{work}/updates", f"{work}/checkpoint"))
+    counted = jobs.weekly_counts(spark, f"{work}/updates").agg(F.sum("n_rows")).first()[0]
+    assert counted == sum(rows.where("updated_at is not null").count() for rows, _ in sources.values())
