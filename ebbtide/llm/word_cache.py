@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 #: Words a worker remembers. Frequent words come early and stay.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 
 
 class WordCache(dict):
