@@ -48,6 +48,7 @@ JOBS_WITH_SQL = [
     ("write_reports", "weekly_write_audit"),
     ("history", "upsert_customer_master"), ("history", "customer_master_history"),
     ("weekly", "table_row_count_report"),
+    ("monitoring", "score_shift_by_week"), ("monitoring", "customer_key_variants"),
 ]
 
 # Jobs whose per-key picks meet ties in the odd tables.
