@@ -19,7 +19,7 @@ from ebbtide.operators.ordering import join_small, running_totals, values_at_ran
 from ebbtide.session import cut_lineage
 
 
-def _ratio(num: Column, den: Column) -> Column:
+def ratio(num: Column, den: Column) -> Column:
     """num / den, or 0 when den is 0."""
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den)
 
@@ -46,8 +46,9 @@ def confusion_counts(df: DataFrame, groups: Sequence[str], label: str, score: st
         *groups, "actual", "predicted", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
-def _counts(df: DataFrame, groups: Sequence[str], label: str, score: str,
-            threshold: float, positive: str) -> DataFrame:
+def outcome_counts(df: DataFrame, groups: Sequence[str], label: str, score: str,
+                   threshold: float = 0.5, positive: str = "Yes") -> DataFrame:
+    """Rows, and true and false positives and negatives, of each group."""
     pos = F.col(label) == positive
     pred = F.col(score) > threshold
     return df.groupBy(*groups).agg(
@@ -61,12 +62,12 @@ def _counts(df: DataFrame, groups: Sequence[str], label: str, score: str,
 def classification_metrics(df: DataFrame, groups: Sequence[str], label: str, score: str,
                            threshold: float = 0.5, positive: str = "Yes") -> DataFrame:
     """Accuracy, and precision, recall and F1 of the positive class (0 on a zero denominator)."""
-    c = _counts(df, groups, label, score, threshold, positive)
-    precision = _ratio(F.col("tp"), F.col("tp") + F.col("fp"))
-    recall = _ratio(F.col("tp"), F.col("tp") + F.col("fn"))
-    out = c.select(*groups, _ratio(F.col("tp") + F.col("tn"), F.col("n")).alias("accuracy"),
+    c = outcome_counts(df, groups, label, score, threshold, positive)
+    precision = ratio(F.col("tp"), F.col("tp") + F.col("fp"))
+    recall = ratio(F.col("tp"), F.col("tp") + F.col("fn"))
+    out = c.select(*groups, ratio(F.col("tp") + F.col("tn"), F.col("n")).alias("accuracy"),
                    precision.alias("precision"), recall.alias("recall"))
-    return out.withColumn("f1", _ratio(2 * F.col("precision") * F.col("recall"),
+    return out.withColumn("f1", ratio(2 * F.col("precision") * F.col("recall"),
                                        F.col("precision") + F.col("recall")))
 
 

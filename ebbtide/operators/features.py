@@ -131,30 +131,27 @@ def fit_levels(df: DataFrame, cols: Sequence[str]) -> dict:
     return levels
 
 
-def feature_name(column: str, level: str, spaces_to_underscores: bool = True) -> str:
-    """``<column>_<level>``; by default spaces become ``_`` so it is a column name."""
-    name = f"{column}_{level}"
-    return name.replace(" ", "_") if spaces_to_underscores else name
+def feature_name(column: str, level: str) -> str:
+    """``<column>_<level>`` with spaces as ``_``, fit for a column name."""
+    return f"{column}_{level}".replace(" ", "_")
 
 
-def indicator_columns(levels: Mapping[str, Sequence[str]],
-                      spaces_to_underscores: bool = True) -> dict[str, Column]:
+def indicator_columns(levels: Mapping[str, Sequence[str]]) -> dict[str, Column]:
     """One 0/1 column per (column, level); NULL and unseen values give 0."""
-    return {feature_name(c, v, spaces_to_underscores): F.col(c).eqNullSafe(F.lit(v)).cast("int")
+    return {feature_name(c, v): F.col(c).eqNullSafe(F.lit(v)).cast("int")
             for c, vals in levels.items() for v in vals}
 
 
-def encode_long(df: DataFrame, keys: Sequence[str], levels: Mapping[str, Sequence[str]],
-                spaces_to_underscores: bool = True) -> DataFrame:
+def encode_long(df: DataFrame, keys: Sequence[str], levels: Mapping[str, Sequence[str]]) -> DataFrame:
     """``(keys, feature, value)``: one row per input row and level.
 
-    Levels whose feature names are equal keep a row each.
+    A feature is named ``<column>_<level>`` with the level's text as it is, so
+    different levels never share a name.
     """
     def pairs(column: str, vals: Sequence[str]) -> Column:
-        known = F.array(*[F.struct(F.lit(feature_name(column, v, spaces_to_underscores)).alias("feature"),
-                                   F.lit(v).alias("level")) for v in vals])
-        return F.transform(known, lambda k: F.struct(
-            k["feature"].alias("feature"), F.col(column).eqNullSafe(k["level"]).cast("int").alias("value")))
+        return F.transform(F.array(*map(F.lit, vals)), lambda level: F.struct(
+            F.concat(F.lit(f"{column}_"), level).alias("feature"),
+            F.col(column).eqNullSafe(level).cast("int").alias("value")))
 
     none = F.array().cast("array<struct<feature: string, value: int>>")
     return df.select(*keys, F.inline(F.concat(none, *[pairs(c, v) for c, v in levels.items() if v])))

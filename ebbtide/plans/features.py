@@ -175,7 +175,7 @@ WITH lv AS (
 t AS (SELECT source_line, 'Gender' AS "column", Gender AS v FROM churn_training_rows
       UNION ALL SELECT source_line, 'ContractType', ContractType FROM churn_training_rows
       UNION ALL SELECT source_line, 'PaymentMethod', PaymentMethod FROM churn_training_rows)
-SELECT t.source_line, replace(lv."column" || '_' || lv.value, ' ', '_') AS feature,
+SELECT t.source_line, lv."column" || '_' || lv.value AS feature,
        CASE WHEN t.v = lv.value THEN 1 ELSE 0 END AS value
 FROM t JOIN lv ON t."column" = lv."column" WHERE lv.k > 1
 """
@@ -185,13 +185,12 @@ def fitted_one_hot_encode(spark: SparkSession, data_dir: str,
                           store: TableStore | None = None) -> DataFrame:
     """All-level one-hot vocabulary fitted on training rows, applied to the batch.
 
-    Unseen levels and NULL give zeros in every column of that category. A
-    feature is named ``<column>_<level>`` with the level's text as it is.
+    Unseen levels and NULL give zeros in every column of that category.
     """
     store = store or TableStore(spark, fresh_work_dir(spark, "one-hot"))
     levels = fe.fit_levels(clean_categories(read_training(spark, data_dir)), P.CATEGORY_COLUMNS)
     batch = clean_categories(merge_customer_batch(spark, data_dir, store))
-    return fe.encode_long(batch, [P.KEY], levels, spaces_to_underscores=False)
+    return fe.encode_long(batch, [P.KEY], levels)
 
 
 FITTED_ONE_HOT_ENCODE_SQL = f"""

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from ebbtide import presets as P
 from ebbtide.operators import evaluate as ev
+from ebbtide.operators import features as fe
+from ebbtide.operators.dedupe import dedupe_keep_first
+from ebbtide.plans.features import clean_categories
 from ebbtide.session import fresh_work_dir
-from ebbtide.sources.feeds import load_table
+from ebbtide.sources.feeds import load_table, read_training
 from ebbtide.sources.tables import TableStore
 
 GROUPS = ["run_id", "model_name"]
@@ -225,3 +228,52 @@ SELECT model_name, metric, run_id, value,
        value - lag(value) OVER (PARTITION BY model_name, metric ORDER BY run_id) AS change
 FROM m
 """
+
+
+SEGMENTS = [*P.CATEGORY_COLUMNS, "SeniorCitizenFlag"]
+
+
+def metrics_by_segment(scores: DataFrame, customers: DataFrame) -> DataFrame:
+    """Recall, precision and false alarms of each run and model within customer segments.
+
+    ``customers`` has one row per key. Scores are counted per customer before
+    they meet the records, so that a key with many scores is one row there.
+    """
+    outcomes = ["n", "tp", "fp", "fn", "tn"]
+    counted = ev.outcome_counts(scores, [*GROUPS, P.KEY], "actual", "score")
+    records = fe.add_flags(clean_categories(customers), P.FLAG_RULES).select(
+        P.KEY, *[F.col(c).cast("string") for c in SEGMENTS])
+    joined = counted.join(records, P.KEY, "left")
+    sums = (joined.unpivot([*GROUPS, *outcomes], SEGMENTS, "segment", "value")
+            .groupBy(*GROUPS, "segment", "value").agg(*[F.sum(c).alias(c) for c in outcomes]))
+    yes, no, alarms = (F.col(a) + F.col(b) for a, b in (("tp", "fn"), ("fp", "tn"), ("tp", "fp")))
+    return sums.select(
+        *GROUPS, "segment", "value", "n", yes.alias("n_churned"),
+        ev.ratio(F.col("tp"), yes).alias("recall"), ev.ratio(F.col("tp"), alarms).alias("precision"),
+        ev.ratio(F.col("fp"), no).alias("false_positive_rate"))
+
+
+def model_metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out metrics of each candidate model by gender, contract, payment and age group."""
+    customers = dedupe_keep_first(read_training(spark, data_dir), P.KEY, "source_line")
+    return metrics_by_segment(read_scores(spark, data_dir), customers)
+
+
+MODEL_METRICS_BY_SEGMENT_SQL = """
+WITH f AS (SELECT * FROM churn_training_rows
+           QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY source_line) = 1),
+r AS (SELECT CustomerID, CASE trim(lower(Gender), ' ') WHEN 'm' THEN 'male' WHEN 'f' THEN 'female'
+                              ELSE trim(lower(Gender), ' ') END AS Gender,
+             trim(lower(ContractType), ' ') AS ContractType, trim(lower(PaymentMethod), ' ') AS PaymentMethod,
+             CASE WHEN Age >= 60 THEN '1' ELSE '0' END AS Senior FROM f),
+j AS (SELECT h.*, r.* EXCLUDE (CustomerID) FROM holdout_scores h LEFT JOIN r USING (CustomerID)),
+l AS (SELECT run_id, model_name, actual = 'Yes' AS y, score > 0.5 AS p, 'Gender' AS segment, Gender AS value FROM j
+      UNION ALL SELECT run_id, model_name, actual = 'Yes', score > 0.5, 'ContractType', ContractType FROM j
+      UNION ALL SELECT run_id, model_name, actual = 'Yes', score > 0.5, 'PaymentMethod', PaymentMethod FROM j
+      UNION ALL SELECT run_id, model_name, actual = 'Yes', score > 0.5, 'SeniorCitizenFlag', Senior FROM j)
+SELECT run_id, model_name, segment, value, count(*)::BIGINT AS n, (count(*) FILTER (WHERE y))::BIGINT AS n_churned,
+       coalesce((count(*) FILTER (WHERE y AND p)) / nullif(count(*) FILTER (WHERE y), 0), 0) AS recall,
+       coalesce((count(*) FILTER (WHERE y AND p)) / nullif(count(*) FILTER (WHERE p), 0), 0) AS precision,
+       coalesce((count(*) FILTER (WHERE p AND NOT y)) / nullif(count(*) FILTER (WHERE NOT y), 0), 0) AS false_positive_rate
+FROM l GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["feed_a_extract", "feed_b_query_rows", "churn_training_rows", "prediction_rows",
-          "holdout_scores", "table_writes", "customer", "orders"]
+          "holdout_scores", "published_scores", "table_writes", "customer", "orders"]
 
 
 def data_root() -> str:
@@ -47,12 +47,24 @@ def rows_of_sql(con, sql, columns):
     return rel.fetchall()
 
 
+def _sort_key(row):
+    """Exact values first, so that floats a rounding step apart don't change the order."""
+    exact = [(v is not None, str(v)) for v in row if not isinstance(v, float)]
+    return exact, [v for v in row if isinstance(v, float)]
+
+
+def _same(x, y, digits: int) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-12, abs_tol=1.01 * 10.0 ** -digits)
+    return x == y
+
+
 def assert_same_rows(actual, expected, digits: int = 6):
     a = Counter(tuple(_norm(v, digits) for v in r) for r in actual)
     e = Counter(tuple(_norm(v, digits) for v in r) for r in expected)
-    if a != e:
-        missing = list((e - a).items())[:5]
-        extra = list((a - e).items())[:5]
+    missing, extra = (sorted(x.elements(), key=_sort_key) for x in (e - a, a - e))
+    if len(missing) != len(extra) or not all(
+            _same(x, y, digits) for m, n in zip(missing, extra) for x, y in zip(m, n)):
         raise AssertionError(
             f"{sum(a.values())} rows vs {sum(e.values())} expected; "
-            f"missing {missing}; unexpected {extra}")
+            f"missing {missing[:5]}; unexpected {extra[:5]}")

@@ -352,11 +352,11 @@ def test_number_text_with_a_final_newline_is_no_number(spark):
     assert got == [(None, None), (45, 45.0), (None, None)]
 
 
-def test_levels_with_equal_feature_names_keep_a_row_each(spark):
+def test_levels_that_differ_only_in_spaces_are_features_of_their_own(spark):
     df = spark.createDataFrame([(1, "b c"), (2, "b_c"), (3, None)], "id int, g string")
     got = fe.encode_long(df, ["id"], fe.fit_levels(df, ["g"])).collect()
     assert sorted((r["id"], r["feature"], r["value"]) for r in got) == [
-        (1, "g_b_c", 0), (1, "g_b_c", 1), (2, "g_b_c", 0), (2, "g_b_c", 1), (3, "g_b_c", 0), (3, "g_b_c", 0)]
+        (1, "g_b c", 1), (1, "g_b_c", 0), (2, "g_b c", 0), (2, "g_b_c", 1), (3, "g_b c", 0), (3, "g_b_c", 0)]
 
 
 def test_many_levels_are_encoded(spark):

@@ -49,11 +49,16 @@ JOBS_WITH_SQL = [
     ("history", "upsert_customer_master"), ("history", "customer_master_history"),
     ("weekly", "table_row_count_report"),
     ("monitoring", "score_shift_by_week"), ("monitoring", "customer_key_variants"),
+    ("monitoring", "newly_at_risk_customers"), ("monitoring", "feature_drift_report"),
+    ("monitoring", "batch_distribution_report"), ("monitoring", "weekly_batch_changes"),
+    ("model_reports", "model_metrics_by_segment"),
 ]
 
 # Jobs whose per-key picks meet ties in the odd tables.
 TIE_SENSITIVE = {"merge_customer_batch", "feed_disagreements", "upsert_customer_master",
-                 "customer_master_history", "publish_predictions", "prepare_feature_table"}
+                 "customer_master_history", "publish_predictions", "prepare_feature_table",
+                 "newly_at_risk_customers", "feature_drift_report", "batch_distribution_report",
+                 "weekly_batch_changes", "model_metrics_by_segment", "dummy_encode"}
 
 
 def _check(spark, data_dir, module, name):
