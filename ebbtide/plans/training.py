@@ -45,18 +45,28 @@ def split_rows(rows: DataFrame) -> DataFrame:
                                P.NEGATIVE)
 
 
-def train_logistic(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Weights of the L2 logistic regression (unpenalised intercept) on all training rows."""
-    store = store or TableStore(spark, fresh_work_dir(spark, "train-logistic"))
+def fit_logistic_on_all_rows(spark: SparkSession, data_dir: str):
+    """L2 logistic regression (unpenalised intercept) on all training rows.
+
+    Returns the fitted preparation, the classifier and each feature's mean over
+    the training rows.
+    """
     rows = training_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     prep = M.fit_preparation(rows)
     prepared = prep.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
     lr = M.fit_logistic(prepared, prep.features())
-    M.save_model(M.scoring_pipeline(prep, lr), store.path(LOGISTIC_PATH))
-    out = M.weights_table(spark, prep.features(), lr.coefficients.toArray(), lr.intercept)
+    means = prepared.agg(*[F.avg(c).alias(c) for c in prep.features()]).first().asDict()
     prepared.unpersist()
     rows.unpersist()
-    return out
+    return prep, lr, means
+
+
+def train_logistic(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Weights of the L2 logistic regression on all training rows; saves the model."""
+    store = store or TableStore(spark, fresh_work_dir(spark, "train-logistic"))
+    prep, lr, _ = fit_logistic_on_all_rows(spark, data_dir)
+    M.save_model(M.scoring_pipeline(prep, lr), store.path(LOGISTIC_PATH))
+    return M.weights_table(spark, prep.features(), lr.coefficients.toArray(), lr.intercept)
 
 
 def train_logistic_penalized_intercept(spark: SparkSession, data_dir: str,

@@ -107,8 +107,12 @@ class TableStore:
                            [column], only={column: value})
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> int:
-        """Replace the partitions present in ``df`` and leave the others; returns its rows."""
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)  # counted and written from one computation
+        """Replace the partitions present in ``df`` and leave the others; returns its rows.
+
+        Rows are first gathered by partition in tasks of even size, so that a
+        partition gets few files and a large one is still written by many tasks.
+        """
+        df = df.hint("rebalance", *map(F.col, partition_by)).persist(StorageLevel.MEMORY_AND_DISK)  # counted and written from one computation
         try:
             n = df.count()
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
