@@ -79,6 +79,13 @@ def published_output(spark: SparkSession, data_dir: str, store: TableStore) -> D
     return publish(store, batch, preds)
 
 
+def stored_output(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
+    """The published output as the store holds it; published first if it holds none."""
+    if store.exists(P.T_OUTPUT):
+        return store.read(P.T_OUTPUT).select(*OUTPUT_COLUMNS)
+    return published_output(spark, data_dir, store)
+
+
 PUBLISH_PREDICTIONS_SQL = f"""
 SELECT b.*, p.Churn_Prediction AS Churn, p.Churn_Confidence AS Churn_Probability
 FROM ({MERGE_CUSTOMER_BATCH_SQL}) b LEFT JOIN prediction_rows p USING (CustomerID)
@@ -150,7 +157,7 @@ def retention_target_list(spark: SparkSession, data_dir: str, k: int = 100,
                           store: TableStore | None = None) -> DataFrame:
     """Top customers by churn probability in the published output."""
     store = store or TableStore(spark, fresh_work_dir(spark, "retention"))
-    return top_customers(published_output(spark, data_dir, store), k)
+    return top_customers(stored_output(spark, data_dir, store), k)
 
 
 PREDICTION_SUMMARY_BY_CONTRACT_SQL = f"""
@@ -164,7 +171,7 @@ def prediction_summary_by_contract(spark: SparkSession, data_dir: str,
                                    store: TableStore | None = None) -> DataFrame:
     """Predicted churn share and mean probability by contract type."""
     store = store or TableStore(spark, fresh_work_dir(spark, "summary"))
-    out = published_output(spark, data_dir, store)
+    out = stored_output(spark, data_dir, store)
     return out.groupBy("ContractType").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count("Churn_Probability").cast("bigint").alias("n_scored"),
@@ -182,7 +189,7 @@ def preview_published_rows(spark: SparkSession, data_dir: str, n: int = 10,
                            store: TableStore | None = None) -> DataFrame:
     """The first n published rows by key, then probability (NULL last)."""
     store = store or TableStore(spark, fresh_work_dir(spark, "preview"))
-    out = published_output(spark, data_dir, store)
+    out = stored_output(spark, data_dir, store)
     return out.orderBy(F.col(P.KEY), F.col("Churn_Probability").desc_nulls_last()).limit(n)
 
 
@@ -196,7 +203,7 @@ def export_predictions_csv(spark: SparkSession, data_dir: str,
                            store: TableStore | None = None) -> DataFrame:
     """The published output as a CSV folder with a header, read back as text."""
     store = store or TableStore(spark, fresh_work_dir(spark, "export-csv"))
-    out = published_output(spark, data_dir, store)
+    out = stored_output(spark, data_dir, store)
     return export_csv(out, store.path("exports.prediction_output_csv"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -61,12 +61,13 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/ebbtide/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and read it from there.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder as Parquet and read it from there.
 
-    Later jobs over the result start from the checkpoint files instead of
-    recomputing the plan (a shuffle, for example) each time, and a lost
-    executor recomputes nothing before it.
+    Later jobs over the result start from the files instead of recomputing the
+    plan (a shuffle, for example) each time, read only the columns they need,
+    and a lost executor recomputes nothing before them.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_work_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from ebbtide.plans import publish
 from ebbtide.session import fresh_work_dir
 from ebbtide.sources import files
 from ebbtide.sources import tables as TB
@@ -109,3 +110,12 @@ def test_every_write_is_logged_with_its_own_rows(spark, tmp_path):
     assert store.overwrite_partitions(rows.where("k = 1"), "layer.p", ["k"]) == 2
     log = store.write_log().orderBy("table_name", "version").select("table_name", "version", "n_rows")
     assert [tuple(r) for r in log.collect()] == [("layer.p", 0, 2), ("layer.t", 0, 5), ("layer.t", 1, 3)]
+
+
+def test_reports_read_the_stored_output_without_publishing_again(spark, small_dir):
+    store = TableStore(spark, fresh_work_dir(spark, "test-stored"))
+    published = publish.publish_predictions(spark, small_dir, store).count()
+    writes = store.write_log().count()
+    assert publish.preview_published_rows(spark, small_dir, store=store).count() == 10
+    assert publish.export_predictions_csv(spark, small_dir, store).count() == published
+    assert store.write_log().count() == writes
