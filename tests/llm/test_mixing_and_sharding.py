@@ -80,6 +80,15 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert cut <= 10
 
 
+def test_full_shards_exchange_documents(spark):
+    """Every row has one copy, so linked rows leave no place free."""
+    rows = spark.range(40_000).withColumn("group", F.concat(F.lit("pair"), F.floor(F.col("id") / 2)))
+    found = sharding.balanced_shards(rows, ["id"])
+    assert {r["count"] for r in found.groupBy("shard").count().collect()} == {5000}
+    cut = found.groupBy("group").agg(F.count_distinct("shard").alias("n")).where("n > 1").count()
+    assert cut <= 40
+
+
 @pytest.mark.parametrize("n", [0, 1, 5])
 def test_few_rows(spark, n):
     rows = spark.range(n).withColumn("group", F.lit("same"))
