@@ -1,16 +1,18 @@
 """A hashed maximum-entropy language model that scores whole texts.
 
 The probability of a word is factored over word classes:
-p(word | history) = p(class | history) * p(word | class). The class follows a
-softmax over weights of hashed history features: the word before, the two words
-before, and the word before last alone (a skip feature). Inside its class a
-word has its share of the class's occurrences. Classes group words that follow
-the same frequent words.
+p(word | history) = p(class | history) * p(word | class, history). The class
+follows a softmax over weights of hashed history features: the word before, the
+two words before, and the word before last alone (a skip feature). Inside its
+class a word follows a hierarchical softmax over the same features: the words
+are leaves of a binary tree, and each inner node chooses a side. Without history
+that gives a word its share of the class's occurrences. Classes group words that
+follow the same frequent words.
 
 The corpus is read once for word counts and once to write the texts as word
 numbers. Then every task runs gradient steps over its own share of the training
-texts, and the weights of all tasks are averaged, each feature by how often a
-task saw it. Frequent words (``FREQUENT_WORDS`` at most) are known to every
+texts, and the weights of all tasks are averaged, each by how much the task
+saw of it. Frequent words (``FREQUENT_WORDS`` at most) are known to every
 task. All other words share one class, and their exact counts reach the texts
 by a join, so the vocabulary has no upper bound. Words never seen in training
 are one event of that class, whose probability comes from absolute discounting.
@@ -25,8 +27,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
+from heapq import heapify, heappop, heapreplace
 from itertools import repeat
 from uuid import uuid4
 
@@ -45,6 +48,10 @@ LONGEST_FREQUENT_WORD = 64
 CLASSED_WORDS, LANDMARKS = 65_536, 32
 WORD_CLASSES = 16
 FEATURE_BUCKETS = 8_192
+#: Weights of choices inside classes for each frequent word, rounded up to a power of two in all.
+CHOICE_WEIGHTS = 8
+#: A step changes all these weights, so it waits for one token per so many of them.
+CHOICES_PER_TOKEN = 32
 TOKENS_PER_STEP = 16_384
 LEARNING_RATE = 0.3
 #: Distinct words a task counts before it passes them on.
@@ -168,14 +175,17 @@ def streams(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[np.ndarr
         yield np.concatenate(parts).astype(np.int64)
 
 
-def features(stream: np.ndarray) -> np.ndarray:
-    """Row of the weight table for each token's three history features."""
+def histories(stream: np.ndarray) -> np.ndarray:
+    """Each token's three history features: word before, last two words, word before last."""
     before = np.concatenate([[END], stream[:-1]])
     second = np.concatenate([[END, END], stream[:-2]])[:len(stream)]
     second[before == END] = END  # the text before is no history
-    pair = (before * 0x9E3779B1 + second * 0x85EBCA77) >> 15
-    return np.stack([before % FEATURE_BUCKETS, FEATURE_BUCKETS + pair % FEATURE_BUCKETS,
-                     2 * FEATURE_BUCKETS + second % FEATURE_BUCKETS])
+    return np.stack([before, (before * 0x9E3779B1 + second * 0x85EBCA77) >> 15, second])
+
+
+def features(history: np.ndarray) -> np.ndarray:
+    """Row of the class weights for each history feature."""
+    return history % FEATURE_BUCKETS + np.arange(3)[:, None] * FEATURE_BUCKETS
 
 
 def summed(parts: DataFrame) -> dict[int, np.ndarray]:
@@ -254,14 +264,44 @@ def clustered(seen: np.ndarray) -> np.ndarray:
     return nearest
 
 
+@dataclass
+class WordTrees:
+    """A binary tree over the words of each class; leaves are word numbers."""
+
+    parents: np.ndarray  # of leaves and inner nodes; -1 at the top
+    right: np.ndarray  # whether a leaf or node is on the right of its parent
+    odds: np.ndarray  # natural log of right to left occurrences below a node
+
+
+def word_trees(classes: np.ndarray, counts: np.ndarray) -> WordTrees:
+    """Huffman trees, so frequent words take few choices."""
+    parents, right, odds = [-1] * (2 * len(classes)), [False] * (2 * len(classes)), [0.0] * (2 * len(classes))
+    node = len(classes)
+    for own in range(FIRST_CLASS + WORD_CLASSES):
+        members = np.flatnonzero(classes == own)
+        heap = list(zip(counts[members].tolist(), members.tolist()))
+        heapify(heap)
+        while len(heap) > 1:
+            n_left, left = heappop(heap)
+            n_right, other = heap[0]
+            parents[left] = parents[other] = node
+            right[other] = True
+            odds[node] = n_right / n_left
+            heapreplace(heap, (n_left + n_right, node))
+            node += 1
+    return WordTrees(np.array(parents[:node], np.int32), np.array(right[:node]),
+                     np.log(np.maximum(odds[:node], 1)).astype(np.float32))
+
+
 @dataclass
 class LanguageModel:
-    """Class weights by feature, and what is fixed per word number."""
+    """Class weights by feature, weights of choices inside classes, and what is fixed per word."""
 
     classes: np.ndarray
-    in_class: np.ndarray  # natural log of a word's share of its class
+    trees: WordTrees
     bias: np.ndarray
     weights: np.ndarray
+    choices: np.ndarray
 
     def class_logs(self, rows: np.ndarray) -> np.ndarray:
         """Natural log of each class's probability for features ``rows`` (3 x tokens)."""
@@ -273,32 +313,64 @@ class LanguageModel:
         logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
         return logits
 
+    def word_choices(self, stream: np.ndarray, history: np.ndarray) -> Iterator[tuple]:
+        """From each word up to the top of its class: (tokens, right, slots, chance of the side not taken).
+
+        ``slots`` are the places in ``choices`` that the three features share at a node.
+        """
+        tokens, at = np.arange(len(stream)), stream
+        keys = (history * 3 + np.arange(3)[:, None]) * 0x2545F4914F6CDD1D
+        while True:
+            above = self.trees.parents.take(at)
+            inner = np.flatnonzero(above >= 0)
+            if not len(inner):
+                return
+            right = self.trees.right.take(at.take(inner))
+            tokens, at = tokens.take(inner), above.take(inner)
+            keys = keys.take(inner, axis=1)
+            mixed = keys ^ (at * np.int64(0x1E3779B97F4A7C15))
+            slots = ((mixed ^ (mixed >> 29)) >> 8) & (len(self.choices) - 1)
+            lead = self.choices.take(slots).sum(axis=0) + self.trees.odds.take(at)
+            yield tokens, right, slots, np.exp(np.clip(np.where(right, -lead, lead), -80, 80))
+
     def token_logs(self, stream: np.ndarray) -> np.ndarray:
         """Natural log probability per token, without a non-frequent word's share."""
-        logs = self.class_logs(features(stream))
-        return logs[np.arange(len(stream)), self.classes[stream]] + self.in_class[stream]
+        history = histories(stream)
+        logs = self.class_logs(features(history))[np.arange(len(stream)), self.classes[stream]]
+        for tokens, _, _, against in self.word_choices(stream, history):
+            logs[tokens] -= np.log1p(against)
+        return logs
 
 
 def untrained_model(known: Vocabulary, classes: np.ndarray) -> LanguageModel:
     """A model that knows word and class frequencies, but no history yet."""
     counts = known.counts.astype(float)
-    counts[OTHER] = known.other_tokens
+    counts[OTHER] = known.other_tokens + 1  # one for words never seen
     per_class = np.bincount(classes, counts, FIRST_CLASS + WORD_CLASSES)
-    own = counts.copy()
-    own[classes == OTHER_CLASS] -= known.discount  # frequent words outside the classes
-    share = own / (per_class + (np.arange(len(per_class)) == OTHER_CLASS))[classes].clip(1)
-    share[END] = share[OTHER] = 1
     bias = np.log((per_class + 1) / (per_class + 1).sum())
-    return LanguageModel(classes, np.log(share).astype(np.float32), bias.astype(np.float32),
-                         np.zeros((3 * FEATURE_BUCKETS, len(bias)), np.float32))
+    return LanguageModel(classes, word_trees(classes, counts), bias.astype(np.float32),
+                         np.zeros((3 * FEATURE_BUCKETS, len(bias)), np.float32),
+                         np.zeros(1 << max(12, (CHOICE_WEIGHTS * len(classes) - 1).bit_length()), np.float32))
 
 
-def train_on(model: LanguageModel, parts: Iterator[np.ndarray]) -> np.ndarray:
-    """Run gradient steps over token streams; return how often each feature was seen."""
+def train_on(model: LanguageModel, parts: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Run gradient steps over token streams.
+
+    Returns how often each feature was seen, and the summed squares of the slopes of ``choices``.
+    """
     seen = np.zeros(len(model.weights))
     squares = np.full_like(model.weights, 1e-4)
+    choice_slope, choice_squares = np.zeros_like(model.choices), np.zeros_like(model.choices)
+    waiting = 0  # tokens whose slopes of choices are not used yet
+
+    def step_choices() -> None:
+        np.add(choice_squares, choice_slope * choice_slope, out=choice_squares)
+        model.choices -= LEARNING_RATE * choice_slope / np.sqrt(choice_squares + 1)
+        choice_slope[:] = 0
+
     for stream in parts:
-        rows, classes = features(stream), model.classes[stream]
+        history, classes = histories(stream), model.classes[stream]
+        rows = features(history)
         for at in range(0, len(stream), TOKENS_PER_STEP):
             some, own = rows[:, at:at + TOKENS_PER_STEP], classes[at:at + TOKENS_PER_STEP]
             error = np.exp(model.class_logs(some))
@@ -314,22 +386,38 @@ def train_on(model: LanguageModel, parts: Iterator[np.ndarray]) -> np.ndarray:
             slope /= np.sqrt(TOKENS_PER_STEP)
             squares += slope * slope
             model.weights -= LEARNING_RATE * slope / np.sqrt(squares)
-    return seen
-
-
-def trained_weights(texts: DataFrame, model: Broadcast) -> np.ndarray:
-    """Average of the weights that each task reaches on its share of the texts."""
+            for _, right, slots, against in model.word_choices(
+                    stream[at:at + TOKENS_PER_STEP], history[:, at:at + TOKENS_PER_STEP]):
+                missed = against / (1 + against)
+                missed = np.where(right, -missed, missed)
+                for places in slots:
+                    np.add.at(choice_slope, places, missed)
+            waiting += len(own)
+            if waiting * CHOICES_PER_TOKEN >= len(choice_slope):
+                step_choices()
+                waiting = 0
+    step_choices()
+    return seen, choice_squares
+
+
+def trained_model(texts: DataFrame, start: LanguageModel) -> LanguageModel:
+    """``start`` with the average of the weights that each task reaches on its share of the texts."""
+    model = texts.sparkSession.sparkContext.broadcast(start)
+    (n_rows, n_classes), width = start.weights.shape, BLOCK_ROWS * 16
+    first = -(-n_rows // BLOCK_ROWS)  # number of the first block of choices
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = model.value
-        own = LanguageModel(start.classes, start.in_class, start.bias, start.weights.copy())
-        seen = train_on(own, streams(batches, 0))[:, None]
-        yield blocks(np.hstack([own.weights * seen, seen]), BLOCK_ROWS)
+        own = replace(model.value, weights=model.value.weights.copy(), choices=model.value.choices.copy())
+        seen, squares = train_on(own, streams(batches, 0))
+        yield blocks(np.hstack([own.weights * seen[:, None], seen[:, None]]), BLOCK_ROWS)
+        part = blocks(np.stack([own.choices * squares, squares], axis=1), width)
+        yield part.set_column(0, "block", pa.array(np.asarray(part.column(0)) + first, pa.int32()))
 
-    shape = model.value.weights.shape
-    sums = joined(summed(texts.select("ids").mapInArrow(trained, "block int, values binary")),
-                  (shape[0], shape[1] + 1), BLOCK_ROWS)
-    return sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+    sums = summed(texts.select("ids").mapInArrow(trained, "block int, values binary"))
+    by_class = joined({b: v for b, v in sums.items() if b < first}, (n_rows, n_classes + 1), BLOCK_ROWS)
+    choices = joined({b - first: v for b, v in sums.items() if b >= first}, (len(start.choices), 2), width)
+    return replace(start, weights=by_class[:, :-1] / np.maximum(by_class[:, -1:], 1),
+                   choices=choices[:, 0] / np.maximum(choices[:, 1], 1e-9))
 
 
 def scored_texts(texts: DataFrame, model: Broadcast, counts: np.ndarray) -> DataFrame:
@@ -375,15 +463,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     texts = stored(numbered_texts(docs, known.words), "numbered-texts")
     train_texts = texts.where("trains")
     model = untrained_model(known, word_classes(train_texts, len(known.words)))
-    model.weights = trained_weights(train_texts, spark.sparkContext.broadcast(model))
+    model = trained_model(train_texts, model)
     parts = scored_texts(texts, spark.sparkContext.broadcast(model), known.counts)
 
     # Words that are not frequent: their own counts decide.
     others = texts.select("row_id", F.explode("others").alias("word"))
     n = F.coalesce("n", F.lit(0))
-    mass = known.other_tokens + 1 + int(known.counts[model.classes == OTHER_CLASS].sum())
-    types = known.other_words + int((model.classes == OTHER_CLASS).sum()) - 1
-    share = F.when(n > 0, n - known.discount).otherwise(known.discount * types + 1) / mass
+    mass = known.other_tokens + 1
+    share = F.when(n > 0, n - known.discount).otherwise(known.discount * known.other_words + 1) / mass
     rest = (others.join(counts.where(~is_frequent(least)), "word", "left").groupBy("row_id")
             .agg(F.sum(F.log10(share)).alias("o_logs"), F.sum(F.log10(n + 1)).alias("o_base"),
                  F.sum((n > 0).cast("long")).alias("o_known")))

@@ -42,6 +42,27 @@ def test_words_are_predicted_from_their_history(spark):
     assert found[0] > found[1] + 0.1
 
 
+def test_history_tells_words_of_one_class_apart(spark):
+    """In this made-up language each word has one successor, in far more words than classes."""
+    rows = [(i, " ".join(f"w{(i * 7 + j) % 200}" for j in range(300)), i < 7900) for i in range(8000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, trains boolean")
+    found = language_model.score_texts(table).where("not trains").agg(F.sum("score") / F.sum("n_tokens")).first()
+    assert found[0] > -1
+
+
+def test_choices_inside_classes_are_probabilities():
+    """For any weights, the words of a class share its probability."""
+    draw = np.random.default_rng(0)
+    counts = np.array([9, 0, *draw.integers(1, 50, 60)])
+    classes = np.array([0, 1, *(np.arange(60) % 17 + 1)])  # each class has words
+    known = language_model.Vocabulary([b"w"] * 60, counts, 3, 2, 0.5)
+    model = language_model.untrained_model(known, classes)
+    model.weights[:] = draw.normal(size=model.weights.shape)
+    model.choices[:] = draw.normal(size=model.choices.shape)
+    chances = [np.exp(model.token_logs(np.array([5, 8, word]))[-1]) for word in range(62)]
+    assert sum(chances) == pytest.approx(1, abs=1e-4)
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"xx": "abcdefgh", "yy": "efghijkl", "zz": "äöüßéñabc"}
     word = lambda draw, lang: "".join(draw.choice(letters[lang]) for _ in range(5))
