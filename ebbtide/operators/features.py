@@ -11,13 +11,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ebbtide.functions.flags import threshold_flag
 from ebbtide.functions.text import canonical_value, normalize_text
 from ebbtide.operators import profile
-from ebbtide.operators.ordering import join_small, running_totals
+from ebbtide.operators.ordering import join_small, values_at_ranks
 
 
 def normalize_categories(df: DataFrame, cols: Sequence[str],
@@ -187,24 +188,38 @@ def split_quotas(sizes: Mapping[str, int], test_share: float, first: str | None)
     return {k: sizes[k] - train[k] for k in sizes}
 
 
+def _cuts(hashed: DataFrame, quotas: Mapping[str, int], label: str, key: str) -> list[tuple]:
+    """(class, hash, key) of the last test row of each class, in order of hash and key."""
+    spark = hashed.sparkSession
+    ranks = spark.createDataFrame([(k, "cut", n) for k, n in quotas.items() if n > 0],
+                                  T.StructType([hashed.schema[label], T.StructField("target", T.StringType()),
+                                                T.StructField("r", T.LongType())]))
+    cuts = values_at_ranks(hashed, [label], "_h", ranks).select(label, "r", F.col("value").alias("_cut"))
+    near = join_small(hashed, cuts, [label]).where(F.col("_h") <= F.col("_cut"))
+    # Rows below the cut count as one line; those on it are nearly always a single row.
+    lines = near.groupBy(label, "r", "_cut", F.when(F.col("_h") == F.col("_cut"), F.col(key)).alias("_last"),
+                         (F.col("_h") == F.col("_cut")).alias("_on")).agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy(label).orderBy("_on", "_last"))
+    return (lines.withColumn("_upto", upto).where(F.col("_on") & (F.col("_upto") >= F.col("r")))
+            .groupBy(label, "_cut").agg(F.min("_last").alias("_last")).collect())
+
+
 def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.25,
                      seed: int = 42, first: str | None = "No") -> DataFrame:
     """Add ``is_test``: a repeatable split that keeps class shares.
 
-    Rows of each class are ranked by a seeded hash of ``key`` (ties by key);
-    the first ``quota`` ranks of a class are test rows. The ranking depends
-    only on the seed and the rows, not on partitioning, and is computed
-    without putting a whole class into one task.
+    Each class is taken in the order of a seeded hash of ``key`` (ties by key), and
+    its first ``quota`` rows are test rows. Only the hash where the quota ends is
+    looked up; the split is then a comparison of each row with it. It depends on
+    the seed and the rows alone. Rows with equal keys stay on one side.
     """
     sizes = dict(df.groupBy(label).agg(F.count(F.lit(1))).collect())  # one row per class
     quotas = split_quotas(sizes, test_share, first)
-    ranked = running_totals(
-        df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)).cast("double"))
-          .withColumn("_one", F.lit(1)),
-        [label], "_h", ["_one"], tiebreak=[key], prefix="_rank")
-    spark = df.sparkSession
-    q = spark.createDataFrame([(k, int(v)) for k, v in quotas.items()],
-                              f"`{label}` string, _quota bigint")
-    out = join_small(ranked, q, [label])
-    return out.withColumn("is_test", F.col("_rank_one") <= F.col("_quota")).drop(
-        "_h", "_one", "_rank_one", "_quota")
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)).cast("double"))
+    cuts = df.sparkSession.createDataFrame(
+        _cuts(hashed, quotas, label, key),
+        T.StructType([df.schema[label], T.StructField("_cut", T.DoubleType()),
+                      T.StructField("_last", df.schema[key].dataType)]))
+    is_test = (F.col("_h") < F.col("_cut")) | ((F.col("_h") == F.col("_cut")) & (F.col(key) <= F.col("_last")))
+    return (join_small(hashed, cuts, [label], "left")
+            .withColumn("is_test", F.coalesce(is_test, F.lit(False))).drop("_h", "_cut", "_last"))

@@ -19,8 +19,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from ebbtide.session import cut_lineage
+from pyspark.sql import types as T
 
 # Largest lookup table (rows) that is broadcast; larger ones are joined by shuffle.
 BROADCAST_ROW_LIMIT = 20_000
@@ -31,6 +30,8 @@ SKETCH_ACCURACY = 1_000
 BOUNDS_LIMIT = 2_000_000
 # Groups up to this many rows are ordered in one task.
 ROWS_PER_RANGE = 2_000_000
+# Parts into which a search for a rank cuts a range of values at each step.
+BINS = 4096
 
 _BUCKET = "_range"
 _BOUNDS = "_bounds"
@@ -152,24 +153,65 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: str, sums: Seque
           for s in sums])
 
 
-def value_counts_long(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """``(groups, value, w)``: the number of rows of each distinct value."""
-    return df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("w"))
+def _scaled(x: Column) -> Column:
+    """A number on a logarithmic scale, which even far outliers do not stretch."""
+    return F.signum(x) * F.log1p(F.abs(x))
+
+
+def _bin(x: str, low: str, high: str, logarithmic: bool) -> Column:
+    """The bin of ``x`` when ``low`` to ``high`` is cut into ``BINS`` parts of equal width.
+
+    The ends always lie in the first and last bin, infinities and NaN included, so
+    a range of several values falls apart.
+    """
+    a, b, c = (_scaled(F.col(name)) / 2 if logarithmic else F.col(name) / 2 for name in (low, x, high))
+    share = F.least(F.greatest(F.try_divide(b - a, c - a), F.lit(0.0)), F.lit(1.0))
+    inner = F.coalesce(F.nanvl(share, F.lit(0.5)), F.lit(0.5))
+    return (F.when(F.col(x) == F.col(low), 0).when(F.col(x) == F.col(high), BINS - 1)
+            .otherwise(F.floor(inner * (BINS - 1)).cast("int")))
 
 
 def values_at_ranks(df: DataFrame, groups: Sequence[str], value: str,
                     ranks: DataFrame) -> DataFrame:
     """The value at given 1-based ranks of each group's ascending values.
 
-    ``df`` holds one row per value occurrence (NULLs removed). ``ranks`` holds
-    ``(groups, target, r)``: ``target`` names the request and ``r`` the rank.
-    Returns ``(groups, target, r, value)``. Exact.
+    ``df`` holds one row per value occurrence (NULLs removed); values are compared
+    as doubles. ``ranks`` holds ``(groups, target, r)``: ``target`` names the
+    request and ``r`` the rank. Returns ``(groups, target, r, value)``. Exact.
+
+    The values are never sorted or shuffled. They are counted in bins, the bin that
+    holds the wanted rank is cut into bins again, and so on until it holds a single
+    value. Tasks send bin counts only, and the driver keeps one row per request.
     """
-    # The counts are read for bounds, offsets and result, so they are computed once.
-    counts = cut_lineage(value_counts_long(df, groups, value))
-    counted = running_totals(counts, groups, value, ["w"])
-    # Each distinct value covers ranks (cum_w - w, cum_w].
-    lookup = ranks
-    joined = join_small(counted, lookup, list(groups), "inner")
-    hit = joined.where((F.col("cum_w") - F.col("w") < F.col("r")) & (F.col("r") <= F.col("cum_w")))
-    return hit.select(*groups, "target", "r", F.col(value).alias("value"))
+    groups = list(groups)
+    spark = df.sparkSession
+    values = df.select(*groups, F.col(value).cast("double").alias("_x"))
+    keys = [ranks.schema[g] for g in groups]
+    span = [*groups, "_low", "_high"]
+    span_schema = T.StructType([*keys, *[T.StructField(c, T.DoubleType()) for c in ("_low", "_high")]])
+    state_schema = T.StructType([*span_schema, ranks.schema["target"], ranks.schema["r"],
+                                 T.StructField("_before", T.LongType())])
+    ends = values.groupBy(*groups).agg(F.min("_x").alias("_low"), F.max("_x").alias("_high"))
+    state = join_small(ranks, ends, groups).where("r >= 1").select(
+        *span, "target", "r", F.lit(0).cast("bigint").alias("_before"),
+        (F.col("_low") < F.col("_high")).alias("_open"))
+    rows, found, logarithmic = state.collect(), [], True
+    while rows:
+        found += [row[:-1] for row in rows if not row["_open"]]
+        wanted = [row[:-1] for row in rows if row["_open"]]
+        if not wanted:
+            break
+        spans = spark.createDataFrame([row[:len(span)] for row in wanted], span_schema).distinct()
+        bins = (join_small(values, spans, groups).where(F.col("_x").between(F.col("_low"), F.col("_high")))
+                .groupBy(*span, _bin("_x", "_low", "_high", logarithmic).alias("_bin"))
+                .agg(F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_least"), F.max("_x").alias("_most")))
+        upto = Window.partitionBy(*span).orderBy("_bin")  # at most BINS rows each
+        counted = bins.withColumn("_upto", F.sum("_n").over(upto))
+        last = F.col("_before") + F.col("_upto")
+        rows = (join_small(counted, spark.createDataFrame(wanted, state_schema), span)
+                .where((last - F.col("_n") < F.col("r")) & (F.col("r") <= last))
+                .select(*groups, "_least", "_most", "target", "r", last - F.col("_n"),
+                        (F.col("_least") < F.col("_most")).alias("_open")).collect())
+        logarithmic = not logarithmic
+    return spark.createDataFrame(found, state_schema).select(
+        *groups, "target", "r", F.col("_low").alias("value"))

@@ -21,10 +21,11 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +36,8 @@ WRITE_LOG_SCHEMA = T.StructType([
     T.StructField("n_rows", T.LongType(), True),
     T.StructField("written_at", T.TimestampType(), False),
 ])
+# A line as stored; versions are counted when the log is read.
+LOG_LINE_SCHEMA = T.StructType([f for f in WRITE_LOG_SCHEMA if f.name != "version"])
 
 
 class TableStore:
@@ -46,7 +49,6 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_writes = log_writes
-        self._next_version: dict[str, int] | None = None
 
     def path(self, name: str) -> str:
         layer, table = name.split(".", 1)
@@ -92,9 +94,9 @@ class TableStore:
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
         """Replace all rows of a table; returns the number of rows stored.
 
-        The first write of a table is logged as a create, later ones as writes.
+        The write that makes a table is logged as a create, later ones as writes.
         """
-        op = "WRITE" if self._versions().get(name, 0) > 0 else "CREATE OR REPLACE TABLE AS SELECT"
+        op = "WRITE" if self.log_writes and self.exists(name) else "CREATE OR REPLACE TABLE AS SELECT"
         return self._write(df, name, "overwrite", op, partition_by)
 
     def overwrite_partition(self, df: DataFrame, name: str, column: str, value: str) -> int:
@@ -133,35 +135,28 @@ class TableStore:
 
     # -- write log ---------------------------------------------------------
 
-    def _versions(self) -> dict[str, int]:
-        """Next version per table, read from the log once per store (one writer)."""
-        if self._next_version is None:
-            self._next_version = {}
-            if self.log_writes:
-                try:
-                    for r in (self.read(self.LOG).groupBy("table_name")
-                              .agg(F.max("version").alias("v")).collect()):
-                        self._next_version[r["table_name"]] = int(r["v"]) + 1
-                except AnalysisException:
-                    pass
-        return self._next_version
-
     def _log(self, name: str, operation: str, n_rows: int | None) -> None:
+        """Add a line to the write log, in a folder of its own.
+
+        So several threads or jobs can log at once: none touches another's files.
+        """
         if not self.log_writes or name == self.LOG:
             return
-        versions = self._versions()
-        version = versions.get(name, 0)
-        versions[name] = version + 1
-        row = (name, version, operation, n_rows,
-               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        (self.spark.createDataFrame([row], WRITE_LOG_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.path(self.LOG)))
+        row = (name, operation, n_rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        (self.spark.createDataFrame([row], LOG_LINE_SCHEMA).coalesce(1)
+         .write.parquet(f"{self.path(self.LOG)}/line={uuid4().hex}"))
 
     def write_log(self) -> DataFrame:
-        """The write log: one row per write, ``(table_name, version, operation, n_rows, written_at)``."""
+        """The write log: one row per write, ``(table_name, version, operation, n_rows, written_at)``.
+
+        A table's versions count its writes from 0 in the order of their times.
+        """
         if not self.exists(self.LOG):
             return self.spark.createDataFrame([], WRITE_LOG_SCHEMA)
-        return self.read(self.LOG, WRITE_LOG_SCHEMA)
+        in_time = Window.partitionBy("table_name").orderBy("written_at", "line")
+        return self.read(self.LOG, LOG_LINE_SCHEMA).select(
+            "table_name", (F.row_number().over(in_time) - 1).cast("bigint").alias("version"),
+            "operation", "n_rows", "written_at")
 
 
 def table_row_counts(frames: Iterable[tuple[str, DataFrame]]) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from ebbtide.operators import ordering
 from ebbtide.operators.ordering import count_below, running_totals, values_at_ranks
 
 
@@ -67,6 +68,38 @@ def test_values_at_ranks_is_exact(spark):
     assert got == dict(enumerate(sorted(vals), start=1))
 
 
+def test_values_at_ranks_finds_far_close_and_special_values(spark):
+    rnd = random.Random(5)
+    inf = float("inf")
+    groups = {
+        "far": [10.0 ** rnd.randint(-300, 300) * rnd.choice([-1, 1]) for _ in range(300)],
+        "close": [1.0 + i * 2.0 ** -52 for i in range(100)] + [1e18, -1e18],
+        None: [7.0] * 200 + [inf, -inf, -0.0, 0.0, 8.0],
+    }
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v double")
+    wanted = {(g, r): sorted(vs)[r - 1] for g, vs in groups.items() for r in (1, 2, 3, 50, 99, len(vs))}
+    ranks = spark.createDataFrame([(g, "x", r) for g, r in wanted], "g string, target string, r bigint")
+    got = values_at_ranks(df.repartition(5), ["g"], "v", ranks).collect()
+    assert {(r["g"], r["r"]): r["value"] for r in got} == wanted
+
+
+def test_values_at_ranks_sends_counts_not_values(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "BINS", 8)
+    df = spark.range(0, 100_000, 1, 4).select(F.lit("a").alias("g"), F.col("id").cast("double").alias("v"))
+    ranks = spark.createDataFrame([("a", "x", 1 + 77_777)], "g string, target string, r bigint")
+    counted = []
+    plain = ordering.join_small
+
+    def watched(big, small, *args):
+        if "_upto" in big.columns:
+            counted.append(big.count())
+        return plain(big, small, *args)
+
+    monkeypatch.setattr(ordering, "join_small", watched)
+    assert values_at_ranks(df, ["g"], "v", ranks).first()["value"] == 77_777.0
+    assert len(counted) > 1 and max(counted) <= 8
+
+
 def test_count_below_is_a_binary_search(spark):
     import bisect
 

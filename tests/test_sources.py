@@ -119,3 +119,22 @@ def test_reports_read_the_stored_output_without_publishing_again(spark, small_di
     assert publish.preview_published_rows(spark, small_dir, store=store).count() == 10
     assert publish.export_predictions_csv(spark, small_dir, store).count() == published
     assert store.write_log().count() == writes
+
+
+def test_several_writers_share_one_write_log(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    root = str(tmp_path / "store")
+
+    def write(writer):
+        store = TableStore(spark, root)
+        for _ in range(8):
+            store.append(spark.range(writer + 1).toDF("x"), f"raw.t{writer % 2}_{writer}")
+            store.overwrite(spark.range(3).toDF("x"), f"raw.own_{writer}")
+
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(write, range(3)))
+    log = TableStore(spark, root).write_log().collect()
+    assert len(log) == 3 * 16
+    for table in {r["table_name"] for r in log}:
+        assert sorted(r["version"] for r in log if r["table_name"] == table) == list(range(8))
