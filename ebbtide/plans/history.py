@@ -1,29 +1,33 @@
 """Customer master across weekly batches: the latest record per customer and
 a versioned history of each customer's record.
 
-A feed row belongs to the week (Monday, UTC) of its extraction time. Each
-week's batch is the merge of that week's conformed rows; the batches of all
-weeks are computed in one aggregation keyed by (week, customer) and stored
-partitioned by week. Writing a week replaces only its partition, so applying
-a week again changes nothing. The current master is the latest week's row per
-customer, and the history compares each customer's consecutive weekly rows;
-each customer has at most one row per week, so that comparison is small.
+A feed row belongs to the week (Monday, UTC) of its extraction time, and each
+week's batch is the merge of that week's conformed rows. Weekly batches are kept
+partitioned by week. Applying a week updates the master and the history only for
+the customers of that week: both are keyed tables, of which only the parts with
+such customers are read and rewritten. A week may come late, come again with other
+rows, or be withdrawn; the tables end as if the weeks had come in order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from datetime import date
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ebbtide import presets as P
 from ebbtide.functions.dates import utc_monday
 from ebbtide.operators.dedupe import pick_per_key, tag_source, union_sources
 from ebbtide.plans.ingest import INGEST_FEED_A_SQL, INGEST_FEED_B_SQL, RECORD_TIEBREAK_SQL
 from ebbtide.plans.merge import BATCH_COLUMNS, current_record_order
-from ebbtide.session import fresh_work_dir
+from ebbtide.session import cut_lineage, fresh_work_dir
 from ebbtide.sources import feeds
+from ebbtide.sources.keyed import KeyedTable
 from ebbtide.sources.tables import TableStore
 
 WEEK = "batch_week"
@@ -31,6 +35,15 @@ T_WEEKLY = "raw.customer_master_weeks"
 T_CURRENT = "raw.customer_master_current"
 T_HISTORY = "raw.customer_master_history"
 
+_RECORD = [*[feeds.CONFORMED_SCHEMA[c] for c in P.RECORD_COLUMNS], T.StructField("source", T.StringType())]
+MASTER_SCHEMA = T.StructType([*_RECORD, T.StructField(WEEK, T.DateType())])
+HISTORY_SCHEMA = T.StructType([
+    *_RECORD, T.StructField("valid_from", T.DateType()), T.StructField("valid_to", T.DateType()),
+    T.StructField("is_current", T.BooleanType()), T.StructField("weeks", T.ArrayType(T.DateType()))])
+
+#: The week whose batch proved faulty.
+FAULTY_WEEK = date(2026, 6, 15)
+
 
 def week_of(ts: Column) -> Column:
     """The Monday (UTC) of the extraction week."""
@@ -47,75 +60,125 @@ def weekly_batches(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
     return picked.select(*BATCH_COLUMNS, WEEK)
 
 
-def apply_weeks(store: TableStore, batches: DataFrame) -> None:
-    """Upsert weekly batches: each week present replaces its own partition."""
-    store.overwrite_partitions(batches, T_WEEKLY, [WEEK])
-
-
 def latest_per_customer(weekly: DataFrame) -> DataFrame:
-    """The current master: each customer's row from its latest week."""
+    """Each customer's row from its latest week."""
     return pick_per_key(weekly, [P.KEY], [F.col(WEEK)]).select(*BATCH_COLUMNS, WEEK)
 
 
-def fold_into_current(current: DataFrame | None, week_rows: DataFrame) -> DataFrame:
-    """The current master after applying some weeks' merged rows.
+def versions(weekly: DataFrame) -> DataFrame:
+    """One row per customer and period of unchanged record and source.
 
-    Each key keeps its row from the latest week; a row of a re-applied week
-    replaces the stored row of that same week. Only the current master and the
-    applied weeks are read.
+    A version starts where the record differs from the customer's previous
+    weekly row (NULLs equal); weeks without the customer do not end it. ``weeks``
+    lists those in which the version was seen.
     """
-    new = week_rows.select(*BATCH_COLUMNS, WEEK).withColumn("_fresh", F.lit(1))
-    if current is not None:
-        new = current.select(*BATCH_COLUMNS, WEEK).withColumn("_fresh", F.lit(0)).unionByName(new)
-    return pick_per_key(new, [P.KEY], [F.col(WEEK), F.col("_fresh")]).drop("_fresh")
+    by_week = Window.partitionBy(P.KEY).orderBy(WEEK)
+    fields = [c for c in BATCH_COLUMNS if c != P.KEY]
+    unchanged = reduce(and_, [F.col(c).eqNullSafe(F.lag(c).over(by_week)) for c in fields])
+    first = F.row_number().over(by_week) == 1
+    started = F.when(first | ~unchanged, 1).otherwise(0)
+    seen = (weekly.withColumn("_new", started).withColumn("_version", F.sum("_new").over(by_week))
+            .groupBy(P.KEY, "_version")
+            .agg(F.first(F.struct(*fields)).alias("_r"), F.array_sort(F.collect_list(WEEK)).alias("weeks")))
+    following = F.lead(F.col("weeks")[0]).over(Window.partitionBy(P.KEY).orderBy("_version"))
+    return seen.select(P.KEY, "_r.*", F.col("weeks")[0].alias("valid_from"), following.alias("valid_to"),
+                       following.isNull().alias("is_current"), "weeks")
 
 
-def _same(a: str) -> Column:
-    return F.col(a).eqNullSafe(F.lag(a).over(_by_key()))
+def master_table(store: TableStore) -> KeyedTable:
+    """The latest record per customer, with the week it comes from."""
+    return KeyedTable(store.spark, store.path(T_CURRENT), P.KEY, MASTER_SCHEMA)
 
 
-def _by_key():
-    return Window.partitionBy(P.KEY).orderBy(WEEK)
+def history_table(store: TableStore) -> KeyedTable:
+    """All versions of each customer's record."""
+    return KeyedTable(store.spark, store.path(T_HISTORY), P.KEY, HISTORY_SCHEMA)
 
 
-def versions(weekly: DataFrame) -> DataFrame:
-    """One row per customer and period of unchanged record and source.
+def stored_weeks(store: TableStore) -> DataFrame:
+    """The weekly batches applied so far."""
+    if not store.exists(T_WEEKLY):
+        return store.spark.createDataFrame([], MASTER_SCHEMA)
+    return store.read(T_WEEKLY, MASTER_SCHEMA).select(*MASTER_SCHEMA.names)
 
-    A version starts where the record differs from the customer's previous
-    weekly row (NULLs equal); weeks without the customer do not end it.
+
+def update_master(store: TableStore, batches: DataFrame, earlier: DataFrame, weeks: list) -> None:
+    """Bring the master up to date with the new rows of ``weeks``; ``earlier`` are their old ones.
+
+    A customer whose record came from one of the weeks and who is no longer in it
+    falls back to the latest record from the other weeks.
     """
-    fields = [c for c in BATCH_COLUMNS if c != P.KEY]
-    unchanged = reduce(lambda x, y: x & y, [_same(c) for c in fields])
-    starts = weekly.withColumn("_new", F.coalesce(~unchanged, F.lit(True))).where("_new")
-    nxt = Window.partitionBy(P.KEY).orderBy(WEEK)
-    return starts.select(
-        *BATCH_COLUMNS, F.col(WEEK).alias("valid_from"),
-        F.lead(WEEK).over(nxt).alias("valid_to")).withColumn(
-        "is_current", F.col("valid_to").isNull())
+    table = master_table(store)
+    parts = table.parts_of(earlier.select(P.KEY).unionByName(batches.select(P.KEY)))
+    now = table.read(parts)
+    left = now.where(F.col(WEEK).isin(weeks)).join(batches, [P.KEY, WEEK], "left_anti").select(P.KEY)
+    rows = now.where(~F.col(WEEK).isin(weeks)).unionByName(batches)
+    if not left.isEmpty():
+        others = stored_weeks(store).where(~F.col(WEEK).isin(weeks))
+        rows = rows.unionByName(others.join(left, P.KEY, "left_semi"))
+    store.log_write(T_CURRENT, "WRITE", table.replace(latest_per_customer(rows), parts))
+
+
+def update_history(store: TableStore, batches: DataFrame, earlier: DataFrame, weeks: list) -> None:
+    """Bring the versions of the customers in ``weeks`` up to date; others stay as they are."""
+    table = history_table(store)
+    keys = earlier.select(P.KEY).unionByName(batches.select(P.KEY)).distinct()
+    parts = table.parts_of(keys)
+    now = table.read(parts)
+    seen = (now.join(keys, P.KEY, "left_semi").select(*BATCH_COLUMNS, F.explode("weeks").alias(WEEK))
+            .where(~F.col(WEEK).isin(weeks)))
+    rows = now.join(keys, P.KEY, "left_anti").unionByName(versions(seen.unionByName(batches)))
+    store.log_write(T_HISTORY, "WRITE", table.replace(rows, parts))
+
+
+def apply_weeks(store: TableStore, batches: DataFrame, updates: Sequence[Callable],
+                weeks: Sequence[date] | None = None) -> None:
+    """Replace weekly batches and run ``updates`` (of master, history or both) for them.
+
+    ``weeks`` are those that ``batches`` hold unless given; a given week without rows
+    is withdrawn. The weekly batches are written last, so a job that stopped is
+    finished by running it again.
+    """
+    batches = cut_lineage(batches.select(*MASTER_SCHEMA.names))
+    if weeks is None:
+        weeks = [r[0] for r in batches.select(WEEK).distinct().collect()]  # one date per week
+    earlier = stored_weeks(store).where(F.col(WEEK).isin(weeks))
+    for update in updates:
+        update(store, batches, earlier, weeks)
+    filled = {r[0] for r in batches.select(WEEK).distinct().collect()}
+    store.overwrite_partitions(batches, T_WEEKLY, [WEEK])
+    for week in set(weeks) - filled:
+        store.empty_partition(T_WEEKLY, MASTER_SCHEMA, WEEK, week.isoformat())
 
 
-def _weekly_table(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
-    a, b = feeds.conformed_feeds(spark, data_dir)
-    apply_weeks(store, weekly_batches(a, b))
-    return store.read(T_WEEKLY).select(*BATCH_COLUMNS, WEEK)
+def withdraw_week(store: TableStore, week: date, updates: Sequence[Callable]) -> None:
+    """Take a week back out, as if its rows had never arrived."""
+    apply_weeks(store, store.spark.createDataFrame([], MASTER_SCHEMA), updates, [week])
 
 
 def upsert_customer_master(spark: SparkSession, data_dir: str,
                            store: TableStore | None = None) -> DataFrame:
     """Apply every week's merged batch to the master; returns the current master."""
     store = store or TableStore(spark, fresh_work_dir(spark, "master"))
-    weekly = _weekly_table(spark, data_dir, store)
-    store.overwrite(latest_per_customer(weekly), T_CURRENT)
-    return store.read(T_CURRENT).select(*BATCH_COLUMNS, WEEK)
+    apply_weeks(store, weekly_batches(*feeds.conformed_feeds(spark, data_dir)), [update_master])
+    return master_table(store).read()
+
+
+def withdraw_weekly_batch(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                          week: date = FAULTY_WEEK) -> DataFrame:
+    """Apply all weeks to the master, then withdraw a faulty one; returns the master."""
+    store = store or TableStore(spark, fresh_work_dir(spark, "withdraw"))
+    upsert_customer_master(spark, data_dir, store)
+    withdraw_week(store, week, [update_master])
+    return master_table(store).read()
 
 
 def customer_master_history(spark: SparkSession, data_dir: str,
                             store: TableStore | None = None) -> DataFrame:
     """Versioned history of each customer's record across weekly batches."""
     store = store or TableStore(spark, fresh_work_dir(spark, "history"))
-    weekly = _weekly_table(spark, data_dir, store)
-    store.overwrite(versions(weekly), T_HISTORY)
-    return store.read(T_HISTORY).select(*BATCH_COLUMNS, "valid_from", "valid_to", "is_current")
+    apply_weeks(store, weekly_batches(*feeds.conformed_feeds(spark, data_dir)), [update_history])
+    return history_table(store).read().drop("weeks")
 
 
 WEEKLY_BATCHES_SQL = f"""
@@ -133,6 +196,11 @@ SELECT * FROM ({WEEKLY_BATCHES_SQL})
 QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY batch_week DESC) = 1
 """
 
+WITHDRAW_WEEKLY_BATCH_SQL = f"""
+SELECT * FROM ({WEEKLY_BATCHES_SQL}) WHERE batch_week <> DATE '{FAULTY_WEEK}'
+QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY batch_week DESC) = 1
+"""
+
 CUSTOMER_MASTER_HISTORY_SQL = f"""
 WITH w AS ({WEEKLY_BATCHES_SQL}),
 s AS (SELECT *, (lag(batch_week) OVER k IS NULL

@@ -23,9 +23,8 @@ from dataclasses import dataclass, field
 from functools import reduce
 from uuid import uuid4
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,7 +80,7 @@ class TableStore:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
         n = self.count(name, only)
-        self._log(name, operation, n)
+        self.log_write(name, operation, n)
         return n
 
     def count(self, name: str, partition: dict | None = None) -> int:
@@ -114,28 +113,32 @@ class TableStore:
         Rows are first gathered by partition in tasks of even size, so that a
         partition gets few files and a large one is still written by many tasks.
         """
-        df = df.hint("rebalance", *map(F.col, partition_by)).persist(StorageLevel.MEMORY_AND_DISK)  # counted and written from one computation
-        try:
-            n = df.count()
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*partition_by).parquet(self.path(name)))
-        finally:
-            df.unpersist()
-        self._log(name, "WRITE", n)
+        seen = Observation()
+        (df.hint("rebalance", *map(F.col, partition_by)).observe(seen, F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(self.path(name)))
+        n = seen.get.get("n") or 0
+        self.log_write(name, "WRITE", n)
         return n
 
+    def empty_partition(self, name: str, schema: T.StructType, column: str, value: str) -> None:
+        """Leave a partition (``column = value``) of a table with ``schema`` without rows."""
+        rows = self.spark.createDataFrame([], schema).drop(column)
+        rows.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
+        self.log_write(name, "WRITE", 0)
+
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
         """Add rows; returns how many were added."""
         before = self.count(name)
         writer = df.write.mode("append")
         (writer.partitionBy(*partition_by) if partition_by else writer).parquet(self.path(name))
         added = self.count(name) - before
-        self._log(name, "WRITE", added)
+        self.log_write(name, "WRITE", added)
         return added
 
     # -- write log ---------------------------------------------------------
 
-    def _log(self, name: str, operation: str, n_rows: int | None) -> None:
+    def log_write(self, name: str, operation: str, n_rows: int | None) -> None:
         """Add a line to the write log, in a folder of its own.
 
         So several threads or jobs can log at once: none touches another's files.

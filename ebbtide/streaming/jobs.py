@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbtide import presets as P
 from ebbtide.operators import models as M
 from ebbtide.operators.dedupe import pick_per_key
-from ebbtide.plans.history import (
-    BATCH_COLUMNS,
-    WEEK,
-    fold_into_current,
-    latest_per_customer,
-    week_of,
-)
+from ebbtide.plans.history import WEEK, apply_weeks, master_table, update_master, week_of
 from ebbtide.plans.ingest import KEPT, STATUS, with_status
 from ebbtide.plans.merge import current_record_order
-from ebbtide.session import cut_lineage
 from ebbtide.sources import feeds
+from ebbtide.sources.tables import TableStore
 
 # Windows of the weekly counts start on Mondays: 1970-01-05 is a Monday,
 # four days after the epoch on which Spark aligns windows.
@@ -98,18 +91,18 @@ def read_stream_staging(spark: SparkSession, staging_path: str) -> DataFrame:
 
 
 class WeeklyMasterUpsert:
-    """``foreachBatch`` handler that keeps the weekly batches current.
+    """``foreachBatch`` handler that keeps the weekly batches and the master current.
 
     Rows of each micro-batch are staged under (week, epoch), so replaying a
     micro-batch rewrites the same partitions. The weeks it touched are then
-    merged again from all their staged rows, late rows included, and their
-    partitions of the weekly table replaced.
+    merged again from all their staged rows, late rows included, and applied to
+    the master, of which only the parts with customers of these weeks are read
+    and rewritten. A stop at any point leaves the last master in place.
     """
 
-    def __init__(self, staged_path: str, weekly_path: str, current_path: str | None = None):
+    def __init__(self, staged_path: str, root: str):
         self.staged_path = staged_path
-        self.weekly_path = weekly_path
-        self.current_path = current_path
+        self.root = root
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         rows = batch.withColumn(WEEK, week_of(F.col("extracted_at"))).withColumn(
@@ -126,63 +119,21 @@ class WeeklyMasterUpsert:
         staged = batch.sparkSession.read.parquet(self.staged_path).where(F.col(WEEK).isin(weeks))
         rank = F.when(F.col("source") == P.FEED_A, F.lit(2)).otherwise(F.lit(1))
         merged = pick_per_key(staged.drop("epoch"), [WEEK, P.KEY], [rank, *current_record_order()])
-        merged = cut_lineage(merged.select(*BATCH_COLUMNS, WEEK))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(WEEK).parquet(self.weekly_path))
-        if self.current_path:
-            self._replace_master(batch.sparkSession, merged, epoch_id)
-
-    def _replace_master(self, spark: SparkSession, merged: DataFrame, epoch_id: int) -> None:
-        """Write this micro-batch's master beside the last one, then make it current.
-
-        The last master stays until the new one is complete, so a stop during
-        the write loses nothing. Without an earlier master the new one is built
-        from all weekly batches.
-        """
-        earlier = [e for e in complete_masters(spark, self.current_path) if e < epoch_id]
-        if earlier:
-            last = spark.read.parquet(master_path(self.current_path, max(earlier)))
-            master = fold_into_current(last, merged)
-        else:
-            master = current_master(spark, self.weekly_path)
-        master.write.mode("overwrite").parquet(master_path(self.current_path, epoch_id))
-        (spark.createDataFrame([(epoch_id,)], "epoch long").coalesce(1)
-         .write.mode("append").parquet(f"{self.current_path}/complete"))
+        apply_weeks(TableStore(batch.sparkSession, self.root), merged, [update_master])
 
 
 def start_master_upsert(spark: SparkSession, landing_a: str, landing_b: str, staged_path: str,
-                        weekly_path: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None,
-                        current_path: str | None = None) -> StreamingQuery:
-    """Keep the weekly batches, and with ``current_path`` the current master, up to date."""
+                        root: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the weekly batches and the master in the table store at ``root`` up to date."""
     rows = conformed_stream(spark, landing_a, landing_b, max_files_per_trigger)
-    handler = WeeklyMasterUpsert(staged_path, weekly_path, current_path)
-    return (rows.writeStream.foreachBatch(handler)
+    return (rows.writeStream.foreachBatch(WeeklyMasterUpsert(staged_path, root))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def current_master(spark: SparkSession, weekly_path: str) -> DataFrame:
-    """Latest record per customer, rebuilt from all weekly batches."""
-    weekly = spark.read.parquet(weekly_path).select(*BATCH_COLUMNS, WEEK)
-    return latest_per_customer(weekly)
-
-
-def read_current_master(spark: SparkSession, current_path: str) -> DataFrame:
+def read_current_master(spark: SparkSession, root: str) -> DataFrame:
     """The master kept current by the upsert stream (one row per customer)."""
-    newest = max(complete_masters(spark, current_path))
-    return spark.read.parquet(master_path(current_path, newest)).select(*BATCH_COLUMNS, WEEK)
-
-
-def master_path(current_path: str, epoch_id: int) -> str:
-    return f"{current_path}/master-{epoch_id}"
-
-
-def complete_masters(spark: SparkSession, current_path: str) -> list[int]:
-    """Micro-batches whose master is fully written."""
-    try:
-        return [r["epoch"] for r in spark.read.parquet(f"{current_path}/complete").distinct().collect()]
-    except AnalysisException:
-        return []
+    return master_table(TableStore(spark, root)).read()
 
 
 # -- weekly counts ----------------------------------------------------------------

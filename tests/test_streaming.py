@@ -13,6 +13,7 @@ from ebbtide.operators import models as M
 from ebbtide.plans import history, ingest, training
 from ebbtide.session import fresh_work_dir
 from ebbtide.sources import feeds
+from ebbtide.sources.keyed import KeyedTable
 from ebbtide.sources.tables import TableStore
 from ebbtide.streaming import jobs
 
@@ -54,22 +55,18 @@ def test_master_upsert_stream_equals_batch(spark, small_dir, landed):
     work, land = landed
     land(0)
     land(1)
-    query = jobs.start_master_upsert(spark, f"{work}/landing/a", f"{work}/landing/b",
-                                     f"{work}/staged", f"{work}/weekly", f"{work}/chk-master", 1,
-                                     current_path=f"{work}/current")
-    jobs.run_until_caught_up(query)
-    got = jobs.read_current_master(spark, f"{work}/current")
-    rebuilt = jobs.current_master(spark, f"{work}/weekly")
-    oracle.assert_same_rows(oracle.rows_of_spark(rebuilt, got.columns),
-                            oracle.rows_of_spark(got, got.columns))
+    def run():
+        jobs.run_until_caught_up(jobs.start_master_upsert(
+            spark, f"{work}/landing/a", f"{work}/landing/b", f"{work}/staged", f"{work}/master",
+            f"{work}/chk-master", 1))
+
+    run()
+    got = jobs.read_current_master(spark, f"{work}/master")
     con = oracle.duck(small_dir)
     oracle.assert_same_rows(oracle.rows_of_spark(got, got.columns),
                             oracle.rows_of_sql(con, history.UPSERT_CUSTOMER_MASTER_SQL, got.columns))
-    # A second run over the same arrivals changes nothing.
-    jobs.run_until_caught_up(jobs.start_master_upsert(
-        spark, f"{work}/landing/a", f"{work}/landing/b", f"{work}/staged", f"{work}/weekly",
-        f"{work}/chk-master", 1, current_path=f"{work}/current"))
-    assert jobs.read_current_master(spark, f"{work}/current").count() == got.count()
+    run()  # over the same arrivals: changes nothing
+    assert jobs.read_current_master(spark, f"{work}/master").count() == got.count()
 
 
 def test_streamed_scores_equal_batch_scores(spark, small_dir, landed):
@@ -93,25 +90,24 @@ def test_master_survives_a_stop_during_its_write(spark, small_dir, landed, monke
     work, land = landed
     land(0)
     land(1)
-    replace, calls = jobs.WeeklyMasterUpsert._replace_master, []
+    switch, calls = KeyedTable._switch, []
 
-    def stopped(self, session, merged, epoch_id):
-        calls.append(epoch_id)
+    def stopped(self, lines):
+        calls.append(lines)
         if len(calls) == 2:
-            merged.limit(1).write.parquet(jobs.master_path(self.current_path, epoch_id))
             raise RuntimeError("stopped while the master was written")
-        replace(self, session, merged, epoch_id)
+        switch(self, lines)
 
     def run():
         jobs.run_until_caught_up(jobs.start_master_upsert(
-            spark, f"{work}/landing/a", f"{work}/landing/b", f"{work}/staged-2", f"{work}/weekly-2",
-            f"{work}/chk-master-2", 1, current_path=f"{work}/current-2"))
+            spark, f"{work}/landing/a", f"{work}/landing/b", f"{work}/staged-2", f"{work}/master-2",
+            f"{work}/chk-master-2", 1))
 
-    monkeypatch.setattr(jobs.WeeklyMasterUpsert, "_replace_master", stopped)
+    monkeypatch.setattr(KeyedTable, "_switch", stopped)
     with pytest.raises(Exception, match="stopped while"):
         run()
     run()
-    got = jobs.read_current_master(spark, f"{work}/current-2")
+    got = jobs.read_current_master(spark, f"{work}/master-2")
     oracle.assert_same_rows(
         oracle.rows_of_spark(got, got.columns),
         oracle.rows_of_sql(oracle.duck(small_dir), history.UPSERT_CUSTOMER_MASTER_SQL, got.columns))
