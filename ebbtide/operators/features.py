@@ -19,6 +19,7 @@ from ebbtide.functions.flags import threshold_flag
 from ebbtide.functions.text import canonical_value, normalize_text
 from ebbtide.operators import profile
 from ebbtide.operators.ordering import join_small, values_at_ranks
+from ebbtide.session import cut_lineage
 
 
 def normalize_categories(df: DataFrame, cols: Sequence[str],
@@ -118,18 +119,9 @@ def standard_scale(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return apply_scaler(df, fit_scaler(df, cols))
 
 
-def fit_levels(df: DataFrame, cols: Sequence[str]) -> dict:
-    """Sorted distinct non-NULL values of each column (code-point order).
-
-    The vocabulary is part of the fitted state and reaches the driver whole:
-    encoding gives a value per row and level, so it suits columns of few levels.
-    """
-    levels: dict = {c: [] for c in cols}
-    for r in profile.text_long(df, cols).distinct().collect():
-        levels[r["column"]].append(r["value"])
-    for vals in levels.values():
-        vals.sort(key=lambda s: s.encode("utf-8"))
-    return levels
+def fit_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The level table ``(column, level)``: distinct non-NULL values of each column, stored."""
+    return cut_lineage(profile.text_long(df, cols).distinct().withColumnRenamed("value", "level"))
 
 
 def feature_name(column: str, level: str) -> str:
@@ -143,24 +135,27 @@ def indicator_columns(levels: Mapping[str, Sequence[str]]) -> dict[str, Column]:
             for c, vals in levels.items() for v in vals}
 
 
-def encode_long(df: DataFrame, keys: Sequence[str], levels: Mapping[str, Sequence[str]]) -> DataFrame:
-    """``(keys, feature, value)``: one row per input row and level.
+def encode_long(df: DataFrame, keys: Sequence[str], levels: DataFrame) -> DataFrame:
+    """``(keys, feature, value)``: one row per input row and level of the level table.
 
     A feature is named ``<column>_<level>`` with the level's text as it is, so
-    different levels never share a name.
+    different levels never share a name. Levels meet the rows in a join, however
+    many they are.
     """
-    def pairs(column: str, vals: Sequence[str]) -> Column:
-        return F.transform(F.array(*map(F.lit, vals)), lambda level: F.struct(
-            F.concat(F.lit(f"{column}_"), level).alias("feature"),
-            F.col(column).eqNullSafe(level).cast("int").alias("value")))
-
-    none = F.array().cast("array<struct<feature: string, value: int>>")
-    return df.select(*keys, F.inline(F.concat(none, *[pairs(c, v) for c, v in levels.items() if v])))
-
-
-def drop_first(levels: Mapping[str, Sequence[str]]) -> dict:
-    """Levels without the first (smallest) one of each column."""
-    return {c: list(v[1:]) for c, v in levels.items()}
+    cols = sorted(r[0] for r in levels.select("column").distinct().collect())  # column names
+    if not cols:
+        return df.select(*keys, F.lit("").alias("feature"), F.lit(0).alias("value")).limit(0)
+    long = df.select(*keys, *[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
+        list(keys), cols, "_column", "_value")
+    return join_small(long, levels.withColumnRenamed("column", "_column"), ["_column"]).select(
+        *keys, F.concat_ws("_", "_column", "level").alias("feature"),
+        F.col("_value").eqNullSafe(F.col("level")).cast("int").alias("value"))
+
+
+def drop_first(levels: DataFrame) -> DataFrame:
+    """A level table without the first level of each column, in code-point order."""
+    first = levels.groupBy("column").agg(F.min("level").alias("_first"))
+    return join_small(levels, first, ["column"]).where("level > _first").drop("_first")
 
 
 def largest_remainder(total: int, sizes: Mapping[str, int], first: str | None = None) -> dict:

@@ -10,8 +10,10 @@ Missing numbers are NULL or NaN; both are left out of numeric statistics.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -248,28 +250,35 @@ def kernel_density(df: DataFrame, cols: Sequence[str], grid: int = 200) -> DataF
     """Gaussian kernel density on ``grid`` points from min to max.
 
     Bandwidth is Scott's rule, ``h = sample std * n^(-1/5)``. Columns with ``h``
-    0 or NULL give no rows. The sum runs over distinct values weighted by their
-    counts, and each task adds its partial sums before the shuffle.
+    0 or NULL give no rows. Tasks add up the curves of their own values, equal
+    ones once, so only whole curves are shuffled.
     """
     long = numeric_long(df, cols)
-    stats = long.groupBy("column").agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("sd"),
-        F.min("value").alias("mn"), F.max("value").alias("mx"))
-    stats = stats.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), -0.2)).where(
-        F.col("h").isNotNull() & (F.col("h") > 0))
-    per_value = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("k"))
-    x = join_small(per_value, stats, ["column"])
-    pts = x.select("column", "value", "k", "n", "h", "mn", "mx",
-                   F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"))
-    g = F.col("mn") + F.col("point") * (F.col("mx") - F.col("mn")) / (grid - 1)
-    pts = pts.withColumn("x", g).withColumn(
-        "term", F.col("k") * F.exp(-F.pow((F.col("x") - F.col("value")) / F.col("h"), 2) / 2))
-    out = pts.groupBy("column", "point").agg(
-        F.first("x").alias("x"), F.sum("term").alias("s"), F.first("n").alias("n"),
-        F.first("h").alias("h"))
-    return out.select(
-        "column", F.col("point").cast("int"), "x",
-        (F.col("s") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"))
+    h = F.col("std") * F.pow(F.col("count").cast("double"), -0.2)
+    curves = {r["column"]: r for r in _moments(long).withColumn("h", h).where("h > 0").collect()}
+    points = {c: np.linspace(r["min"], r["max"], grid) for c, r in curves.items()}
+
+    def partial_curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {c: np.zeros(grid) for c in curves}
+        for batch in batches:
+            column = batch.column(0).to_numpy(zero_copy_only=False)
+            for c in curves:
+                values, n = np.unique(batch.column(1).to_numpy()[column == c], return_counts=True)
+                for i in range(0, len(values), 1024):  # keeps the table of distances small
+                    distance = (points[c] - values[i:i + 1024, None]) / curves[c]["h"]
+                    sums[c] += n[i:i + 1024] @ np.exp(-distance ** 2 / 2)
+        yield pa.RecordBatch.from_pydict({"column": pa.array(list(sums), pa.string()),
+                                          "sums": pa.array([s.tolist() for s in sums.values()],
+                                                           pa.list_(pa.float64()))})
+
+    scale = df.sparkSession.createDataFrame(
+        [(c, points[c].tolist(), r["count"] * r["h"] * math.sqrt(2 * math.pi)) for c, r in curves.items()],
+        "column string, xs array<double>, total double")
+    summed = (long.mapInArrow(partial_curves, "column string, sums array<double>")
+              .select("column", F.posexplode("sums").alias("point", "s"))
+              .groupBy("column", "point").agg(F.sum("s").alias("s")))
+    return join_small(summed, scale, ["column"]).select(
+        "column", "point", F.get("xs", "point").alias("x"), (F.col("s") / F.col("total")).alias("density"))
 
 
 def truncate_toward_zero(c: Column) -> Column:

@@ -364,3 +364,11 @@ def test_many_levels_are_encoded(spark):
     levels = fe.fit_levels(df, ["g"])
     got = fe.encode_long(df, ["id"], levels)
     assert got.count() == 1500 * 1500 and got.where("value = 1").count() == 1500
+
+
+def test_a_hundred_thousand_levels_are_joined_not_collected(spark):
+    df = spark.range(100_000).selectExpr("id", "concat('level ', id) as g")
+    levels = fe.drop_first(fe.fit_levels(df, ["g"]))
+    got = fe.encode_long(df.where("id in (0, 7, 99999)"), ["id"], levels)
+    assert got.count() == 3 * 99_999
+    assert sorted(r["feature"] for r in got.where("value = 1").collect()) == ["g_level 7", "g_level 99999"]

@@ -47,7 +47,7 @@ JOBS_WITH_SQL = [
     ("write_reports", "table_write_history"), ("write_reports", "latest_write_per_table"),
     ("write_reports", "weekly_write_audit"),
     ("history", "upsert_customer_master"), ("history", "customer_master_history"),
-    ("weekly", "table_row_count_report"),
+    ("history", "withdraw_weekly_batch"), ("weekly", "table_row_count_report"),
     ("monitoring", "score_shift_by_week"), ("monitoring", "customer_key_variants"),
     ("monitoring", "newly_at_risk_customers"), ("monitoring", "feature_drift_report"),
     ("monitoring", "batch_distribution_report"), ("monitoring", "weekly_batch_changes"),
@@ -56,7 +56,7 @@ JOBS_WITH_SQL = [
 
 # Jobs whose per-key picks meet ties in the odd tables.
 TIE_SENSITIVE = {"merge_customer_batch", "feed_disagreements", "upsert_customer_master",
-                 "customer_master_history", "publish_predictions", "prepare_feature_table",
+                 "customer_master_history", "withdraw_weekly_batch", "publish_predictions", "prepare_feature_table",
                  "newly_at_risk_customers", "feature_drift_report", "batch_distribution_report",
                  "weekly_batch_changes", "model_metrics_by_segment", "dummy_encode"}
 
