@@ -206,6 +206,11 @@ def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def declare_schema(spark: SparkSession, name: str, location: str) -> None:
+    """Create a schema whose tables lie under ``location``, unless it exists."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}` LOCATION '{_quote(location)}'")
+
+
 def declare_table(spark: SparkSession, name: str, contract: TableContract,
                   replace: bool = False, fmt: str = "parquet") -> None:
     """Create the table's schema and a typed, commented table.
@@ -263,22 +268,23 @@ def table_inventory(spark: SparkSession, schemas: Sequence[str] | None = None) -
 
 
 def table_detail(spark: SparkSession, tables: Sequence[str]) -> DataFrame:
-    """Format, location, file count and bytes of each catalog table.
+    """Format, location, file count, bytes and rows of each catalog table.
 
-    File counts come from the ``_metadata`` column, so they see the files that
-    hold rows.
+    All three counts come from one scan of the ``_metadata`` column, so they see
+    the files that hold the table's current rows.
     """
     parts = []
     for name in tables:
         info = {r["col_name"]: r["data_type"]
                 for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
         files = (spark.table(name).select("_metadata.file_path", "_metadata.file_size")
-                 .distinct()
+                 .groupBy("file_path", "file_size").agg(F.count(F.lit(1)).alias("n"))
                  .agg(F.count(F.lit(1)).alias("num_files"),
-                      F.coalesce(F.sum("file_size"), F.lit(0)).alias("size_in_bytes")))
+                      F.coalesce(F.sum("file_size"), F.lit(0)).alias("size_in_bytes"),
+                      F.coalesce(F.sum("n"), F.lit(0)).alias("num_rows")))
         parts.append(files.select(
             F.lit(name).alias("table_name"),
             F.lit(info.get("Provider")).alias("format"),
             F.lit(info.get("Location")).alias("location"),
-            F.col("num_files").cast("bigint"), F.col("size_in_bytes").cast("bigint")))
+            "num_files", "size_in_bytes", "num_rows"))
     return reduce(DataFrame.unionByName, parts)

@@ -52,13 +52,18 @@ JOBS_WITH_SQL = [
     ("monitoring", "newly_at_risk_customers"), ("monitoring", "feature_drift_report"),
     ("monitoring", "batch_distribution_report"), ("monitoring", "weekly_batch_changes"),
     ("model_reports", "model_metrics_by_segment"),
+    ("retention", "build_training_table"), ("retention", "published_score_outcomes"),
+    ("retention", "customer_survival_curves"), ("retention", "expected_customer_revenue"),
+    ("erasure", "erase_customers"),
 ]
 
 # Jobs whose per-key picks meet ties in the odd tables.
 TIE_SENSITIVE = {"merge_customer_batch", "feed_disagreements", "upsert_customer_master",
                  "customer_master_history", "withdraw_weekly_batch", "publish_predictions", "prepare_feature_table",
                  "newly_at_risk_customers", "feature_drift_report", "batch_distribution_report",
-                 "weekly_batch_changes", "model_metrics_by_segment", "dummy_encode"}
+                 "weekly_batch_changes", "model_metrics_by_segment", "dummy_encode",
+                 "build_training_table", "published_score_outcomes", "expected_customer_revenue",
+                 "customer_survival_curves", "erase_customers"}
 
 
 def _check(spark, data_dir, module, name):
