@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from ebbtide.llm.common import read_table, stored
@@ -56,6 +58,9 @@ TOKEN_BITS = 21
 #: Eight documents of a bitmap; bytes without a document are left out.
 BITMAP_BYTE = np.dtype([("place", "<u2"), ("bits", "u1")])
 
+#: Where byte-level tokenizers cut a text before merging.
+BYTE_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+              r"|\s+(?!\S)|\s+")
 WORD_BREAK = re.compile(r"(?<=\S) ")
 UNUSUAL_SPACE = re.compile(r"^ |\s ")
 
@@ -87,11 +92,14 @@ class WordAligner:
     """
 
     def __init__(self, byte_definition: str, piece_model: bytes):
-        self.bytewise = Tokenizer.from_str(byte_definition)
-        self.bytewise.encode_special_tokens = True
         symbols = byte_symbols()
-        self.a_bytes = {i: bytes(symbols.get(c, 0) for c in token)
-                        for token, i in self.bytewise.get_vocab().items()}
+        tokenizer = Tokenizer.from_str(byte_definition)
+        special = tokenizer.get_added_tokens_decoder()
+        ranks = {bytes(map(symbols.__getitem__, token)): i
+                 for token, i in tokenizer.get_vocab().items() if i not in special}
+        # The same merges as in the definition: a token's id is the rank of its merge.
+        self.bytewise = Encoding("bytewise", pat_str=BYTE_WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.a_sizes = {i: len(token) for token, i in ranks.items()}
         self.pieces = SentencePieceProcessor(model_proto=piece_model)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.vocab_size())]
         if any(MARK in name.lstrip(MARK) for name in names):
@@ -102,29 +110,36 @@ class WordAligner:
         self.words = WordCache(self._align)
 
     def _align(self, word: str) -> tuple[bytes, bytes, str] | None:
-        a = self.bytewise.encode(f" {word}", add_special_tokens=False).ids
+        spaced = f" {word}"
+        a = self.bytewise.encode_ordinary(spaced)
         b = self.pieces.encode(word) if word else self.lone_space
-        raw = f" {word}".encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != raw or b"".join(map(self.b_bytes.__getitem__, b)) != raw:
+        b_bytes = [self.b_bytes[y] for y in b]
+        if b"".join(b_bytes) != spaced.encode():
             return None
-        links: Counter[int] = Counter()
-        groups = []
-        i = j = first_a = first_b = end_a = end_b = 0
-        while i < len(a):
-            end_a += len(self.a_bytes[a[i]])
-            i += 1
+        links, groups = array("q"), []
+        rest = zip(b, map(len, b_bytes))
+        group_a, group_b = [], []
+        end_a = end_b = 0
+        for x in a:
+            group_a.append(x)
+            end_a += self.a_sizes[x]
             while end_b < end_a:
-                end_b += len(self.b_bytes[b[j]])
-                j += 1
+                y, size = next(rest)
+                group_b.append(y)
+                end_b += size
             if end_a == end_b:
-                group_a, group_b = a[first_a:i], b[first_b:j]
-                for x, n in Counter(group_a).items():
-                    for y, m in Counter(group_b).items():
-                        links[x << TOKEN_BITS | y] += n * m
-                groups.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
-                first_a, first_b = i, j
-        counts = np.array([len(a), len(b), len(groups), links.total()], np.int64)
-        return counts.tobytes(), np.array([*links.items()], np.int64).tobytes(), ";".join(groups)
+                if len(group_a) == len(group_b) == 1:
+                    links.extend((x << TOKEN_BITS | y, 1))
+                    groups.append(f"{x}|{y}")
+                else:
+                    in_b = Counter(group_b).items()
+                    for x, n in Counter(group_a).items():
+                        for y, m in in_b:
+                            links.extend((x << TOKEN_BITS | y, n * m))
+                    groups.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
+                group_a, group_b = [], []
+        counts = array("q", (len(a), len(b), len(groups), sum(links[1::2])))
+        return counts.tobytes(), links.tobytes(), ";".join(groups)
 
     def align(self, text: str | None) -> tuple[np.ndarray, np.ndarray, str]:
         """Counts, links (pair, number) and a digest of the groups of a whole text."""
@@ -140,7 +155,6 @@ class WordAligner:
 @lru_cache(maxsize=1)
 def _worker_aligner(byte_definition: str, piece_model: bytes) -> WordAligner:
     """Kept by a worker from task to task, with the words it has met."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordAligner(byte_definition, piece_model)
 
 
