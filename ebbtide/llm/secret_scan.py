@@ -8,7 +8,8 @@ that hold the blob. So copies cost nothing, a new batch costs its new texts, and
 a changed rule is read again without the others.
 
 Results for unusual rows: a NULL text counts as empty; empty texts have no
-findings; repeated rows get equal results; an empty table gives an empty result.
+findings; rows repeated whole are each read and get equal results; an empty table
+gives an empty result.
 Ledger lines written twice, by a repeated or a simultaneous scan, count once.
 """
 
