@@ -1,7 +1,8 @@
 """Find benchmark items inside documents, allowing a few edits.
 
 An item may occur with up to one edit (a character inserted, deleted or
-replaced) per ``CHARS_PER_EDIT`` characters. An item with a budget of k edits
+replaced) per ``CHARS_PER_EDIT`` characters. Shorter items allow no edit and count
+only where they stand as words of their own. An item with a budget of k edits
 is split into k + 1 pieces: k edits cannot touch all of them, so every
 occurrence contains at least one piece exactly. All pieces are searched in one
 pass over each text, and around each hit the whole item is verified with
@@ -9,10 +10,8 @@ Myers' bit-parallel edit distance.
 
 Texts and items are compared in lower case with runs of white space as one
 space; reported positions count characters of that form. Results for unusual
-rows: a NULL or empty text matches nothing; items that are NULL or have fewer
-than ``MIN_ITEM_CHARS`` characters say too little to tell a copy from chance
-and are not searched; repeated rows get equal results; an empty item table
-matches nothing.
+rows: a NULL or empty text or item matches nothing; repeated rows get equal
+results; an empty item table matches nothing.
 """
 
 from __future__ import annotations
@@ -31,7 +30,6 @@ from pyspark.sql import functions as F
 from ebbtide.llm.common import read_table
 
 CHARS_PER_EDIT = 20
-MIN_ITEM_CHARS = 24
 #: Characters of items searched in one pass; a larger item table takes more passes.
 PASS_CHARS = 8_000_000
 
@@ -83,6 +81,12 @@ def best_occurrence(item: str, window: str) -> tuple[int, int]:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word reaches across either end of ``text[start:end]``."""
+    return not any(0 < cut < len(text) and text[cut - 1].isalnum() and text[cut].isalnum()
+                   for cut in (start, end))
+
+
 def occurrences(text: str, items: list[tuple[int | None, str]], automaton) -> list[dict]:
     """Non-overlapping occurrences of each (id, item) in ``text``, in normal form."""
     found: list[dict] = []
@@ -94,6 +98,8 @@ def occurrences(text: str, items: list[tuple[int | None, str]], automaton) -> li
             start = hit_end + 1 - length - offset  # of the item, if nothing shifts it
             if start + len(item) - budget <= settled.get(which, 0):
                 continue
+            if not budget and not stands_alone(text, start, hit_end + 1):
+                continue
             first = max(0, start - budget, settled.get(which, 0))
             window = text[first:start + len(item) + budget]
             edits, end = best_occurrence(item, window)
@@ -146,11 +152,11 @@ def _search(items: Broadcast) -> Callable[[Column], Column]:
 
 
 def _passes(items: Iterator) -> Iterator[list[tuple[int | None, str]]]:
-    """Usable items in normal form, in groups of at most ``PASS_CHARS`` characters."""
+    """Items in normal form, in groups of at most ``PASS_CHARS`` characters."""
     group, chars = [], 0
     for item_id, text in items:
         text = normal_form(text)
-        if len(text) < MIN_ITEM_CHARS:
+        if not text:
             continue
         if group and chars + len(text) > PASS_CHARS:
             yield group

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbtide.llm import decontamination as dc
 from tests.llm.conftest import prose
@@ -36,7 +37,7 @@ def test_bit_vectors_equal_the_full_table(seed):
 
 
 def test_items_are_found_within_their_budget(spark, odd_docs, odd_texts, no_docs):
-    items = {1: prose(501, 20), 2: prose(502, 40), 3: "short", 4: None, 5: prose(505, 20)}
+    items = {1: prose(501, 20), 2: prose(502, 40), 3: "  ", 4: None, 5: prose(505, 20)}
     table = spark.createDataFrame([*items.items(), (1, items[1]), (None, prose(506, 20))],
                                   "item_id long, text string")
     budget = dc.edit_budget(items[2])
@@ -69,3 +70,22 @@ def test_large_item_tables_take_several_passes(spark, monkeypatch):
     table = spark.createDataFrame(items, "item_id long, text string")
     rows = docs.select("doc_id", dc.item_matches(table, docs["text"]).alias("m")).collect()
     assert all([m["item_id"] for m in r["m"]] == [r["doc_id"]] for r in rows)
+
+
+def test_short_items_are_found_as_whole_words_only(spark):
+    table = spark.createDataFrame([(1, "Blue whale"), (2, "42!")], "item_id long, text string")
+    texts = ["a BLUE\n whale, 42!", "blue whales", "ablue whale", "(blue whale) 142! 42!x", "blue-whale"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = docs.select("doc_id", dc.item_matches(table, docs["text"]).alias("m")).collect()
+    assert {r["doc_id"]: sorted(m["item_id"] for m in r["m"]) for r in rows} == {
+        0: [1, 2], 1: [], 2: [], 3: [1, 2], 4: []}
+
+
+def test_whole_documents_agree_with_the_full_table(spark):
+    items = {i: prose(700 + i, 4) for i in range(6)}
+    texts = {i * 10 + n: f"{prose(i, 6)} {edited(items[i], n, n)} {prose(i + 40, 6)}" for i in items for n in range(4)}
+    found = spark.createDataFrame([*texts.items()], "doc_id long, text string").withColumn(
+        "m", dc.item_matches(spark.createDataFrame([*items.items()], "item_id long, text string"), F.col("text")))
+    got = {(r["doc_id"], m["item_id"]) for r in found.collect() for m in r["m"]}
+    assert got == {(d, i) for d, text in texts.items() for i, item in items.items()
+                   if plain_edits(dc.normal_form(item), dc.normal_form(text)) <= dc.edit_budget(item)}
