@@ -107,8 +107,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     """The ``k`` highest inner products of each query: (query_id, rank, vec_id, score).
 
     Both tables have an ``id`` and an array ``values`` of long integers. Ties go
-    to the smaller id; a candidate with the query's own id is left out.
+    to the smaller id; a candidate with the query's own id is left out. A query id
+    that occurs several times is asked once, with its smallest vector.
     """
+    queries = queries.groupBy("id").agg(F.min("values").alias("values"))
     # The blocks are read many times, so they are written once.
     asked = stored(packed(queries, QUERY_BLOCK), "query-blocks")
     offered = stored(packed(vectors, CANDIDATE_BLOCK), "vector-blocks")

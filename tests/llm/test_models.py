@@ -123,3 +123,10 @@ def test_search_equals_all_inner_products(spark, monkeypatch):
     assert [tuple(r) for r in found] == wanted
     assert vector_search.nearest(whole.limit(0), whole.limit(0)).count() == 0
     assert vector_search.nearest(whole.limit(3), whole.limit(3)).count() == 6
+
+
+def test_a_repeated_query_id_has_each_neighbour_once(spark):
+    vectors = spark.createDataFrame([(0, [1, 0]), (0, [1, 0]), *[(i, [i, 1]) for i in range(1, 15)]],
+                                    "id long, values array<long>")
+    found = vector_search.nearest(vectors, vectors.where("id = 0"), 10).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == list(range(14, 4, -1))
