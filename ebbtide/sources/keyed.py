@@ -15,8 +15,9 @@ from functools import reduce
 from operator import or_
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,18 +81,18 @@ class KeyedTable:
         index = self._index()
         edition = 1 + max((e for e, _ in index.values()), default=0)
         free = [1 if index.get(part, (0, None))[1] == 0 else 0 for part in range(self.parts)]
-        seen = Observation()
-        (rows.select(*self.schema.names, self.part().alias(PART))
-         .withColumn(SLOT, F.element_at(F.array(*map(F.lit, free)), F.col(PART) + 1))
-         .hint("rebalance", PART)
-         .observe(seen, F.count(F.lit(1)).alias("n"), F.collect_set(PART).alias("filled"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PART, SLOT).parquet(f"{self.path}/rows"))
-        found = seen.get
-        filled = set(found.get("filled") or ())
+        dealt = (rows.select(*self.schema.names, self.part().alias(PART))
+                 .withColumn(SLOT, F.element_at(F.array(*map(F.lit, free)), F.col(PART) + 1))
+                 .hint("rebalance", PART).persist(StorageLevel.MEMORY_AND_DISK))  # counted and written
+        try:
+            filled = dict(dealt.groupBy(PART).count().collect())  # one row per part
+            (dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(PART, SLOT).parquet(f"{self.path}/rows"))
+        finally:
+            dealt.unpersist()
         lines = [(edition, part, free[part] if part in filled else None) for part in parts]
         self._switch(self.spark.createDataFrame(lines, INDEX))
-        return found.get("n") or 0
+        return sum(filled.values())
 
     def _switch(self, lines: DataFrame) -> None:
         """Bring new slots into use; a single file, so all of them at once."""

@@ -23,8 +23,9 @@ from dataclasses import dataclass, field
 from functools import reduce
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,11 +114,13 @@ class TableStore:
         Rows are first gathered by partition in tasks of even size, so that a
         partition gets few files and a large one is still written by many tasks.
         """
-        seen = Observation()
-        (df.hint("rebalance", *map(F.col, partition_by)).observe(seen, F.count(F.lit(1)).alias("n"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
-        n = seen.get.get("n") or 0
+        df = df.hint("rebalance", *map(F.col, partition_by)).persist(StorageLevel.MEMORY_AND_DISK)  # counted and written from one computation
+        try:
+            n = df.count()
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*partition_by).parquet(self.path(name)))
+        finally:
+            df.unpersist()
         self.log_write(name, "WRITE", n)
         return n
 
