@@ -10,9 +10,11 @@ that gives a word its share of the class's occurrences. Classes group words that
 follow the same frequent words.
 
 The corpus is read once for word counts and once to write the texts as word
-numbers. Then every task runs gradient steps over its own share of the training
-texts, and the weights of all tasks are averaged, each by how much the task
-saw of it. Frequent words (``FREQUENT_WORDS`` at most) are known to every
+numbers. Training runs in rounds: each task takes gradient steps over its own
+part of the round's texts, then the weights of all tasks are averaged, each by how
+much the task learnt of it, and the next round starts from there. A hash of ``doc_id``
+deals the texts, so scores do not depend on files or cores. The number of weights
+grows with the square root of the vocabulary. Frequent words (``FREQUENT_WORDS`` at most) are known to every
 task. All other words share one class, and their exact counts reach the texts
 by a join, so the vocabulary has no upper bound. Words never seen in training
 are one event of that class, whose probability comes from absolute discounting.
@@ -31,6 +33,7 @@ from dataclasses import dataclass, replace
 from functools import lru_cache
 from heapq import heapify, heappop, heapreplace
 from itertools import repeat
+from math import isqrt
 from uuid import uuid4
 
 import numpy as np
@@ -47,17 +50,21 @@ LONGEST_FREQUENT_WORD = 64
 #: Words grouped into classes, and the words whose followers tell them apart.
 CLASSED_WORDS, LANDMARKS = 65_536, 32
 WORD_CLASSES = 16
-FEATURE_BUCKETS = 8_192
-#: Weights of choices inside classes for each frequent word, rounded up to a power of two in all.
-CHOICE_WEIGHTS = 8
-#: A step changes all these weights, so it waits for one token per so many of them.
-CHOICES_PER_TOKEN = 32
-TOKENS_PER_STEP = 16_384
+#: Feature buckets of the class weights and weights of choices inside classes, both times the
+#: square root of the number of distinct words, rounded down to a power of two.
+CLASS_BUCKETS, CHOICE_WEIGHTS = 8, 2_048
+#: Weights of four levels of a word tree lie side by side, found by one hash.
+ROW = 16
+#: A step changes all weights of a table, so it waits for one token per so many of them.
+WEIGHTS_PER_TOKEN = 16
 LEARNING_RATE = 0.3
+ROUNDS, TOKENS_PER_TASK = 3, 1 << 23
 #: Distinct words a task counts before it passes them on.
 COUNTED_WORDS = 400_000
 #: Tokens that are read or scored together.
 TOKENS_AT_ONCE = 1 << 18
+#: Tokens whose probabilities are worked out together, few enough for the processor's cache.
+TOKENS_IN_CACHE = 1 << 12
 
 END, OTHER = 0, 1  # word numbers: the end token, any word that is not frequent
 FIRST_WORD = 2
@@ -183,15 +190,11 @@ def histories(stream: np.ndarray) -> np.ndarray:
     return np.stack([before, (before * 0x9E3779B1 + second * 0x85EBCA77) >> 15, second])
 
 
-def features(history: np.ndarray) -> np.ndarray:
-    """Row of the class weights for each history feature."""
-    return history % FEATURE_BUCKETS + np.arange(3)[:, None] * FEATURE_BUCKETS
-
-
-def summed(parts: DataFrame) -> dict[int, np.ndarray]:
+def summed(parts: DataFrame, copies: int) -> dict[int, np.ndarray]:
     """Element-wise sums of arrays by block: ``parts`` is (block, values) with 32-bit floats.
 
-    Arrays of a block are added as they arrive, so a task holds one sum each.
+    About ``copies`` tasks send arrays of each block. They are added in two steps, so no task
+    reads all of them, and as they arrive, so a task holds one sum for each of its blocks.
     """
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +208,10 @@ def summed(parts: DataFrame) -> dict[int, np.ndarray]:
              pa.array([s.astype(np.float32).tobytes() for s in sums.values()], pa.binary())],
             ["block", "values"])
 
-    rows = parts.repartition("block").mapInArrow(added, "block int, values binary").collect()
+    some = F.spark_partition_id() % (isqrt(copies) // 2 + 1)
+    first = (parts.withColumn("some", some).repartition("block", "some").select("block", "values")
+             .mapInArrow(added, "block int, values binary"))
+    rows = first.repartition("block").mapInArrow(added, "block int, values binary").collect()
     return {row["block"]: np.frombuffer(row["values"], np.float32) for row in rows}
 
 
@@ -228,7 +234,7 @@ def joined(sums: dict[int, np.ndarray], shape: tuple[int, int], rows: int) -> np
 BLOCK_ROWS = 1024
 
 
-def word_classes(texts: DataFrame, n_words: int) -> np.ndarray:
+def word_classes(texts: DataFrame, n_words: int, tasks: int) -> np.ndarray:
     """Class of every word number, from the frequent words that come before it."""
     classed = min(n_words, CLASSED_WORDS)
 
@@ -240,7 +246,7 @@ def word_classes(texts: DataFrame, n_words: int) -> np.ndarray:
             table += np.bincount(word[use] * LANDMARKS + before[use], minlength=len(table))
         yield blocks(table.reshape(-1, LANDMARKS), BLOCK_ROWS)
 
-    seen = joined(summed(texts.select("ids").mapInArrow(followed, "block int, values binary")),
+    seen = joined(summed(texts.select("ids").mapInArrow(followed, "block int, values binary"), tasks),
                   (classed, LANDMARKS), BLOCK_ROWS)
     classes = np.full(n_words + FIRST_WORD, OTHER_CLASS)
     classes[END] = END_CLASS
@@ -265,18 +271,31 @@ def clustered(seen: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class WordTrees:
-    """A binary tree over the words of each class; leaves are word numbers."""
+class WordPaths:
+    """The choices that lead to each word inside its class, from the word up to the top.
+
+    The classes' words are leaves of binary trees. Word ``w`` owns ``depths[w]`` choices from
+    ``starts[w]`` on.
+    """
+
+    starts: np.ndarray
+    depths: np.ndarray
+    places: np.ndarray  # hash of the row with a choice's weights, and the place in that row
+    #: Natural log of the occurrences on the word's side to those on the other. The right side
+    #: has no fewer, so the sign tells the side, also that of zero.
+    odds: np.ndarray
+
 
-    parents: np.ndarray  # of leaves and inner nodes; -1 at the top
-    right: np.ndarray  # whether a leaf or node is on the right of its parent
-    odds: np.ndarray  # natural log of right to left occurrences below a node
+def hashed_rows(keys: np.ndarray, size: int) -> np.ndarray:
+    """First place of a row for each key, in a table of ``size`` weights (a power of two)."""
+    return (keys + 1) * 0x1E3779B97F4A7C15 >> 17 & (size - ROW)
 
 
-def word_trees(classes: np.ndarray, counts: np.ndarray) -> WordTrees:
-    """Huffman trees, so frequent words take few choices."""
-    parents, right, odds = [-1] * (2 * len(classes)), [False] * (2 * len(classes)), [0.0] * (2 * len(classes))
-    node = len(classes)
+def word_paths(classes: np.ndarray, counts: np.ndarray, size: int) -> WordPaths:
+    """Paths in Huffman trees, so frequent words take few choices."""
+    n_words = len(classes)
+    parents, right, odds = [-1] * (2 * n_words), [False] * (2 * n_words), [1.0] * (2 * n_words)
+    node = n_words
     for own in range(FIRST_CLASS + WORD_CLASSES):
         members = np.flatnonzero(classes == own)
         heap = list(zip(counts[members].tolist(), members.tolist()))
@@ -286,11 +305,58 @@ def word_trees(classes: np.ndarray, counts: np.ndarray) -> WordTrees:
             n_right, other = heap[0]
             parents[left] = parents[other] = node
             right[other] = True
-            odds[node] = n_right / n_left
+            odds[node] = max(n_right, 1) / max(n_left, 1)
             heapreplace(heap, (n_left + n_right, node))
             node += 1
-    return WordTrees(np.array(parents[:node], np.int32), np.array(right[:node]),
-                     np.log(np.maximum(odds[:node], 1)).astype(np.float32))
+    parents, right, odds = np.array(parents[:node]), np.array(right[:node], int), np.log(odds[:node])
+
+    levels = [np.flatnonzero(parents < 0)]  # nodes by their distance from the top
+    depths = np.zeros(node, np.int64)
+    by_parent = np.argsort(parents, kind="stable")[len(levels[0]):].reshape(-1, 2)  # children of each inner node
+    while len(inner := levels[-1][levels[-1] >= n_words]):
+        levels.append(by_parent[inner - n_words].ravel())
+        depths[levels[-1]] = len(levels) - 1
+    tops, places = np.arange(node), np.ones(node, np.int64)  # of rows; the top has place 1, its sides 2 and 3
+    for level in levels[1:]:
+        place = 2 * places[parents[level]] + right[level]
+        same = level[place < ROW]
+        tops[same], places[same] = tops[parents[same]], place[place < ROW]
+    places |= hashed_rows(tops, size)
+
+    depths = depths[:n_words]
+    starts = np.cumsum(depths) - depths
+    paths = WordPaths(starts, depths, np.empty(depths.sum(), np.int64),
+                      np.empty(depths.sum(), np.float32))
+    at, to = np.flatnonzero(depths), starts[depths > 0]
+    while len(at):
+        above = parents[at]
+        paths.places[to], paths.odds[to] = places[above], np.copysign(odds[above], right[at] - 0.5)
+        further = parents[above] >= 0
+        at, to = above[further], to[further] + 1
+    return paths
+
+
+@dataclass
+class Weights:
+    """A table of weights and the summed squares of their slopes, which set the size of steps."""
+
+    values: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def zeros(cls, size: int) -> Weights:
+        return cls(np.zeros(size, np.float32), np.zeros(size, np.float32))
+
+    def copy(self) -> Weights:
+        return Weights(self.values.copy(), self.squares.copy())
+
+    def step(self, slope: np.ndarray) -> None:
+        """Move against ``slope`` and set it to zero, in pieces that fit the processor's cache."""
+        for at in range(0, len(slope), 1 << 15):
+            piece = slice(at, at + (1 << 15))
+            self.squares[piece] += slope[piece] * slope[piece]
+            self.values[piece] -= LEARNING_RATE * slope[piece] / np.sqrt(self.squares[piece] + 1)
+            slope[piece] = 0
 
 
 @dataclass
@@ -298,48 +364,71 @@ class LanguageModel:
     """Class weights by feature, weights of choices inside classes, and what is fixed per word."""
 
     classes: np.ndarray
-    trees: WordTrees
+    paths: WordPaths
     bias: np.ndarray
-    weights: np.ndarray
-    choices: np.ndarray
-
-    def class_logs(self, rows: np.ndarray) -> np.ndarray:
-        """Natural log of each class's probability for features ``rows`` (3 x tokens)."""
-        logits = self.weights[rows[0]]
-        logits += self.weights[rows[1]]
-        logits += self.weights[rows[2]]
-        logits += self.bias
-        logits -= logits.max(axis=1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        return logits
-
-    def word_choices(self, stream: np.ndarray, history: np.ndarray) -> Iterator[tuple]:
-        """From each word up to the top of its class: (tokens, right, slots, chance of the side not taken).
-
-        ``slots`` are the places in ``choices`` that the three features share at a node.
+    by_class: Weights
+    choices: Weights
+
+    def features(self, history: np.ndarray) -> np.ndarray:
+        """Row of the class weights for each history feature."""
+        buckets = len(self.by_class.values) // len(self.bias) // 3
+        return history % buckets + np.arange(3)[:, None] * buckets
+
+    def class_chances(self, rows: np.ndarray) -> np.ndarray:
+        """Each class's probability for features ``rows`` (3 x tokens)."""
+        weights = self.by_class.values.reshape(-1, len(self.bias))
+        chances = weights.take(rows[0], axis=0)
+        chances += weights.take(rows[1], axis=0)
+        chances += weights.take(rows[2], axis=0)
+        chances += self.bias
+        np.exp(np.minimum(chances, 80, out=chances), out=chances)
+        chances /= (chances @ np.ones(chances.shape[1], np.float32))[:, None]
+        return chances
+
+    def word_choices(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All choices that lead to ``words``: (places of their weights, 1 for the right side or -1, odds against).
+
+        ``keys`` are the rows that the three history features hash to.
         """
-        tokens, at = np.arange(len(stream)), stream
-        keys = (history * 3 + np.arange(3)[:, None]) * 0x2545F4914F6CDD1D
-        while True:
-            above = self.trees.parents.take(at)
-            inner = np.flatnonzero(above >= 0)
-            if not len(inner):
-                return
-            right = self.trees.right.take(at.take(inner))
-            tokens, at = tokens.take(inner), above.take(inner)
-            keys = keys.take(inner, axis=1)
-            mixed = keys ^ (at * np.int64(0x1E3779B97F4A7C15))
-            slots = ((mixed ^ (mixed >> 29)) >> 8) & (len(self.choices) - 1)
-            lead = self.choices.take(slots).sum(axis=0) + self.trees.odds.take(at)
-            yield tokens, right, slots, np.exp(np.clip(np.where(right, -lead, lead), -80, 80))
+        depths = self.paths.depths.take(words)
+        at = np.repeat(self.paths.starts.take(words) - np.cumsum(depths) + depths, depths)
+        at += np.arange(len(at))
+        places = np.repeat(keys, depths, axis=1)
+        places ^= self.paths.places.take(at)
+        odds = self.paths.odds.take(at)
+        sides = np.copysign(np.float32(1), odds)
+        lead = self.choices.values.take(places[0])
+        lead += self.choices.values.take(places[1])
+        lead += self.choices.values.take(places[2])
+        lead *= sides
+        lead += odds
+        return places, sides, np.exp(-np.maximum(lead, -80, out=lead), out=lead)
+
+    def pieces(self, stream: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """A stream's (words, feature rows of the class weights, hashed rows of the choices)."""
+        history = histories(stream)
+        rows = self.features(history)
+        keys = hashed_rows(history * 3 + np.arange(3)[:, None] << 20, len(self.choices.values))
+        for at in range(0, len(stream), TOKENS_IN_CACHE):
+            piece = slice(at, at + TOKENS_IN_CACHE)
+            yield stream[piece], rows[:, piece], keys[:, piece]
 
     def token_logs(self, stream: np.ndarray) -> np.ndarray:
         """Natural log probability per token, without a non-frequent word's share."""
-        history = histories(stream)
-        logs = self.class_logs(features(history))[np.arange(len(stream)), self.classes[stream]]
-        for tokens, _, _, against in self.word_choices(stream, history):
-            logs[tokens] -= np.log1p(against)
-        return logs
+        logs = []
+        for words, rows, keys in self.pieces(stream):
+            chances = self.class_chances(rows)[np.arange(len(words)), self.classes[words]]
+            _, _, against = self.word_choices(words, keys)
+            against += 1
+            total = np.concatenate([[0], np.cumsum(np.log(against), dtype=float)])
+            ends = np.cumsum(self.paths.depths.take(words))
+            logs.append(np.log(np.maximum(chances, 1e-30)) - np.diff(total[ends], prepend=0))
+        return np.concatenate(logs)
+
+
+def power_of_two(size: float) -> int:
+    """The largest power of two up to ``size``."""
+    return 1 << int(size).bit_length() - 1
 
 
 def untrained_model(known: Vocabulary, classes: np.ndarray) -> LanguageModel:
@@ -348,76 +437,81 @@ def untrained_model(known: Vocabulary, classes: np.ndarray) -> LanguageModel:
     counts[OTHER] = known.other_tokens + 1  # one for words never seen
     per_class = np.bincount(classes, counts, FIRST_CLASS + WORD_CLASSES)
     bias = np.log((per_class + 1) / (per_class + 1).sum())
-    return LanguageModel(classes, word_trees(classes, counts), bias.astype(np.float32),
-                         np.zeros((3 * FEATURE_BUCKETS, len(bias)), np.float32),
-                         np.zeros(1 << max(12, (CHOICE_WEIGHTS * len(classes) - 1).bit_length()), np.float32))
-
-
-def train_on(model: LanguageModel, parts: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Run gradient steps over token streams.
-
-    Returns how often each feature was seen, and the summed squares of the slopes of ``choices``.
-    """
-    seen = np.zeros(len(model.weights))
-    squares = np.full_like(model.weights, 1e-4)
-    choice_slope, choice_squares = np.zeros_like(model.choices), np.zeros_like(model.choices)
-    waiting = 0  # tokens whose slopes of choices are not used yet
-
-    def step_choices() -> None:
-        np.add(choice_squares, choice_slope * choice_slope, out=choice_squares)
-        model.choices -= LEARNING_RATE * choice_slope / np.sqrt(choice_squares + 1)
-        choice_slope[:] = 0
-
+    scale = max(known.distinct, 4096) ** 0.5
+    choices = power_of_two(CHOICE_WEIGHTS * scale)
+    return LanguageModel(classes, word_paths(classes, counts, choices), bias.astype(np.float32),
+                         Weights.zeros(3 * power_of_two(CLASS_BUCKETS * scale) * len(bias)),
+                         Weights.zeros(choices))
+
+
+def train_on(model: LanguageModel, parts: Iterator[np.ndarray]) -> None:
+    """Run gradient steps over token streams; changes the weights of ``model``."""
+    tables = (model.by_class, model.choices)
+    slopes = class_slope, choice_slope = [np.zeros_like(table.values) for table in tables]
+    waiting = [0, 0]  # tokens whose slopes are not used yet
+    # Two neighbouring classes are added at once, as one complex number.
+    pairs = np.arange(len(model.bias) // 2)
     for stream in parts:
-        history, classes = histories(stream), model.classes[stream]
-        rows = features(history)
-        for at in range(0, len(stream), TOKENS_PER_STEP):
-            some, own = rows[:, at:at + TOKENS_PER_STEP], classes[at:at + TOKENS_PER_STEP]
-            error = np.exp(model.class_logs(some))
-            error[np.arange(len(own)), own] -= 1
-            by_class = error.T.astype(float)  # in one piece per class
-            slope = np.empty_like(model.weights)
-            for kind in range(3):
-                bucket = some[kind] - kind * FEATURE_BUCKETS
-                part = slice(kind * FEATURE_BUCKETS, (kind + 1) * FEATURE_BUCKETS)
-                seen[part] += np.bincount(bucket, minlength=FEATURE_BUCKETS)
-                for c, values in enumerate(by_class):
-                    slope[part, c] = np.bincount(bucket, values, FEATURE_BUCKETS)
-            slope /= np.sqrt(TOKENS_PER_STEP)
-            squares += slope * slope
-            model.weights -= LEARNING_RATE * slope / np.sqrt(squares)
-            for _, right, slots, against in model.word_choices(
-                    stream[at:at + TOKENS_PER_STEP], history[:, at:at + TOKENS_PER_STEP]):
-                missed = against / (1 + against)
-                missed = np.where(right, -missed, missed)
-                for places in slots:
-                    np.add.at(choice_slope, places, missed)
-            waiting += len(own)
-            if waiting * CHOICES_PER_TOKEN >= len(choice_slope):
-                step_choices()
-                waiting = 0
-    step_choices()
-    return seen, choice_squares
-
-
-def trained_model(texts: DataFrame, start: LanguageModel) -> LanguageModel:
-    """``start`` with the average of the weights that each task reaches on its share of the texts."""
-    model = texts.sparkSession.sparkContext.broadcast(start)
-    (n_rows, n_classes), width = start.weights.shape, BLOCK_ROWS * 16
-    first = -(-n_rows // BLOCK_ROWS)  # number of the first block of choices
+        for words, rows, keys in model.pieces(stream):
+            error = model.class_chances(rows)
+            error[np.arange(len(words)), model.classes[words]] -= 1
+            for kind in rows:
+                np.add.at(class_slope.view(np.complex64), (kind[:, None] * len(pairs) + pairs).ravel(),
+                          error.view(np.complex64).ravel())
+            places, sides, against = model.word_choices(words, keys)
+            missed = -sides * (against / (1 + against))
+            for kind in places:
+                np.add.at(choice_slope, kind, missed)
+            for i, (table, slope) in enumerate(zip(tables, slopes)):
+                waiting[i] += len(words)
+                if waiting[i] * WEIGHTS_PER_TOKEN >= len(slope):
+                    table.step(slope)
+                    waiting[i] = 0
+    for table, slope in zip(tables, slopes):
+        table.step(slope)
+
+
+def tasks_per_round(tokens: int) -> int:
+    return -(-max(tokens, 1) // (ROUNDS * TOKENS_PER_TASK))
+
+
+def trained_model(texts: DataFrame, model: LanguageModel, tasks: int) -> LanguageModel:
+    """``model`` after ``ROUNDS`` rounds, each over its own texts in ``tasks`` parts."""
+    deal = F.xxhash64("doc_id")
+    for number in range(ROUNDS):
+        own = (texts.where(F.pmod(deal, F.lit(ROUNDS)) == number)
+               .select("ids", deal.alias("deal"))
+               .repartitionById(tasks, F.pmod(F.floor(F.col("deal") / ROUNDS), F.lit(tasks)).cast("int"))
+               .sortWithinPartitions("deal", "ids"))
+        model = after_round(own.select("ids"), model, tasks)
+    return model
+
+
+def after_round(texts: DataFrame, start: LanguageModel, tasks: int) -> LanguageModel:
+    """``start`` moved by the average change of all tasks, each weighted by its squared slopes."""
+    shared = texts.sparkSession.sparkContext.broadcast(start)
+    width = BLOCK_ROWS * 16
+    tables = (start.by_class, start.choices)
+    firsts = (0, -(-len(start.by_class.values) // width))  # number of each table's first block
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = replace(model.value, weights=model.value.weights.copy(), choices=model.value.choices.copy())
-        seen, squares = train_on(own, streams(batches, 0))
-        yield blocks(np.hstack([own.weights * seen[:, None], seen[:, None]]), BLOCK_ROWS)
-        part = blocks(np.stack([own.choices * squares, squares], axis=1), width)
-        yield part.set_column(0, "block", pa.array(np.asarray(part.column(0)) + first, pa.int32()))
-
-    sums = summed(texts.select("ids").mapInArrow(trained, "block int, values binary"))
-    by_class = joined({b: v for b, v in sums.items() if b < first}, (n_rows, n_classes + 1), BLOCK_ROWS)
-    choices = joined({b - first: v for b, v in sums.items() if b >= first}, (len(start.choices), 2), width)
-    return replace(start, weights=by_class[:, :-1] / np.maximum(by_class[:, -1:], 1),
-                   choices=choices[:, 0] / np.maximum(choices[:, 1], 1e-9))
+        old = shared.value
+        own = replace(old, by_class=old.by_class.copy(), choices=old.choices.copy())
+        train_on(own, streams(batches, 0))
+        for first, before, after in ((firsts[0], old.by_class, own.by_class),
+                                     (firsts[1], old.choices, own.choices)):
+            gained = after.squares - before.squares
+            part = blocks(np.stack([(after.values - before.values) * gained, gained], axis=1), width)
+            yield part.set_column(0, "block", pa.array(np.asarray(part.column(0)) + first, pa.int32()))
+
+    sums = summed(texts.mapInArrow(trained, "block int, values binary"), tasks)
+    moved = []
+    for first, table in zip(firsts, tables):
+        own = {b - first: v for b, v in sums.items() if 0 <= b - first < -(-len(table.values) // width)}
+        change, gained = joined(own, (len(table.values), 2), width).T
+        moved.append(Weights(table.values + change / np.maximum(gained, 1e-9), table.squares + gained / tasks))
+    shared.unpersist()
+    return replace(start, by_class=moved[0], choices=moved[1])
 
 
 def scored_texts(texts: DataFrame, model: Broadcast, counts: np.ndarray) -> DataFrame:
@@ -462,8 +556,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     known, least = vocabulary(counts, training.count())
     texts = stored(numbered_texts(docs, known.words), "numbered-texts")
     train_texts = texts.where("trains")
-    model = untrained_model(known, word_classes(train_texts, len(known.words)))
-    model = trained_model(train_texts, model)
+    tasks = tasks_per_round(known.tokens)
+    model = untrained_model(known, word_classes(train_texts, len(known.words), ROUNDS * tasks))
+    model = trained_model(train_texts, model, tasks)
     parts = scored_texts(texts, spark.sparkContext.broadcast(model), known.counts)
 
     # Words that are not frequent: their own counts decide.

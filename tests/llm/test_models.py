@@ -50,6 +50,21 @@ def test_history_tells_words_of_one_class_apart(spark):
     assert found[0] > -1
 
 
+def test_scores_do_not_depend_on_files(spark, tmp_path, monkeypatch):
+    """The texts of each task are dealt by id, in whatever files they lie."""
+    monkeypatch.setattr(language_model, "TOKENS_PER_TASK", 2_000)
+    draw = random.Random(2)
+    rows = [(i, " ".join(f"w{int(draw.paretovariate(1)) % 90}" for _ in range(100)), i % 7 > 0) for i in range(300)]
+    scores = []
+    for files, order in ((1, "doc_id"), (6, "text")):
+        path = str(tmp_path / order)
+        (spark.createDataFrame(rows, "doc_id long, text string, trains boolean")
+         .repartition(files).sortWithinPartitions(order).write.parquet(path))
+        found = language_model.score_texts(spark.read.parquet(path)).collect()
+        scores.append({r["doc_id"]: r["score"] for r in found})
+    assert scores[0] == pytest.approx(scores[1], rel=1e-5)
+
+
 def test_choices_inside_classes_are_probabilities():
     """For any weights, the words of a class share its probability."""
     draw = np.random.default_rng(0)
@@ -57,8 +72,8 @@ def test_choices_inside_classes_are_probabilities():
     classes = np.array([0, 1, *(np.arange(60) % 17 + 1)])  # each class has words
     known = language_model.Vocabulary([b"w"] * 60, counts, 3, 2, 0.5)
     model = language_model.untrained_model(known, classes)
-    model.weights[:] = draw.normal(size=model.weights.shape)
-    model.choices[:] = draw.normal(size=model.choices.shape)
+    for table in (model.by_class, model.choices):
+        table.values[:] = draw.normal(size=len(table.values))
     chances = [np.exp(model.token_logs(np.array([5, 8, word]))[-1]) for word in range(62)]
     assert sum(chances) == pytest.approx(1, abs=1e-4)
 
