@@ -30,7 +30,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heapreplace
 from itertools import repeat
 from math import isqrt
@@ -52,12 +52,14 @@ CLASSED_WORDS, LANDMARKS = 65_536, 32
 WORD_CLASSES = 16
 #: Feature buckets of the class weights and weights of choices inside classes, both times the
 #: square root of the number of distinct words, rounded down to a power of two.
-CLASS_BUCKETS, CHOICE_WEIGHTS = 8, 2_048
+CLASS_BUCKETS, CHOICE_WEIGHTS = 8, 1_024
 #: Weights of four levels of a word tree lie side by side, found by one hash.
 ROW = 16
 #: A step changes all weights of a table, so it waits for one token per so many of them.
 WEIGHTS_PER_TOKEN = 16
 LEARNING_RATE = 0.3
+#: Log odds beyond which a model cannot be surer; keeps slopes in the range of fast arithmetic.
+SURE = 30
 ROUNDS, TOKENS_PER_TASK = 3, 1 << 23
 #: Distinct words a task counts before it passes them on.
 COUNTED_WORDS = 400_000
@@ -274,25 +276,54 @@ def clustered(seen: np.ndarray) -> np.ndarray:
 class WordPaths:
     """The choices that lead to each word inside its class, from the word up to the top.
 
-    The classes' words are leaves of binary trees. Word ``w`` owns ``depths[w]`` choices from
-    ``starts[w]`` on.
+    Word ``w`` owns ``depths[w]`` choices from ``starts[w]`` on.
     """
 
     starts: np.ndarray
     depths: np.ndarray
+    places: np.ndarray
+    odds: np.ndarray
+
+
+@dataclass
+class WordTrees:
+    """A binary tree over the words of each class: leaves are word numbers, inner nodes follow.
+
+    The choice of a node's side is listed with the nodes on either side of it.
+    """
+
+    n_words: int
+    parents: np.ndarray  # -1 at the top
     places: np.ndarray  # hash of the row with a choice's weights, and the place in that row
-    #: Natural log of the occurrences on the word's side to those on the other. The right side
-    #: has no fewer, so the sign tells the side, also that of zero.
+    #: Natural log of the occurrences on the right side to those on the left, which are no more;
+    #: the sign tells this node's own side, also that of zero.
     odds: np.ndarray
 
+    @cached_property
+    def paths(self) -> WordPaths:
+        """Worked out by each worker, as it is ten times the size of the trees."""
+        words = at = np.flatnonzero(self.parents[:self.n_words] >= 0)
+        steps = []
+        while len(at):
+            steps.append((words, at))
+            further = self.parents[self.parents[at]] >= 0
+            words, at = words[further], self.parents[at[further]]
+        depths = sum((np.bincount(words, minlength=self.n_words) for words, _ in steps),
+                     np.zeros(self.n_words, np.int64))
+        starts = np.cumsum(depths) - depths
+        places, odds = np.empty(depths.sum(), np.int64), np.empty(depths.sum(), np.float32)
+        for up, (words, at) in enumerate(steps):
+            places[starts[words] + up], odds[starts[words] + up] = self.places[at], self.odds[at]
+        return WordPaths(starts, depths, places, odds)
+
 
 def hashed_rows(keys: np.ndarray, size: int) -> np.ndarray:
     """First place of a row for each key, in a table of ``size`` weights (a power of two)."""
     return (keys + 1) * 0x1E3779B97F4A7C15 >> 17 & (size - ROW)
 
 
-def word_paths(classes: np.ndarray, counts: np.ndarray, size: int) -> WordPaths:
-    """Paths in Huffman trees, so frequent words take few choices."""
+def word_trees(classes: np.ndarray, counts: np.ndarray, size: int) -> WordTrees:
+    """Huffman trees, so frequent words take few choices."""
     n_words = len(classes)
     parents, right, odds = [-1] * (2 * n_words), [False] * (2 * n_words), [1.0] * (2 * n_words)
     node = n_words
@@ -311,11 +342,9 @@ def word_paths(classes: np.ndarray, counts: np.ndarray, size: int) -> WordPaths:
     parents, right, odds = np.array(parents[:node]), np.array(right[:node], int), np.log(odds[:node])
 
     levels = [np.flatnonzero(parents < 0)]  # nodes by their distance from the top
-    depths = np.zeros(node, np.int64)
-    by_parent = np.argsort(parents, kind="stable")[len(levels[0]):].reshape(-1, 2)  # children of each inner node
+    by_parent = np.argsort(parents, kind="stable")[len(levels[0]):].reshape(-1, 2)  # sides of each inner node
     while len(inner := levels[-1][levels[-1] >= n_words]):
         levels.append(by_parent[inner - n_words].ravel())
-        depths[levels[-1]] = len(levels) - 1
     tops, places = np.arange(node), np.ones(node, np.int64)  # of rows; the top has place 1, its sides 2 and 3
     for level in levels[1:]:
         place = 2 * places[parents[level]] + right[level]
@@ -323,17 +352,8 @@ def word_paths(classes: np.ndarray, counts: np.ndarray, size: int) -> WordPaths:
         tops[same], places[same] = tops[parents[same]], place[place < ROW]
     places |= hashed_rows(tops, size)
 
-    depths = depths[:n_words]
-    starts = np.cumsum(depths) - depths
-    paths = WordPaths(starts, depths, np.empty(depths.sum(), np.int64),
-                      np.empty(depths.sum(), np.float32))
-    at, to = np.flatnonzero(depths), starts[depths > 0]
-    while len(at):
-        above = parents[at]
-        paths.places[to], paths.odds[to] = places[above], np.copysign(odds[above], right[at] - 0.5)
-        further = parents[above] >= 0
-        at, to = above[further], to[further] + 1
-    return paths
+    return WordTrees(n_words, parents.astype(np.int32), places[parents].astype(np.int32),
+                     np.copysign(odds[parents], right - 0.5).astype(np.float32))
 
 
 @dataclass
@@ -364,7 +384,7 @@ class LanguageModel:
     """Class weights by feature, weights of choices inside classes, and what is fixed per word."""
 
     classes: np.ndarray
-    paths: WordPaths
+    trees: WordTrees
     bias: np.ndarray
     by_class: Weights
     choices: Weights
@@ -381,7 +401,7 @@ class LanguageModel:
         chances += weights.take(rows[1], axis=0)
         chances += weights.take(rows[2], axis=0)
         chances += self.bias
-        np.exp(np.minimum(chances, 80, out=chances), out=chances)
+        np.exp(np.clip(chances, -SURE, SURE, out=chances), out=chances)
         chances /= (chances @ np.ones(chances.shape[1], np.float32))[:, None]
         return chances
 
@@ -390,19 +410,21 @@ class LanguageModel:
 
         ``keys`` are the rows that the three history features hash to.
         """
-        depths = self.paths.depths.take(words)
-        at = np.repeat(self.paths.starts.take(words) - np.cumsum(depths) + depths, depths)
+        paths = self.trees.paths
+        depths = paths.depths.take(words)
+        at = np.repeat(paths.starts.take(words) - np.cumsum(depths) + depths, depths)
         at += np.arange(len(at))
         places = np.repeat(keys, depths, axis=1)
-        places ^= self.paths.places.take(at)
-        odds = self.paths.odds.take(at)
+        places ^= paths.places.take(at)
+        odds = paths.odds.take(at)
         sides = np.copysign(np.float32(1), odds)
         lead = self.choices.values.take(places[0])
         lead += self.choices.values.take(places[1])
         lead += self.choices.values.take(places[2])
         lead *= sides
         lead += odds
-        return places, sides, np.exp(-np.maximum(lead, -80, out=lead), out=lead)
+        np.negative(np.clip(lead, -SURE, SURE, out=lead), out=lead)
+        return places, sides, np.exp(lead, out=lead)
 
     def pieces(self, stream: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """A stream's (words, feature rows of the class weights, hashed rows of the choices)."""
@@ -421,7 +443,7 @@ class LanguageModel:
             _, _, against = self.word_choices(words, keys)
             against += 1
             total = np.concatenate([[0], np.cumsum(np.log(against), dtype=float)])
-            ends = np.cumsum(self.paths.depths.take(words))
+            ends = np.cumsum(self.trees.paths.depths.take(words))
             logs.append(np.log(np.maximum(chances, 1e-30)) - np.diff(total[ends], prepend=0))
         return np.concatenate(logs)
 
@@ -439,7 +461,7 @@ def untrained_model(known: Vocabulary, classes: np.ndarray) -> LanguageModel:
     bias = np.log((per_class + 1) / (per_class + 1).sum())
     scale = max(known.distinct, 4096) ** 0.5
     choices = power_of_two(CHOICE_WEIGHTS * scale)
-    return LanguageModel(classes, word_paths(classes, counts, choices), bias.astype(np.float32),
+    return LanguageModel(classes, word_trees(classes, counts, choices), bias.astype(np.float32),
                          Weights.zeros(3 * power_of_two(CLASS_BUCKETS * scale) * len(bias)),
                          Weights.zeros(choices))
 
@@ -510,7 +532,7 @@ def after_round(texts: DataFrame, start: LanguageModel, tasks: int) -> LanguageM
         own = {b - first: v for b, v in sums.items() if 0 <= b - first < -(-len(table.values) // width)}
         change, gained = joined(own, (len(table.values), 2), width).T
         moved.append(Weights(table.values + change / np.maximum(gained, 1e-9), table.squares + gained / tasks))
-    shared.unpersist()
+    shared.destroy()
     return replace(start, by_class=moved[0], choices=moved[1])
 
 
