@@ -156,9 +156,18 @@ def fit_logistic_penalized_intercept(prepared: DataFrame, cols: Sequence[str], k
     return lr.fit(assembler([*cols, BIAS]).transform(flipped))
 
 
-# Rows per partition of the forest's input; fewer, fuller partitions mean
-# fewer tasks in each of the forest's passes over the data.
+# Rows per partition of the forest's input. In each of the forest's passes every
+# partition shuffles statistics of all the nodes being split, however few rows it
+# has, so beyond FOREST_PARTITIONS partitions get fuller before there are more.
 FOREST_ROWS_PER_PARTITION = 5_000
+FOREST_PARTITIONS = 24
+FOREST_FULL_PARTITION = 250_000
+
+
+def forest_partitions(n_rows: int) -> int:
+    """Partitions of a forest's input; they follow the row count alone."""
+    spread = min(math.ceil(n_rows / FOREST_ROWS_PER_PARTITION), FOREST_PARTITIONS)
+    return max(1, spread, math.ceil(n_rows / FOREST_FULL_PARTITION))
 
 
 def fit_random_forest(prepared: DataFrame, cols: Sequence[str], order_key: str,
@@ -169,11 +178,11 @@ def fit_random_forest(prepared: DataFrame, cols: Sequence[str], order_key: str,
     Bootstrap samples depend on each row's partition and position, so the
     rows are first placed by a hash of ``order_key`` and sorted within each
     partition; refitting the same rows then gives the same forest. By default
-    the partition count follows the row count alone (about 5,000 rows each),
+    the partition count follows the row count alone (``forest_partitions``),
     never a session setting.
     """
     if partitions is None:
-        partitions = max(1, math.ceil(prepared.count() / FOREST_ROWS_PER_PARTITION))
+        partitions = forest_partitions(prepared.count())
     placed = prepared.repartition(partitions, order_key).sortWithinPartitions(order_key)
     rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL_COL, numTrees=n_trees,
                                 seed=seed, maxDepth=max_depth, featureSubsetStrategy="sqrt",

@@ -106,6 +106,14 @@ def test_forest_does_not_depend_on_shuffle_partitions(spark, monkeypatch):
     assert trees[0] == trees[1]
 
 
+def test_forest_partitions_grow_slower_than_the_rows():
+    assert [M.forest_partitions(n) for n in (0, 1, 5_000, 30_000)] == [1, 1, 1, 6]
+    # Every partition shuffles statistics of all nodes: a hundred times the rows, four times the shuffle.
+    assert M.forest_partitions(3_000_000) <= 4 * M.forest_partitions(30_000)
+    # Still no task holds more than its share of a large table.
+    assert 10**9 / M.forest_partitions(10**9) <= M.FOREST_FULL_PARTITION
+
+
 def test_a_model_stopped_in_mid_save_is_trained_again(spark, small_dir, monkeypatch):
     store = TableStore(spark, fresh_work_dir(spark, "test-stop"))
 
