@@ -12,11 +12,14 @@ landed and returns; on a schedule it can run after each arrival.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide import presets as P
@@ -33,6 +36,12 @@ from ebbtide.sources.tables import TableStore
 MONDAY_OFFSET = "4 days"
 LATENESS = "70 days"
 
+# Arrivals as the master upsert stages them, and the last of them that it applied.
+STAGED_SCHEMA = T.StructType([
+    *feeds.CONFORMED_SCHEMA, T.StructField("source", T.StringType()),
+    T.StructField(WEEK, T.DateType()), T.StructField("epoch", T.LongType())])
+T_APPLIED = "raw.customer_master_applied"
+
 
 def feed_stream(spark: SparkSession, landing: str, schema,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,7 +70,7 @@ def conformed_stream(spark: SparkSession, landing_a: str | None, landing_b: str
     return out
 
 
-def run_until_caught_up(query: StreamingQuery) -> None:
+def run_until_caught_up(query: StreamingQuery | MasterUpsertRun) -> None:
     """Wait for an ``availableNow`` query to process everything that has landed."""
     query.awaitTermination()
     if query.exception() is not None:
@@ -94,41 +103,101 @@ class WeeklyMasterUpsert:
     """``foreachBatch`` handler that keeps the weekly batches and the master current.
 
     Rows of each micro-batch are staged under (week, epoch), so replaying a
-    micro-batch rewrites the same partitions. The weeks it touched are then
-    merged again from all their staged rows, late rows included, and applied to
-    the master, of which only the parts with customers of these weeks are read
-    and rewritten. A stop at any point leaves the last master in place.
+    micro-batch rewrites the same partitions. Once as many rows wait there as were
+    applied before, and when the stream has caught up (``finish``), the weeks they
+    touch are merged again from all their staged rows, late rows included, and
+    applied to the master. So many small arrivals cost little more than one large
+    one. A stop at any point leaves the last master in place; what waited then is
+    applied by the next run.
     """
 
-    def __init__(self, staged_path: str, root: str):
+    def __init__(self, spark: SparkSession, staged_path: str, root: str):
         self.staged_path = staged_path
-        self.root = root
+        self.store = TableStore(spark, root)
+        self.applied_rows = 0
+        self.waiting_rows = 0
+        self.waiting_weeks: set[date] = set()
+        self.epoch = -1
+        self._resume()
+
+    def _staged(self) -> DataFrame:
+        return self.store.spark.read.schema(STAGED_SCHEMA).parquet(self.staged_path)
+
+    def _resume(self) -> None:
+        """Find out what earlier runs staged and how much of it they applied."""
+        try:
+            staged = self._staged().groupBy(WEEK, "epoch").count().collect()  # reads file footers only
+        except AnalysisException:
+            return
+        applied = -1
+        if self.store.exists(T_APPLIED):
+            applied = self.store.read(T_APPLIED).agg(F.max("epoch")).first()[0]
+        for week, epoch, n in staged:
+            self.epoch = max(self.epoch, epoch)
+            if epoch <= applied:
+                self.applied_rows += n
+            else:
+                self.waiting_rows += n
+                self.waiting_weeks.add(week)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         rows = batch.withColumn(WEEK, week_of(F.col("extracted_at"))).withColumn(
             "epoch", F.lit(epoch_id)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (rows.hint("rebalance", WEEK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(WEEK, "epoch").parquet(self.staged_path))
-            # The weeks of one micro-batch: a handful of dates.
-            weeks = [r[0] for r in rows.select(WEEK).distinct().collect()]
+            per_week = dict(rows.groupBy(WEEK).count().collect())  # one line per week
         finally:
             rows.unpersist()
-        if not weeks:
+        self.epoch = max(self.epoch, epoch_id)
+        self.waiting_rows += sum(per_week.values())
+        self.waiting_weeks |= set(per_week)
+        if self.waiting_rows >= self.applied_rows:
+            self.finish()
+
+    def finish(self) -> None:
+        """Apply the staged rows that wait to the weekly batches and the master."""
+        if not self.waiting_weeks:
             return
-        staged = batch.sparkSession.read.parquet(self.staged_path).where(F.col(WEEK).isin(weeks))
+        staged = self._staged().where(F.col(WEEK).isin(self.waiting_weeks))
         rank = F.when(F.col("source") == P.FEED_A, F.lit(2)).otherwise(F.lit(1))
         merged = pick_per_key(staged.drop("epoch"), [WEEK, P.KEY], [rank, *current_record_order()])
-        apply_weeks(TableStore(batch.sparkSession, self.root), merged, [update_master])
+        apply_weeks(self.store, merged, [update_master])
+        (self.store.spark.createDataFrame([(self.epoch,)], "epoch long").coalesce(1)
+         .write.mode("append").parquet(self.store.path(T_APPLIED)))
+        self.applied_rows += self.waiting_rows
+        self.waiting_rows = 0
+        self.waiting_weeks = set()
+
+
+class MasterUpsertRun:
+    """A started master upsert: the streaming query, and what is left to do at its end."""
+
+    def __init__(self, query: StreamingQuery, upsert: WeeklyMasterUpsert):
+        self.query = query
+        self.upsert = upsert
+
+    def awaitTermination(self) -> None:  # named as in StreamingQuery
+        """Wait until all that has landed is in the master."""
+        self.query.awaitTermination()
+        if self.query.exception() is None:
+            self.upsert.finish()
+
+    def __getattr__(self, name: str):
+        return getattr(self.query, name)
 
 
 def start_master_upsert(spark: SparkSession, landing_a: str, landing_b: str, staged_path: str,
                         root: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the weekly batches and the master in the table store at ``root`` up to date."""
+                        max_files_per_trigger: int | None = None) -> MasterUpsertRun:
+    """Bring the weekly batches and the master in the table store at ``root`` up to date.
+
+    They hold every landed row once ``awaitTermination`` of the result returns.
+    """
     rows = conformed_stream(spark, landing_a, landing_b, max_files_per_trigger)
-    return (rows.writeStream.foreachBatch(WeeklyMasterUpsert(staged_path, root))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    upsert = WeeklyMasterUpsert(spark, staged_path, root)
+    return MasterUpsertRun(rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+                           .trigger(availableNow=True).start(), upsert)
 
 
 def read_current_master(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +271,8 @@ def start_scoring(spark: SparkSession, model: PipelineModel, landing_a: str, lan
             .trigger(availableNow=True).outputMode("append").start(scores_path))
 
 
-def run_in_two_parts(land: Callable[[int], None], start: Callable[[], StreamingQuery]) -> None:
+def run_in_two_parts(land: Callable[[int], None],
+                     start: Callable[[], StreamingQuery | MasterUpsertRun]) -> None:
     """Land the first part of the arrivals, run, stop; land the rest and restart.
 
     The second run resumes from the checkpoint of the first.

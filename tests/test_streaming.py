@@ -113,6 +113,21 @@ def test_master_survives_a_stop_during_its_write(spark, small_dir, landed, monke
         oracle.rows_of_sql(oracle.duck(small_dir), history.UPSERT_CUSTOMER_MASTER_SQL, got.columns))
 
 
+def test_many_small_arrivals_rewrite_the_master_few_times(spark, small_dir, monkeypatch):
+    work = fresh_work_dir(spark, "test-arrivals")
+    feeds.read_feed_a(spark, small_dir).repartition(10).write.parquet(f"{work}/a")
+    feeds.read_feed_b(spark, small_dir).repartition(10).write.parquet(f"{work}/b")
+    replace, calls = KeyedTable.replace, []
+    monkeypatch.setattr(KeyedTable, "replace", lambda *args: calls.append(1) or replace(*args))
+    jobs.run_until_caught_up(jobs.start_master_upsert(
+        spark, f"{work}/a", f"{work}/b", f"{work}/staged", f"{work}/master", f"{work}/checkpoint", 1))
+    assert len(calls) <= 5  # after 1, 2, 4 and 8 of the 10 micro-batches, and at the end
+    got = jobs.read_current_master(spark, f"{work}/master")
+    oracle.assert_same_rows(
+        oracle.rows_of_spark(got, got.columns),
+        oracle.rows_of_sql(oracle.duck(small_dir), history.UPSERT_CUSTOMER_MASTER_SQL, got.columns))
+
+
 def test_weekly_counts_lose_no_row_of_many_files(spark, small_dir):
     work = fresh_work_dir(spark, "test-counts")
     sources = {"a": (feeds.read_feed_a(spark, small_dir), "extracted_at"),
