@@ -162,6 +162,9 @@ def fit_logistic_penalized_intercept(prepared: DataFrame, cols: Sequence[str], k
 FOREST_ROWS_PER_PARTITION = 5_000
 FOREST_PARTITIONS = 24
 FOREST_FULL_PARTITION = 250_000
+# Input of more rows than this counts as large: it is laid out so that neither the
+# nodes' statistics nor the place of every row in every tree slow the passes down.
+FOREST_LARGE = FOREST_ROWS_PER_PARTITION * FOREST_PARTITIONS
 
 
 def forest_partitions(n_rows: int) -> int:
@@ -170,6 +173,17 @@ def forest_partitions(n_rows: int) -> int:
     return max(1, spread, math.ceil(n_rows / FOREST_FULL_PARTITION))
 
 
+def forest_order(n_rows: int, cols: Sequence[str], order_key: str) -> list[Column]:
+    """Sort order of a forest's input within its partitions; always ends with the key.
+
+    The statistics of all nodes being split are far larger than a processor's cache.
+    In large tables similar rows therefore stand together: they fall into the same
+    nodes, whose statistics then stay in the cache from one row to the next.
+    """
+    near = [F.floor(c) for c in reversed(cols)] if n_rows > FOREST_LARGE else []
+    return [*near, F.col(order_key)]
+
+
 def fit_random_forest(prepared: DataFrame, cols: Sequence[str], order_key: str,
                       n_trees: int = 100, seed: int = 42, max_depth: int = 10,
                       partitions: int | None = None):
@@ -179,14 +193,19 @@ def fit_random_forest(prepared: DataFrame, cols: Sequence[str], order_key: str,
     rows are first placed by a hash of ``order_key`` and sorted within each
     partition; refitting the same rows then gives the same forest. By default
     the partition count follows the row count alone (``forest_partitions``),
-    never a session setting.
+    never a session setting. Large tables are sorted by ``forest_order``, and each
+    pass finds a row's nodes from the trees: a stored list of them would hold a number
+    per row and tree and be written anew in every pass. The list would not change the
+    forest.
     """
+    n_rows = prepared.count()
     if partitions is None:
-        partitions = forest_partitions(prepared.count())
-    placed = prepared.repartition(partitions, order_key).sortWithinPartitions(order_key)
+        partitions = forest_partitions(n_rows)
+    placed = prepared.repartition(partitions, order_key).sortWithinPartitions(
+        *forest_order(n_rows, cols, order_key))
     rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL_COL, numTrees=n_trees,
                                 seed=seed, maxDepth=max_depth, featureSubsetStrategy="sqrt",
-                                maxBins=64, maxMemoryInMB=1024, cacheNodeIds=True)
+                                maxBins=64, maxMemoryInMB=1024, cacheNodeIds=n_rows <= FOREST_LARGE)
     return rf.fit(assembler(cols).transform(placed))
 
 

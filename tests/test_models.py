@@ -114,6 +114,24 @@ def test_forest_partitions_grow_slower_than_the_rows():
     assert 10**9 / M.forest_partitions(10**9) <= M.FOREST_FULL_PARTITION
 
 
+def test_large_forests_keep_similar_rows_together_and_no_list_of_nodes(spark, monkeypatch):
+    made = {}
+    forest = M.RandomForestClassifier
+    monkeypatch.setattr(M, "RandomForestClassifier", lambda **params: made.update(params) or forest(**params))
+    rows = spark.range(600).selectExpr(
+        "id", "cast(hash(id) % 3 as double) as x", f"cast(hash(id) % 3 > hash(id, 2) % 3 as double) as {M.LABEL_COL}")
+
+    def fit():
+        return M.fit_random_forest(rows, ["x"], "id", n_trees=5).toDebugString.split("\n", 1)[1]
+
+    fit()
+    assert made["cacheNodeIds"]
+    monkeypatch.setattr(M, "FOREST_LARGE", 599)
+    assert fit() == fit() and not made["cacheNodeIds"]
+    placed = [r["x"] for r in rows.coalesce(1).sortWithinPartitions(*M.forest_order(600, ["x"], "id")).collect()]
+    assert placed == sorted(placed)
+
+
 def test_a_model_stopped_in_mid_save_is_trained_again(spark, small_dir, monkeypatch):
     store = TableStore(spark, fresh_work_dir(spark, "test-stop"))
 
