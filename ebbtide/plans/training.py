@@ -208,8 +208,11 @@ def model_save_reload(spark: SparkSession, data_dir: str,
     The copy is loaded in a fresh session from storage alone.
     """
     store = store or TableStore(spark, fresh_work_dir(spark, "save-reload"))
-    _, model = train_and_select(training_rows(spark, data_dir), store)
-    batch = merge_customer_batch(spark, data_dir, store)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        # Training and the merge read different tables: run them side by side.
+        trained = pool.submit(train_and_select, training_rows(spark, data_dir), store)
+        batch = merge_customer_batch(spark, data_dir, store)
+        _, model = trained.result()
     fresh = spark.newSession()
     reloaded = PipelineModel.read().session(fresh).load(store.path(MODEL_PATH))
     first = (M.score(model, batch, batch.columns).drop("Churn_Prediction")

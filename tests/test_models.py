@@ -4,6 +4,8 @@ depend on the rest of the batch."""
 
 from __future__ import annotations
 
+from threading import Event
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +75,22 @@ def test_reloaded_model_scores_the_same(spark, small_dir):
     assert rows and all(r["Churn_Confidence"] == r["reloaded_confidence"] for r in rows)
 
 
+def test_training_and_merge_run_side_by_side(spark, small_dir, monkeypatch):
+    merging, train, merge = Event(), training.train_and_select, training.merge_customer_batch
+
+    def train_during_merge(*args):
+        assert merging.wait(60)
+        return train(*args)
+
+    def merge_batch(*args):
+        merging.set()
+        return merge(*args)
+
+    monkeypatch.setattr(training, "train_and_select", train_during_merge)
+    monkeypatch.setattr(training, "merge_customer_batch", merge_batch)
+    assert not training.model_save_reload(spark, small_dir).isEmpty()
+
+
 def test_selection_and_scores_do_not_depend_on_the_batch(spark, small_dir):
     store = TableStore(spark, fresh_work_dir(spark, "test-score"))
     metrics, _ = training.train_and_select(training.training_rows(spark, small_dir), store)
