@@ -17,7 +17,11 @@ from collections.abc import Sequence
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -27,6 +31,7 @@ from pyspark.sql import functions as F
 
 from ebbtide import presets as P
 from ebbtide.operators import features as fe
+from ebbtide.operators.forest import forest_probability
 
 FEATURES = "features"
 LABEL_COL = "label"
@@ -235,9 +240,15 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str | Column],
     """
     cols = [F.col(k) if isinstance(k, str) else k for k in keep]
     names = df.select(*cols).columns
-    carried = df.select(*[c.alias(f"_keep{i}") for i, c in enumerate(cols)], *df.columns)
-    out = model.transform(carried)
-    conf = vector_to_array("probability")[1]
+    out = df.select(*[c.alias(f"_keep{i}") for i, c in enumerate(cols)], *df.columns)
+    *preparation, vectors, classifier = model.stages
+    if isinstance(classifier, RandomForestClassificationModel):
+        for stage in preparation:
+            out = stage.transform(out)
+        out = out.withColumn("_conf", forest_probability(df.sparkSession, classifier, vectors.getInputCols()))
+    else:
+        out = model.transform(out).withColumn("_conf", vector_to_array("probability")[1])
+    conf = F.col("_conf")
     return out.select(*[F.col(f"_keep{i}").alias(n) for i, n in enumerate(names)],
                       F.when(conf > threshold, F.lit(P.POSITIVE))
                       .otherwise(F.lit(P.NEGATIVE)).alias("Churn_Prediction"),

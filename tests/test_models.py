@@ -8,11 +8,13 @@ from threading import Event
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from ebbtide import presets as P
 from ebbtide.operators import evaluate as ev
 from ebbtide.operators import models as M
+from ebbtide.operators.forest import forest_probability
 from ebbtide.plans import training, weekly
 from ebbtide.plans.merge import merge_customer_batch
 from ebbtide.session import fresh_work_dir
@@ -163,3 +165,16 @@ def test_a_model_stopped_in_mid_save_is_trained_again(spark, small_dir, monkeypa
             training.ensure_model(spark, small_dir, store)
     M.load_model(training.ensure_model(spark, small_dir, store))
     assert training.model_is_complete(store) and store.count(P.T_MODEL_METRICS) > 0
+
+
+def test_a_forest_scores_batches_of_rows_as_mllib_scores_single_ones(spark):
+    rows = spark.range(3000).select(
+        F.rand(1).alias("a"), F.when(F.rand(2) > 0.1, F.randn(3)).alias("b"), (F.rand(4) > 0.5).cast("int").alias("c"),
+        "id").withColumn("label", (F.col("a") + 0.3 * F.col("c") + 0.2 * F.rand(5) > 0.8).cast("double"))
+    cols = ["a", "b", "c"]
+    forest = M.fit_random_forest(rows.fillna(0.0, ["b"]), cols, "id", n_trees=7, max_depth=6)
+    own = forest_probability(spark, forest, cols)
+    both = forest.transform(M.assembler(cols).transform(rows)).select(
+        vector_to_array("probability")[1].alias("mllib"), own.alias("own")).toPandas()
+    assert both["mllib"].nunique() > 20
+    assert (both["mllib"] == both["own"]).all()
