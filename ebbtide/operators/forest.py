@@ -38,10 +38,11 @@ def fitted_trees(spark: SparkSession, forest: RandomForestClassificationModel) -
         F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)).alias("bound"),
         F.col("nodeData.impurityStats")[0].alias("no"), F.col("nodeData.impurityStats")[1].alias("yes"))
     # As many rows as the model has nodes, whatever the size of the data.
-    return [_tree(own.sort_values("id")) for _, own in nodes.toPandas().groupby("treeID", sort=True)]
+    return [tree_of_nodes(own.sort_values("id")) for _, own in nodes.toPandas().groupby("treeID", sort=True)]
 
 
-def _tree(nodes: pd.DataFrame) -> Tree:
+def tree_of_nodes(nodes: pd.DataFrame) -> Tree:
+    """One tree from its nodes in the order of their ids; a leaf has no children (-1)."""
     own = np.arange(len(nodes))
     left, right = (nodes[side].to_numpy(np.int64) for side in ("leftChild", "rightChild"))
     leaf = left < 0
@@ -91,11 +92,16 @@ def batch_scorer(trees: list[Tree]) -> Callable[[np.ndarray], np.ndarray]:
 def forest_probability(spark: SparkSession, forest: RandomForestClassificationModel,
                        features: list[str]) -> Column:
     """The forest's probability of the second class, from the feature columns."""
-    chances = batch_scorer(fitted_trees(spark, forest))
+    return probability_of(fitted_trees(spark, forest), [F.col(c) for c in features])
+
+
+def probability_of(trees: list[Tree], features: list[Column]) -> Column:
+    """The probability of the second class that the trees give to the features."""
+    chances = batch_scorer(trees)
 
     @F.pandas_udf("double")
     def probability(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         for columns in batches:
             yield pd.Series(chances(np.array([c.to_numpy(float) for c in columns])))
 
-    return probability(*[F.col(c).cast("double") for c in features])
+    return probability(*[c.cast("double") for c in features])

@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 
 from ebbtide import presets as P
 from ebbtide.operators import features as fe
-from ebbtide.operators.forest import forest_probability
+from ebbtide.operators.counted_forest import CountedForestModel, fit_counted_forest
+from ebbtide.operators.forest import forest_probability, probability_of
 
 FEATURES = "features"
 LABEL_COL = "label"
@@ -170,6 +171,9 @@ FOREST_FULL_PARTITION = 250_000
 # Input of more rows than this counts as large: it is laid out so that neither the
 # nodes' statistics nor the place of every row in every tree slow the passes down.
 FOREST_LARGE = FOREST_ROWS_PER_PARTITION * FOREST_PARTITIONS
+# Input of more rows than this is fitted by ``counted_forest``, whose passes take a
+# fraction of the time; its fixed costs do not pay for smaller tables.
+FOREST_COUNTED = 500_000
 
 
 def forest_partitions(n_rows: int) -> int:
@@ -201,9 +205,12 @@ def fit_random_forest(prepared: DataFrame, cols: Sequence[str], order_key: str,
     never a session setting. Large tables are sorted by ``forest_order``, and each
     pass finds a row's nodes from the trees: a stored list of them would hold a number
     per row and tree and be written anew in every pass. The list would not change the
-    forest.
+    forest. Tables of more than ``FOREST_COUNTED`` rows get the same kind of forest from
+    ``fit_counted_forest``, which needs no placing.
     """
     n_rows = prepared.count()
+    if n_rows > FOREST_COUNTED:
+        return fit_counted_forest(prepared, cols, LABEL_COL, order_key, n_trees, seed, max_depth)
     if partitions is None:
         partitions = forest_partitions(n_rows)
     placed = prepared.repartition(partitions, order_key).sortWithinPartitions(
@@ -242,10 +249,13 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str | Column],
     names = df.select(*cols).columns
     out = df.select(*[c.alias(f"_keep{i}") for i, c in enumerate(cols)], *df.columns)
     *preparation, vectors, classifier = model.stages
-    if isinstance(classifier, RandomForestClassificationModel):
+    if isinstance(classifier, (RandomForestClassificationModel, CountedForestModel)):
         for stage in preparation:
             out = stage.transform(out)
-        out = out.withColumn("_conf", forest_probability(df.sparkSession, classifier, vectors.getInputCols()))
+        features = vectors.getInputCols()
+        out = out.withColumn("_conf", probability_of(classifier.trees(), [F.col(c) for c in features])
+                             if isinstance(classifier, CountedForestModel)
+                             else forest_probability(df.sparkSession, classifier, features))
     else:
         out = model.transform(out).withColumn("_conf", vector_to_array("probability")[1])
     conf = F.col("_conf")
